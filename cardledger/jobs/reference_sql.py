@@ -276,3 +276,273 @@ PAYMENT_TYPE_MIX = f"""WITH {STAGE_CREDIT_DETAILS_CTE},
 t AS (SELECT paid_by, count(*) AS payments, CAST(sum(amount) AS BIGINT) AS total
       FROM stage_credit_details WHERE upper(status) = 'SUCCESS' GROUP BY paid_by)
 SELECT paid_by, payments, total, total / (SELECT sum(total) FROM t) AS share FROM t"""
+
+# Feed checks --------------------------------------------------------------------------------
+
+
+def _feed_checks(feed: str, key: str, integers: tuple, timestamps: tuple, texts: dict) -> str:
+    parts = [f"SELECT '{key}' AS column_name, {key} AS raw_value, 'missing_key' AS problem "
+             f"FROM {feed} WHERE {key} IS NULL OR trim({key}) = ''"]
+    for c in integers:
+        parts.append(f"SELECT '{c}', {c}, 'bad_value' FROM {feed} WHERE trim({c}) <> '' AND "
+                     f"NOT coalesce(regexp_full_match(trim({c}), '-?[0-9]+') AND "
+                     f"TRY_CAST(trim({c}) AS {'INTEGER' if c == 'billing_date' else 'BIGINT'}) "
+                     f"IS NOT NULL, false)")
+    for c in timestamps:
+        parts.append(f"SELECT '{c}', {c}, 'bad_value' FROM {feed} WHERE trim({c}) <> '' AND "
+                     f"({_ts(c)}) IS NULL")
+    for c, n in texts.items():
+        parts.append(f"SELECT '{c}', {c}, 'too_long' FROM {feed} WHERE length({c}) > {n}")
+    return "\nUNION ALL ".join(parts)
+
+
+_FEED_CHECKS = {
+    "card_delta": _feed_checks(
+        "card_delta", "c_number", ("c_number", "mob", "billing_date", "c_limit"),
+        ("issue_date", "update_date", "exp_date"),
+        {"full_name": 45, "email": 45, "act_flag": 20, "add_id": 10, "c_type": 10}),
+    "address_delta": _feed_checks("address_delta", "add_id", (), (),
+                                  {"add_id": 10, "street": 45, "ct_id": 10}),
+    "cc_debit_delta": _feed_checks("cc_debit_delta", "tx_id", ("c_number", "amt_spend"),
+                                   ("tx_date",), {"tx_id": 45, "category": 45, "d_status": 10}),
+    "cc_paid_delta": _feed_checks("cc_paid_delta", "tx_id", ("c_number", "amt_paid"),
+                                  ("tx_date",), {"tx_id": 45, "c_status": 45, "tx_type_id": 10}),
+}
+
+DELTA_FEED_VALIDATION = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, column_name, raw_value, problem, count(*) AS rows "
+    f"FROM ({sql}) GROUP BY column_name, raw_value, problem"
+    for feed, sql in _FEED_CHECKS.items())
+
+_FEED_KEYS = {"card_delta": "c_number", "address_delta": "add_id", "cc_debit_delta": "tx_id",
+              "cc_paid_delta": "tx_id"}
+
+DUPLICATE_KEY_REPORT = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, trim({key}) AS key_value, count(*) AS rows, "
+    f"count(DISTINCT {feed}) AS versions FROM {feed} WHERE trim({key}) <> '' "
+    f"GROUP BY trim({key}) HAVING count(*) >= 2"
+    for feed, key in _FEED_KEYS.items())
+
+DISTINCT_ROWS = "SELECT DISTINCT * FROM cc_debit_delta"
+
+LATE_TRANSACTIONS = f"""WITH {DEBIT_FEED_CTE}, {PAID_FEED_CTE}
+SELECT 'debit' AS ledger, tx_id, min(tx_date) AS tx_time, count(*) AS rows FROM debit_feed
+WHERE tx_id IS NOT NULL AND tx_date IS NOT NULL AND tx_id NOT IN (SELECT tx_id FROM cc_debit)
+  AND tx_date < (SELECT max(tx_date) FROM cc_debit)
+GROUP BY tx_id
+UNION ALL
+SELECT 'credit', tx_id, min(tx_date), count(*) FROM paid_feed
+WHERE tx_id IS NOT NULL AND tx_date IS NOT NULL AND tx_id NOT IN (SELECT tx_id FROM cc_paid)
+  AND tx_date < (SELECT max(tx_date) FROM cc_paid)
+GROUP BY tx_id"""
+
+# Card history -------------------------------------------------------------------------------
+
+_ATTRS = "full_name, mob, email, billing_date, c_limit, act_flag, add_id, c_type"
+_ATTRS_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in _ATTRS.split(", "))
+
+CARD_VERSIONS_CTE = CARD_FEED_CTE + f""",
+versions AS (
+  SELECT c_number, valid_from, {_ATTRS}, min(source) AS source FROM (
+    SELECT c_number, coalesce(update_date, {_EPOCH}) AS valid_from, {_ATTRS}, 0 AS source FROM card
+    UNION ALL
+    SELECT c_number, coalesce(update_date, {_EPOCH}), {_ATTRS}, 1 FROM card_feed
+    WHERE c_number IS NOT NULL)
+  GROUP BY ALL
+),
+card_version_history AS (
+  SELECT c_number,
+         CAST(row_number() OVER w AS INTEGER) AS version, valid_from,
+         lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current,
+         {_ATTRS}
+  FROM versions
+  WINDOW w AS (PARTITION BY c_number ORDER BY valid_from, source, {_ATTRS_ASC})
+)"""
+
+CARD_VERSION_HISTORY = f"WITH {CARD_VERSIONS_CTE} SELECT * FROM card_version_history"
+
+CARD_STATE_AS_OF = f"""WITH {CARD_VERSIONS_CTE}
+SELECT c_number, version, valid_from, {_ATTRS} FROM card_version_history
+WHERE valid_from <= TIMESTAMP '2025-02-01 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-02-01 00:00:00')"""
+
+STALE_CARD_VERSIONS = f"""WITH {CARD_FEED_CTE}
+SELECT f.c_number AS card_number, coalesce(s.update_date, {_EPOCH}) AS stored_update,
+       coalesce(f.update_date, {_EPOCH}) AS feed_update, count(*) AS rows
+FROM card_feed f JOIN card s ON f.c_number = s.c_number
+WHERE coalesce(f.update_date, {_EPOCH}) < coalesce(s.update_date, {_EPOCH})
+GROUP BY ALL"""
+
+_CHANGE_COLS = [("card_type", False), ("full_name", False), ("contact_number", False),
+                ("email", False), ("address", False), ("city", False), ("country", False),
+                ("issue_date", True), ("update_date", True), ("billing_day", False),
+                ("card_limit", False), ("active_flag", False)]
+
+
+def _text(c: str, ts: bool) -> str:
+    return f"strftime({c}, '%Y-%m-%d %H:%M:%S')" if ts else f"CAST({c} AS VARCHAR)"
+
+
+CARD_FIELD_CHANGES = f"WITH {ALL_CTES}\n" + "\nUNION ALL ".join(
+    f"SELECT b.card_number, '{c}' AS column_name, {_text('b.' + c, ts)} AS old_value, "
+    f"{_text('a.' + c, ts)} AS new_value FROM history_cards b JOIN merged_cards a "
+    f"ON b.card_number = a.card_number WHERE b.{c} IS DISTINCT FROM a.{c}"
+    for c, ts in _CHANGE_COLS)
+
+# Data quality -------------------------------------------------------------------------------
+
+ORPHAN_TRANSACTIONS = """
+SELECT 'debit' AS ledger, tx_id, c_number AS card_number, tx_date AS tx_time, amt_spend AS amount
+FROM cc_debit WHERE c_number IS NOT NULL AND c_number NOT IN (SELECT c_number FROM card)
+UNION ALL
+SELECT 'credit', tx_id, c_number, tx_date, amt_paid
+FROM cc_paid WHERE c_number IS NOT NULL AND c_number NOT IN (SELECT c_number FROM card)"""
+
+UNRESOLVED_ADDRESSES = """
+SELECT c.c_number, c.add_id,
+       CASE WHEN a.add_id IS NULL THEN 'address' WHEN ci.ct_id IS NULL THEN 'city'
+            ELSE 'country' END AS missing_level
+FROM card c LEFT JOIN address a ON c.add_id = a.add_id
+LEFT JOIN city ci ON a.ct_id = ci.ct_id LEFT JOIN country co ON ci.cn_id = co.cn_id
+WHERE a.add_id IS NULL OR ci.ct_id IS NULL OR co.cn_id IS NULL"""
+
+CARD_TYPE_LIMIT_BREACH = """
+SELECT c.c_number, c.c_type, c.c_limit, t.max_limit
+FROM card c JOIN card_type t ON c.c_type = t.c_type WHERE c.c_limit > t.max_limit"""
+
+EXPIRED_ACTIVE_CARDS = """
+SELECT c_number, exp_date FROM card
+WHERE act_flag = 'A' AND exp_date < TIMESTAMP '2025-01-01 00:00:00'"""
+
+DUPLICATE_TRANSACTION_IDS = f"""WITH {ALL_CTES}
+SELECT 'debit' AS ledger, tx_id, count(*) AS copies, count(DISTINCT amount) AS distinct_amounts,
+       count(DISTINCT status) AS distinct_statuses
+FROM merged_debits GROUP BY tx_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'credit', tx_id, count(*), count(DISTINCT amount), count(DISTINCT status)
+FROM merged_credits GROUP BY tx_id HAVING count(*) >= 2"""
+
+STATUS_TRANSITIONS = f"""WITH {ALL_CTES}
+SELECT 'debit' AS ledger, tx_id, list_sort(list(DISTINCT status)) AS statuses
+FROM merged_debits WHERE status IS NOT NULL GROUP BY tx_id HAVING count(DISTINCT status) >= 2
+UNION ALL
+SELECT 'credit', tx_id, list_sort(list(DISTINCT status))
+FROM merged_credits WHERE status IS NOT NULL GROUP BY tx_id HAVING count(DISTINCT status) >= 2"""
+
+# Spending -----------------------------------------------------------------------------------
+
+_OK_DEBIT = "upper(d_status) = 'SUCCESS'"
+_OK_PAID = "upper(c_status) = 'SUCCESS'"
+
+DAILY_SPEND = f"""
+SELECT CAST(tx_date AS DATE) AS day, count(*) AS tx_count, CAST(sum(amt_spend) AS BIGINT) AS total_amount,
+       count(DISTINCT c_number) AS cards
+FROM cc_debit WHERE {_OK_DEBIT} AND tx_date IS NOT NULL GROUP BY 1"""
+
+SPEND_BY_CATEGORY = f"""
+SELECT lower(trim(category)) AS category, count(*) AS tx_count,
+       CAST(sum(amt_spend) AS BIGINT) AS total_amount, count(DISTINCT c_number) AS cards
+FROM cc_debit WHERE {_OK_DEBIT} GROUP BY 1"""
+
+COUNTRY_CATEGORY_SPEND = f"""
+SELECT co.cn_name AS country, lower(trim(d.category)) AS category, count(*) AS tx_count,
+       CAST(sum(d.amt_spend) AS BIGINT) AS total_amount
+FROM cc_debit d LEFT JOIN card c ON d.c_number = c.c_number
+LEFT JOIN address a ON c.add_id = a.add_id LEFT JOIN city ci ON a.ct_id = ci.ct_id
+LEFT JOIN country co ON ci.cn_id = co.cn_id
+WHERE upper(d.d_status) = 'SUCCESS' GROUP BY 1, 2"""
+
+MONTHLY_CARD_STATEMENT = f"""
+WITH t AS (
+  SELECT c_number, CAST(date_trunc('month', tx_date) AS DATE) AS month, amt_spend AS d,
+         NULL::BIGINT AS p, 1 AS dn, 0 AS pn
+  FROM cc_debit WHERE {_OK_DEBIT} AND c_number IS NOT NULL AND tx_date IS NOT NULL
+  UNION ALL
+  SELECT c_number, CAST(date_trunc('month', tx_date) AS DATE), NULL, amt_paid, 0, 1
+  FROM cc_paid WHERE {_OK_PAID} AND c_number IS NOT NULL AND tx_date IS NOT NULL)
+SELECT c_number, month, CAST(coalesce(sum(d), 0) AS BIGINT) AS debit_total,
+       CAST(coalesce(sum(p), 0) AS BIGINT) AS credit_total, CAST(sum(dn) AS BIGINT) AS debit_count,
+       CAST(sum(pn) AS BIGINT) AS credit_count,
+       CAST(coalesce(sum(d), 0) - coalesce(sum(p), 0) AS BIGINT) AS net
+FROM t GROUP BY c_number, month"""
+
+BILLING_CYCLE_STATEMENT = f"""
+WITH t AS (
+  SELECT c_number, CAST(tx_date AS DATE) AS day, amt_spend AS d, NULL::BIGINT AS p
+  FROM cc_debit WHERE {_OK_DEBIT} AND tx_date IS NOT NULL
+  UNION ALL
+  SELECT c_number, CAST(tx_date AS DATE), NULL, amt_paid
+  FROM cc_paid WHERE {_OK_PAID} AND tx_date IS NOT NULL),
+j AS (
+  SELECT t.*, c.billing_date,
+         make_date(year(day), month(day), c.billing_date) AS close_this_month
+  FROM t JOIN card c ON t.c_number = c.c_number WHERE c.billing_date BETWEEN 1 AND 28)
+SELECT c_number,
+       CASE WHEN day(day) <= billing_date THEN close_this_month
+            ELSE CAST(close_this_month + INTERVAL 1 MONTH AS DATE) END AS cycle_end,
+       CAST(coalesce(sum(d), 0) AS BIGINT) AS spent, CAST(coalesce(sum(p), 0) AS BIGINT) AS paid,
+       CAST(coalesce(sum(d), 0) - coalesce(sum(p), 0) AS BIGINT) AS net
+FROM j GROUP BY 1, 2"""
+
+RUNNING_BALANCE = f"""
+WITH t AS (
+  SELECT c_number, 'debit' AS ledger, tx_id, tx_date AS tx_time, amt_spend AS amount,
+         amt_spend AS signed
+  FROM cc_debit WHERE {_OK_DEBIT} AND c_number IS NOT NULL AND tx_date IS NOT NULL
+    AND amt_spend IS NOT NULL
+  UNION ALL
+  SELECT c_number, 'credit', tx_id, tx_date, amt_paid, -amt_paid
+  FROM cc_paid WHERE {_OK_PAID} AND c_number IS NOT NULL AND tx_date IS NOT NULL
+    AND amt_paid IS NOT NULL)
+SELECT c_number, ledger, tx_id, tx_time, amount,
+       CAST(sum(signed) OVER (PARTITION BY c_number ORDER BY tx_time, tx_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance
+FROM t"""
+
+ROLLING_30D_SPEND = f"""
+WITH d AS (
+  SELECT c_number, CAST(tx_date AS DATE) AS day, CAST(coalesce(sum(amt_spend), 0) AS BIGINT) AS day_total
+  FROM cc_debit WHERE {_OK_DEBIT} AND c_number IS NOT NULL AND tx_date IS NOT NULL GROUP BY 1, 2)
+SELECT c_number, day, day_total,
+       CAST(sum(day_total) OVER (PARTITION BY c_number ORDER BY day
+            RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_30d
+FROM d"""
+
+TOP_SPENDERS = f"""
+WITH t AS (SELECT c_number, CAST(sum(amt_spend) AS BIGINT) AS total FROM cc_debit
+           WHERE {_OK_DEBIT} AND c_number IS NOT NULL GROUP BY c_number HAVING sum(amt_spend) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, c_number) AS INTEGER) AS rank, c_number, total
+FROM t ORDER BY total DESC, c_number LIMIT 100"""
+
+AMOUNT_OUTLIERS = f"""
+WITH r AS (SELECT * FROM cc_debit WHERE {_OK_DEBIT} AND c_number IS NOT NULL AND amt_spend IS NOT NULL),
+s AS (SELECT c_number, count(*) AS n, avg(amt_spend) AS mean, stddev_pop(amt_spend) AS sd
+      FROM r GROUP BY c_number HAVING count(*) >= 10 AND stddev_pop(amt_spend) > 0)
+SELECT r.tx_id, r.c_number, r.amt_spend AS amount, s.mean, s.sd AS stddev,
+       (r.amt_spend - s.mean) / s.sd AS z
+FROM r JOIN s ON r.c_number = s.c_number WHERE abs(r.amt_spend - s.mean) / s.sd > 3"""
+
+CARD_ACTIVITY_SPAN = """
+WITH t AS (SELECT c_number, tx_date FROM cc_debit UNION ALL SELECT c_number, tx_date FROM cc_paid)
+SELECT c_number, min(tx_date) AS first_tx, max(tx_date) AS last_tx, count(*) AS tx_count,
+       count(DISTINCT CAST(tx_date AS DATE)) AS active_days
+FROM t WHERE c_number IS NOT NULL GROUP BY c_number"""
+
+INACTIVE_CARDS = f"""
+SELECT c.c_number,
+       (SELECT max(d.tx_date) FROM cc_debit d WHERE d.c_number = c.c_number AND {_OK_DEBIT}
+          AND d.tx_date < TIMESTAMP '2025-01-01 00:00:00') AS last_debit
+FROM card c
+WHERE c.act_flag = 'A' AND NOT EXISTS (
+  SELECT 1 FROM cc_debit d WHERE d.c_number = c.c_number AND {_OK_DEBIT}
+    AND d.tx_date >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 90 DAYS
+    AND d.tx_date < TIMESTAMP '2025-01-01 00:00:00')"""
+
+KEYED_UPSERT = """
+WITH cut AS (
+  SELECT add_id, street, ct_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY add_id
+                                 ORDER BY street DESC NULLS LAST, ct_id DESC NULLS LAST) AS rn
+    FROM address_delta WHERE add_id IS NOT NULL) WHERE rn = 1)
+SELECT add_id, street, ct_id FROM address WHERE add_id NOT IN (SELECT add_id FROM cut)
+UNION ALL SELECT * FROM cut"""

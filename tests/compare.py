@@ -38,12 +38,12 @@ def _norm(v, digits: int):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
-    if v is pd.NaT or (not isinstance(v, (str, bytes, list, tuple)) and pd.isna(v)):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x, digits) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if v is pd.NaT or (not isinstance(v, (str, bytes)) and pd.isna(v)):
         return None
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist")):
-        return tuple(_norm(x, digits) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
 
 
