@@ -546,3 +546,128 @@ WITH cut AS (
     FROM address_delta WHERE add_id IS NOT NULL) WHERE rn = 1)
 SELECT add_id, street, ct_id FROM address WHERE add_id NOT IN (SELECT add_id FROM cut)
 UNION ALL SELECT * FROM cut"""
+
+# Keyed store, cycles and files --------------------------------------------------------------
+
+LOAD_LOOKUPS = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(DISTINCT {k}) AS distinct_keys "
+    f"FROM {t} WHERE {k} IS NOT NULL"
+    for t, k in (("country", "cn_id"), ("city", "ct_id"), ("card_type", "c_type"),
+                 ("tx_type", "tx_type_id")))
+
+LOAD_HISTORY = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(DISTINCT {k}) AS distinct_keys "
+    f"FROM {t} WHERE {k} IS NOT NULL"
+    for t, k in (("address", "add_id"), ("card", "c_number"), ("cc_debit", "tx_id"),
+                 ("cc_paid", "tx_id")))
+
+_CARD_SOURCE_COLS = ("c_number, full_name, mob, email, issue_date, update_date, exp_date, "
+                     "billing_date, c_limit, act_flag, add_id, c_type")
+_CARD_FEED_ORDER = "update_date DESC NULLS LAST, " + ", ".join(
+    f"{c} DESC NULLS LAST" for c in _CARD_SOURCE_COLS.split(", ")
+    if c not in ("c_number", "update_date"))
+
+DELTA_WRITE_BACK = f"""WITH {CARD_FEED_CTE},
+cut AS (
+  SELECT {_CARD_SOURCE_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY c_number ORDER BY {_CARD_FEED_ORDER}) AS rn
+    FROM card_feed WHERE c_number IS NOT NULL) WHERE rn = 1)
+SELECT {_CARD_SOURCE_COLS} FROM card WHERE c_number NOT IN (SELECT c_number FROM cut)
+UNION ALL SELECT * FROM cut"""
+
+_SUMMARY = """
+SELECT 'card_details' AS table_name, count(*) AS rows, CAST(sum(card_limit) AS BIGINT) AS amount_total
+FROM {cards}
+UNION ALL SELECT 'debit_details', count(*), CAST(sum(amount) AS BIGINT) FROM {debits}
+UNION ALL SELECT 'credit_details', count(*), CAST(sum(amount) AS BIGINT) FROM {credits}
+UNION ALL SELECT 'bill_report', count(*), CAST(sum(outstanding_amount) AS BIGINT) FROM report"""
+
+HISTORY_CYCLE = (
+    f"WITH {HISTORY_CTES}, "
+    f"report AS ({_report('history_cards', 'stage_debit_details', 'stage_credit_details')}) "
+    + _SUMMARY.format(cards="history_cards", debits="stage_debit_details",
+                      credits="stage_credit_details"))
+
+DELTA_CYCLE = (
+    f"WITH {ALL_CTES}, report AS ({_report('merged_cards', 'merged_debits', 'merged_credits')}) "
+    + _SUMMARY.format(cards="merged_cards", debits="merged_debits", credits="merged_credits"))
+
+CYCLE_RESTART = DELTA_CYCLE
+
+_REPORT_COLS = ("card_type", "full_name", "mobile", "email", "cust_address", "billing_day",
+                "card_limit", "available_limit", "outstanding_amount")
+
+BILL_REPORT_CHANGE = (
+    f"WITH {ALL_CTES}, "
+    f"before AS ({_report('history_cards', 'stage_debit_details', 'stage_credit_details')}), "
+    f"after AS ({_report('merged_cards', 'merged_debits', 'merged_credits')})\n"
+    "SELECT coalesce(b.card_number, a.card_number) AS card_number,\n"
+    "       CASE WHEN b.card_number IS NULL THEN 'added' WHEN a.card_number IS NULL THEN 'removed'"
+    " ELSE 'changed' END AS change,\n"
+    "       b.outstanding_amount AS old_outstanding, a.outstanding_amount AS new_outstanding\n"
+    "FROM before b FULL JOIN after a ON b.card_number = a.card_number\n"
+    "WHERE b.card_number IS NULL OR a.card_number IS NULL OR "
+    + " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in _REPORT_COLS))
+
+EXPORT_BILL_REPORT = BILL_REPORT
+
+CSV_EXTRACT = "SELECT ct_id, ct_name FROM city"
+
+TEXT_TABLE_ROUNDTRIP = STAGE_CARD_DETAILS
+
+DELTA_BATCH_SUMMARY = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, (SELECT count(*) FROM {feed}) AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {feed})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {feed} WHERE {staged}) AS staged_rows, "
+    f"(SELECT count(*) FROM {feed} WHERE {problem}) AS problem_rows"
+    for feed, staged, problem in (
+        ("card_delta", f"({_long('c_number')}) IS NOT NULL", "__CARD__"),
+        ("address_delta", "trim(add_id) <> ''", "__ADDRESS__"),
+        ("cc_debit_delta", "trim(tx_id) <> ''", "__DEBIT__"),
+        ("cc_paid_delta", "trim(tx_id) <> ''", "__PAID__")))
+
+
+def _row_problem(key: str, integers: tuple, timestamps: tuple, texts: dict) -> str:
+    conds = [f"({key} IS NULL OR trim({key}) = '')"]
+    for c in integers:
+        typ = "INTEGER" if c == "billing_date" else "BIGINT"
+        conds.append(f"(trim({c}) <> '' AND NOT coalesce(regexp_full_match(trim({c}), '-?[0-9]+')"
+                     f" AND TRY_CAST(trim({c}) AS {typ}) IS NOT NULL, false))")
+    for c in timestamps:
+        conds.append(f"(trim({c}) <> '' AND ({_ts(c)}) IS NULL)")
+    for c, n in texts.items():
+        conds.append(f"coalesce(length({c}) > {n}, false)")
+    return " OR ".join(conds)
+
+
+DELTA_BATCH_SUMMARY = (DELTA_BATCH_SUMMARY
+    .replace("__CARD__", _row_problem(
+        "c_number", ("c_number", "mob", "billing_date", "c_limit"),
+        ("issue_date", "update_date", "exp_date"),
+        {"full_name": 45, "email": 45, "act_flag": 20, "add_id": 10, "c_type": 10}))
+    .replace("__ADDRESS__", _row_problem("add_id", (), (),
+                                         {"add_id": 10, "street": 45, "ct_id": 10}))
+    .replace("__DEBIT__", _row_problem("tx_id", ("c_number", "amt_spend"), ("tx_date",),
+                                       {"tx_id": 45, "category": 45, "d_status": 10}))
+    .replace("__PAID__", _row_problem("tx_id", ("c_number", "amt_paid"), ("tx_date",),
+                                      {"tx_id": 45, "c_status": 45, "tx_type_id": 10})))
+
+# Streams ------------------------------------------------------------------------------------
+
+STREAM_CARD_MERGE = MERGE_CARDS
+STREAM_DEBIT_MERGE = MERGE_DEBITS
+STREAM_CREDIT_MERGE = MERGE_CREDITS
+
+STREAM_DAILY_SPEND = f"""WITH {DEBIT_FEED_CTE},
+rows AS (SELECT DISTINCT * FROM debit_feed WHERE tx_id IS NOT NULL)
+SELECT CAST(tx_date AS DATE) AS day, count(*) AS tx_count, CAST(sum(amt_spend) AS BIGINT) AS total_amount
+FROM rows WHERE upper(d_status) = 'SUCCESS' AND tx_date IS NOT NULL GROUP BY 1"""
+
+STREAM_OUTSTANDING_BALANCE = f"""WITH {ALL_CTES},
+d AS (SELECT card_number, CAST(sum(amount) AS BIGINT) AS total FROM merged_debits
+      WHERE card_number IS NOT NULL AND upper(status) = 'SUCCESS' GROUP BY card_number),
+p AS (SELECT card_number, CAST(sum(amount) AS BIGINT) AS total FROM merged_credits
+      WHERE card_number IS NOT NULL AND upper(status) = 'SUCCESS' GROUP BY card_number)
+SELECT coalesce(d.card_number, p.card_number) AS card_number, d.total AS debit_total,
+       p.total AS credit_total, CAST(d.total - p.total AS BIGINT) AS outstanding
+FROM d FULL JOIN p ON d.card_number = p.card_number"""

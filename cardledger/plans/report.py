@@ -151,3 +151,23 @@ def payment_type_mix(credits: DataFrame) -> DataFrame:
     grand = F.sum("total").over(Window.partitionBy())
     return per_type.select("paid_by", "payments", "total",
                            F.try_divide(F.col("total"), grand).cast("double").alias("share"))
+
+
+def report_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cards whose report row was added, removed or changed (all columns, NULL equal NULL)."""
+    cols = [c for c in REPORT_COLUMNS if c != "card_number"]
+    b = before.select("card_number", *[F.col(c).alias(f"__b_{c}") for c in cols],
+                      F.lit(True).alias("__in_b"))
+    a = after.select("card_number", *[F.col(c).alias(f"__a_{c}") for c in cols],
+                     F.lit(True).alias("__in_a"))
+    joined = b.join(a, "card_number", "full")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"__b_{c}").eqNullSafe(F.col(f"__a_{c}"))
+    change = (F.when(F.col("__in_b").isNull(), "added")
+              .when(F.col("__in_a").isNull(), "removed")
+              .when(~same, "changed"))
+    return (joined.select("card_number", change.alias("change"),
+                          F.col("__b_outstanding_amount").alias("old_outstanding"),
+                          F.col("__a_outstanding_amount").alias("new_outstanding"))
+            .where(F.col("change").isNotNull()))
