@@ -55,9 +55,9 @@ def spend_forecast(card: DataFrame, cc_debit: DataFrame, min_months: int = 3) ->
     """Next month's successful spending per card.
 
     The month forecast is the one after the latest month in the ledger. Cards with
-    at least ``min_months`` months of history extend their linear trend (never
-    below 0); shorter histories use their average month; cards without
-    successful spending forecast 0.
+    at least ``min_months`` months of history extend their linear trend, shorter
+    histories use their average month (both never below 0, since refunds can make
+    a month negative); cards without successful spending forecast 0.
     """
     monthly = monthly_spend(cc_debit)
     target = monthly.agg(F.max("m") + 1).scalar()
@@ -70,8 +70,9 @@ def spend_forecast(card: DataFrame, cc_debit: DataFrame, min_months: int = 3) ->
     slope = (n * F.col("smy") - sm * F.col("sy")) / (n * smm - sm * sm)
     intercept = (F.col("sy") - slope * sm) / n
     trend = F.greatest(F.lit(0.0), intercept + slope * target)
+    average = F.greatest(F.lit(0.0), F.col("sy") / n)
     model = per_card.select("c_number", F.when(n >= min_months, trend)
-                            .otherwise(F.col("sy") / n).alias("forecast"),
+                            .otherwise(average).alias("forecast"),
                             F.when(n >= min_months, F.lit("trend"))
                             .otherwise(F.lit("average")).alias("method"))
     month = F.make_date(F.lit(ORIGIN_YEAR) + F.floor(target / 12).cast("int"),
