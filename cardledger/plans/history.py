@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.functions.conversions import epoch
+from cardledger.operators.running import number_with_next
 
 VERSION_ATTRIBUTES = ["full_name", "mob", "email", "billing_date", "c_limit", "act_flag",
                       "add_id", "c_type"]
@@ -19,7 +20,8 @@ def card_versions(stored: DataFrame, feed_cards: DataFrame) -> DataFrame:
     missing update time read as the epoch; one found in both sources counts as
     stored. Versions of a card are numbered by update_date, then stored before
     feed, then the attributes ascending with NULL first; each is valid until
-    the next one starts.
+    the next one starts. The numbering works per card and day of validity, so a
+    card with very many versions is spread over many tasks.
     """
     def versions(df: DataFrame, source: int) -> DataFrame:
         return df.select("c_number", F.coalesce("update_date", epoch()).alias("valid_from"),
@@ -29,10 +31,10 @@ def card_versions(stored: DataFrame, feed_cards: DataFrame) -> DataFrame:
         F.col("c_number").isNotNull()), 1))
     distinct = (both.groupBy("c_number", "valid_from", *VERSION_ATTRIBUTES)
                 .agg(F.min("__source").alias("__source")))
-    order = Window.partitionBy("c_number").orderBy(
-        "valid_from", "__source", *[F.col(c).asc_nulls_first() for c in VERSION_ATTRIBUTES])
-    numbered = (distinct.withColumn("version", F.row_number().over(order))
-                .withColumn("valid_to", F.lead("valid_from").over(order)))
+    order = [F.col("valid_from"), F.col("__source"),
+             *[F.col(c).asc_nulls_first() for c in VERSION_ATTRIBUTES]]
+    numbered = number_with_next(distinct, "c_number", order, F.to_date("valid_from"),
+                                "valid_from", "version", "valid_to")
     return numbered.select("c_number", "version", "valid_from", "valid_to",
                            F.col("valid_to").isNull().alias("is_current"), *VERSION_ATTRIBUTES)
 
