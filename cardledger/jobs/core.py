@@ -24,11 +24,16 @@ class Warehouse:
     credits: DataFrame
 
 
-def history_warehouse(t: SourceTables) -> Warehouse:
-    """Final tables after the history load."""
+def history_warehouse(t: SourceTables, payment_types: bool = True) -> Warehouse:
+    """Final tables after the history load.
+
+    Without ``payment_types`` the credits carry no ``paid_by``, for jobs that only
+    sum or date payments.
+    """
     cards = merge.latest_cards(staging.stage_card_details(t.card, t.address, t.city, t.country))
-    return Warehouse(cards, staging.stage_debit_details(t.cc_debit),
-                     staging.stage_credit_details(t.cc_paid, t.tx_type))
+    credits = (staging.stage_credit_details(t.cc_paid, t.tx_type) if payment_types
+               else staging.credit_amounts(t.cc_paid))
+    return Warehouse(cards, staging.stage_debit_details(t.cc_debit), credits)
 
 
 def delta_batch(t: SourceTables) -> Warehouse:
@@ -115,17 +120,17 @@ def merge_credits_by_id(spark: SparkSession, root: str) -> DataFrame:
 # The report and its relatives ---------------------------------------------------------------
 
 def bill_report(spark: SparkSession, root: str) -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root))
+    w = history_warehouse(SourceTables(spark, root), payment_types=False)
     return report.bill_report(w.cards, w.debits, w.credits)
 
 
 def bill_report_missing_as_zero(spark: SparkSession, root: str) -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root))
+    w = history_warehouse(SourceTables(spark, root), payment_types=False)
     return report.bill_report(w.cards, w.debits, w.credits, missing_as_zero=True)
 
 
 def card_balances(spark: SparkSession, root: str) -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root))
+    w = history_warehouse(SourceTables(spark, root), payment_types=False)
     return report.card_balances(w.cards, w.debits, w.credits)
 
 
@@ -152,18 +157,18 @@ def over_limit_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_outstanding(spark: SparkSession, root: str) -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root))
+    w = history_warehouse(SourceTables(spark, root), payment_types=False)
     return report.country_outstanding(report.bill_report(w.cards, w.debits, w.credits), w.cards)
 
 
 def last_payment_age(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root))
+    w = history_warehouse(SourceTables(spark, root), payment_types=False)
     return report.last_payment_age(report.bill_report(w.cards, w.debits, w.credits),
                                    w.credits, as_of)
 
 
 def card_summary(spark: SparkSession, root: str) -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root))
+    w = history_warehouse(SourceTables(spark, root), payment_types=False)
     return report.card_summary(w.cards, w.debits, w.credits)
 
 

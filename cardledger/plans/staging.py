@@ -73,6 +73,15 @@ def stage_credit_details(cc_paid: DataFrame, tx_type: DataFrame) -> DataFrame:
     return _rename(with_desc, PAID_TO_DETAILS)
 
 
+def credit_amounts(cc_paid: DataFrame) -> DataFrame:
+    """Stored payments under warehouse names without the payment type lookup.
+
+    For jobs that only sum or date payments: the scan then reads no type id and
+    no lookup join is planned.
+    """
+    return _rename(cc_paid, {k: v for k, v in PAID_TO_DETAILS.items() if v != "paid_by"})
+
+
 def convert_card_feed(card_delta: DataFrame) -> DataFrame:
     """Typed card rows from the raw card feed; rows without a card number dropped."""
     return conform_feed(card_delta, schemas.CARD).where(F.col("c_number").isNotNull())
