@@ -671,3 +671,22 @@ p AS (SELECT card_number, CAST(sum(amount) AS BIGINT) AS total FROM merged_credi
 SELECT coalesce(d.card_number, p.card_number) AS card_number, d.total AS debit_total,
        p.total AS credit_total, CAST(d.total - p.total AS BIGINT) AS outstanding
 FROM d FULL JOIN p ON d.card_number = p.card_number"""
+
+DELTA_ADDRESS_FALLBACK = f"""WITH {CARD_FEED_CTE},
+cut AS (
+  SELECT add_id, street, ct_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY add_id
+                                 ORDER BY street DESC NULLS LAST, ct_id DESC NULLS LAST) AS rn
+    FROM address_delta WHERE add_id IS NOT NULL) WHERE rn = 1),
+addresses AS (
+  SELECT add_id, street, ct_id FROM address WHERE add_id NOT IN (SELECT add_id FROM cut)
+  UNION ALL SELECT * FROM cut)
+SELECT c.c_number AS card_number, c.c_type AS card_type, c.full_name, c.mob AS contact_number,
+       c.email, a.street AS address, ci.ct_name AS city, co.cn_name AS country, c.issue_date,
+       c.update_date, c.billing_date AS billing_day, c.c_limit AS card_limit,
+       c.act_flag AS active_flag
+FROM card_feed c
+LEFT JOIN addresses a ON c.add_id = a.add_id
+LEFT JOIN city ci ON a.ct_id = ci.ct_id
+LEFT JOIN country co ON ci.cn_id = co.cn_id
+WHERE c.c_number IS NOT NULL"""

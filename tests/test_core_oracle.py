@@ -19,6 +19,7 @@ CASES = {
     "delta_card_details": (core.delta_card_details, ref.DELTA_CARD_DETAILS),
     "delta_debit_details": (core.delta_debit_details, ref.DELTA_DEBIT_DETAILS),
     "delta_credit_details": (core.delta_credit_details, ref.DELTA_CREDIT_DETAILS),
+    "delta_address_fallback": (core.delta_address_fallback, ref.DELTA_ADDRESS_FALLBACK),
     "merge_cards": (core.merge_cards, ref.MERGE_CARDS),
     "merge_debits": (core.merge_debits, ref.MERGE_DEBITS),
     "merge_credits": (core.merge_credits, ref.MERGE_CREDITS),
