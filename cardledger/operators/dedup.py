@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_union(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -13,3 +14,28 @@ def distinct_union(current: DataFrame, batch: DataFrame) -> DataFrame:
     many times (a re-delivered file) collapses before the shuffle.
     """
     return current.unionByName(batch.select(*current.columns)).dropDuplicates()
+
+
+def new_distinct_rows(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Distinct rows of ``batch`` that ``current`` does not already hold.
+
+    ``current`` must itself hold no exact copies (a merged ledger). Exact copies
+    share their ``key``, so only stored rows whose key the batch names can match:
+    they are picked out by a semi join on the batch's distinct keys, which
+    adaptive execution broadcasts when the batch is small, so the stored ledger
+    is scanned and filtered but not shuffled. Whole rows, NULL equal to NULL, are
+    then compared with those candidates only.
+    """
+    cols = current.columns
+    rows = batch.select(*cols).dropDuplicates()
+    keys = rows.select(F.col(key).alias("__key")).distinct()
+    candidates = current.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+    other = candidates.select(*[F.col(c).alias(f"__old_{c}") for c in cols])
+    same = [F.col(c).eqNullSafe(F.col(f"__old_{c}")) for c in cols]
+    return rows.join(other, same, "left_anti")
+
+
+def merge_distinct(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``distinct_union`` for a ``current`` without exact copies: the stored rows pass
+    through untouched and only the batch's new rows are added."""
+    return current.unionByName(new_distinct_rows(current, batch, key))

@@ -106,11 +106,20 @@ class CardPipeline:
     def publish_cards(self) -> None:
         self._publish("card_details", merge.merge_cards)
 
+    def _publish_ledger(self, final: str) -> None:
+        """Add the batch's new rows to a ledger as one more part; history is not rewritten."""
+        schema = schemas.WAREHOUSE_TABLES[final]
+        stage = STAGING_OF[final]
+        batch = self.wh.table_or_empty(stage, schema)
+        current = self.wh.table_or_empty(final, schema)
+        self.wh.publish_appended(final, merge.new_transactions(current, batch))
+        self.wh.clear(stage, schema)
+
     def publish_debits(self) -> None:
-        self._publish("debit_details", merge.merge_transactions)
+        self._publish_ledger("debit_details")
 
     def publish_credits(self) -> None:
-        self._publish("credit_details", merge.merge_transactions)
+        self._publish_ledger("credit_details")
 
     # Report -------------------------------------------------------------------------------
 

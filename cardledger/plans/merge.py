@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.conversions import epoch
-from cardledger.operators.dedup import distinct_union
+from cardledger.operators.dedup import merge_distinct, new_distinct_rows
 from cardledger.operators.latest import latest_per_key, upsert_by_key
 
 _SIDE = "__from_batch"
@@ -31,14 +31,25 @@ def fill_update_date(cards: DataFrame) -> DataFrame:
 
 
 def merge_cards(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Newest version per card_number over the stored cards and a staged batch."""
+    """Newest version per card_number over the stored cards and a staged batch.
+
+    ``current`` holds one row per card (a final card table). Only the cards the
+    batch names are regrouped: their stored rows are picked out with a semi join
+    on the batch's card numbers, and the other stored rows pass through an anti
+    join; adaptive execution broadcasts the batch's keys when they are few, so the
+    stored table is scanned but not shuffled.
+    """
     cols = current.columns
-    both = (current.withColumn(_SIDE, F.lit(0))
-            .unionByName(batch.select(*cols).withColumn(_SIDE, F.lit(1))))
+    batch = batch.select(*cols)
+    keys = batch.select("card_number").distinct()
+    touched = current.join(keys, "card_number", "left_semi")
+    untouched = current.join(keys, "card_number", "left_anti").select(*cols)
+    both = (touched.withColumn(_SIDE, F.lit(0))
+            .unionByName(batch.withColumn(_SIDE, F.lit(1))))
     both = fill_update_date(both)
     # Winner: newest update_date, then the batch side, then the other columns.
     best = latest_per_key(both, "card_number", [F.col("update_date"), F.col(_SIDE)])
-    return best.select(*cols)
+    return fill_update_date(untouched).unionByName(best.select(*cols))
 
 
 def latest_cards(batch: DataFrame) -> DataFrame:
@@ -60,9 +71,18 @@ def merge_cards_with_origin(current: DataFrame, batch: DataFrame, origin: str) -
     return latest_per_key(both, "card_number", [F.col("update_date"), F.col(origin)])
 
 
-def merge_transactions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Distinct whole rows of the stored ledger and a staged batch."""
-    return distinct_union(current, batch)
+def merge_transactions(current: DataFrame, batch: DataFrame, key: str = "tx_id") -> DataFrame:
+    """Distinct whole rows of the stored ledger and a staged batch.
+
+    ``current`` is a merged ledger, so it holds no exact copies; only the batch's
+    rows that are not already stored are added (see ``new_transactions``).
+    """
+    return merge_distinct(current, batch, key)
+
+
+def new_transactions(current: DataFrame, batch: DataFrame, key: str = "tx_id") -> DataFrame:
+    """The batch's distinct rows that the merged ledger does not hold yet."""
+    return new_distinct_rows(current, batch, key)
 
 
 def merge_transactions_by_id(current: DataFrame, batch: DataFrame,

@@ -7,9 +7,12 @@ statement and the new one after it, never a mix, and a job that fails half way
 leaves the view on the old version. Version tables are never overwritten in
 place, which also lets a job read a table while it writes its next version.
 
-Staging tables are appended to (an insert into the current version) and are
-cleared by publishing an empty version. Old versions are kept; their retention
-is left to the operator.
+A table that only grows (a ledger) can instead be published as its current
+parts plus one part holding the new rows, so a merge writes only what it adds;
+the view is then a union of parts, compacted into one version every few
+publishes. Staging tables are appended to (an insert into the current version)
+and are cleared by publishing an empty version. Old versions are kept; their
+retention is left to the operator.
 
 On a cluster the catalog is the shared metastore, so the views and their
 versions survive the session; with an in-memory catalog they last as long as it.
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 VERSION_PROPERTY = "cardledger.version"
+PARTS_PROPERTY = "cardledger.parts"
 
 
 def _q(name: str) -> str:
@@ -65,25 +69,58 @@ class Warehouse:
             return self.table(name)
         return self.spark.createDataFrame([], schema)
 
+    def _property(self, name: str, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('{key}')").collect()
+        value = rows[0]["value"] if rows else None
+        return None if value is None or "does not have property" in value else value
+
+    def parts(self, name: str) -> list[str]:
+        """Version tables whose union the view currently shows, oldest first."""
+        if not self.exists(name):
+            return []
+        value = self._property(name, PARTS_PROPERTY) or self._property(name, VERSION_PROPERTY)
+        return value.split(",") if value else []
+
     def version(self, name: str) -> str | None:
         """Name of the version table the view currently points to, if any."""
         if not self.exists(name):
             return None
-        rows = self.spark.sql(
-            f"SHOW TBLPROPERTIES {self.qualified(name)} ('{VERSION_PROPERTY}')").collect()
-        value = rows[0]["value"] if rows else None
+        value = self._property(name, VERSION_PROPERTY)
         return value if value and self.exists(value) else None
 
     # Writing ------------------------------------------------------------------------------
 
-    def publish(self, name: str, rows: DataFrame) -> str:
-        """Write ``rows`` as a new version of ``name`` and switch readers to it at once."""
+    def _write_version(self, name: str, rows: DataFrame) -> str:
         version = f"{name}__v{uuid.uuid4().hex[:16]}"
         rows.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(version))
+        return version
+
+    def _point(self, name: str, parts: list[str]) -> None:
+        union = " UNION ALL ".join(f"SELECT * FROM {self.qualified(p)}" for p in parts)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} "
-            f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}') "
-            f"AS SELECT * FROM {self.qualified(version)}")
+            f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{parts[-1]}', "
+            f"'{PARTS_PROPERTY}' = '{','.join(parts)}') AS {union}")
+
+    def publish(self, name: str, rows: DataFrame) -> str:
+        """Write ``rows`` as a new version of ``name`` and switch readers to it at once."""
+        version = self._write_version(name, rows)
+        self._point(name, [version])
+        return version
+
+    def publish_appended(self, name: str, new_rows: DataFrame, compact_after: int = 16) -> str:
+        """Publish ``name`` as its current rows plus ``new_rows``, writing only the new rows.
+
+        The new rows become one more part of the view, switched in at once like any
+        publish. When the view already has ``compact_after`` parts, everything is
+        rewritten as a single version instead, which bounds the number of parts.
+        """
+        parts = self.parts(name)
+        if not parts or len(parts) >= compact_after:
+            return self.publish(name, self.table_or_empty(name, new_rows.schema)
+                                .unionByName(new_rows))
+        version = self._write_version(name, new_rows.select(*self.table(name).columns))
+        self._point(name, parts + [version])
         return version
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -80,13 +80,16 @@ def merge_ledger_stream(stream: DataFrame, wh: Warehouse, table: str,
                         totals_table: str | None = None) -> None:
     """Merge ledger feed micro-batches into ``table``, keeping distinct whole rows.
 
+    Each micro-batch writes only its rows that the ledger does not hold yet, as a
+    new part of the table (see ``Warehouse.publish_appended``).
+
     With ``totals_table`` the per-card successful totals are kept current too: the
     cards a batch touches are summed again from the published ledger, so a batch
     replayed after a failure between the two publishes repairs the totals.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         staged = convert(batch)
-        wh.publish(table, merge.merge_transactions(wh.table(table), staged))
+        wh.publish_appended(table, merge.new_transactions(wh.table(table), staged))
         if totals_table:
             touched = staged.where(F.col("card_number").isNotNull()).select("card_number").distinct()
             fresh = ledger_totals(wh.table(table).join(touched, "card_number", "left_semi"))
