@@ -7,7 +7,8 @@ stored as the epoch), debits and payments as staged.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,40 +16,57 @@ from cardledger.plans import merge, report, staging
 from cardledger.sources.tables import SourceTables
 
 
-@dataclass
 class Warehouse:
-    """The three final tables."""
+    """The three final tables, each built only when a job asks for it."""
 
-    cards: DataFrame
-    debits: DataFrame
-    credits: DataFrame
+    def __init__(self, cards: Callable[[], DataFrame], debits: Callable[[], DataFrame],
+                 credits: Callable[[], DataFrame]):
+        self._build = {"cards": cards, "debits": debits, "credits": credits}
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return self._build["cards"]()
+
+    @cached_property
+    def debits(self) -> DataFrame:
+        return self._build["debits"]()
+
+    @cached_property
+    def credits(self) -> DataFrame:
+        return self._build["credits"]()
 
 
 def history_warehouse(t: SourceTables, payment_types: bool = True) -> Warehouse:
     """Final tables after the history load.
 
+    The keyed card table holds one row per card number (its primary key) and every
+    lookup key is unique, so the staged history already has one row per card: the
+    first load only stores a missing update time as the epoch, without regrouping.
     Without ``payment_types`` the credits carry no ``paid_by``, for jobs that only
     sum or date payments.
     """
-    cards = merge.latest_cards(staging.stage_card_details(t.card, t.address, t.city, t.country))
-    credits = (staging.stage_credit_details(t.cc_paid, t.tx_type) if payment_types
-               else staging.credit_amounts(t.cc_paid))
-    return Warehouse(cards, staging.stage_debit_details(t.cc_debit), credits)
+    return Warehouse(
+        lambda: merge.fill_update_date(
+            staging.stage_card_details(t.card, t.address, t.city, t.country)),
+        lambda: staging.stage_debit_details(t.cc_debit),
+        lambda: (staging.stage_credit_details(t.cc_paid, t.tx_type) if payment_types
+                 else staging.credit_amounts(t.cc_paid)))
 
 
 def delta_batch(t: SourceTables) -> Warehouse:
     """The staged delta batch (not yet merged)."""
-    return Warehouse(staging.delta_card_details(t.card_delta, t.address_delta, t.city, t.country),
-                     staging.delta_debit_details(t.cc_debit_delta),
-                     staging.delta_credit_details(t.cc_paid_delta, t.tx_type))
+    return Warehouse(
+        lambda: staging.delta_card_details(t.card_delta, t.address_delta, t.city, t.country),
+        lambda: staging.delta_debit_details(t.cc_debit_delta),
+        lambda: staging.delta_credit_details(t.cc_paid_delta, t.tx_type))
 
 
 def delta_warehouse(t: SourceTables) -> Warehouse:
     """Final tables after the history load and one delta merge."""
     h, b = history_warehouse(t), delta_batch(t)
-    return Warehouse(merge.merge_cards(h.cards, b.cards),
-                     merge.merge_transactions(h.debits, b.debits),
-                     merge.merge_transactions(h.credits, b.credits))
+    return Warehouse(lambda: merge.merge_cards(h.cards, b.cards),
+                     lambda: merge.merge_transactions(h.debits, b.debits),
+                     lambda: merge.merge_transactions(h.credits, b.credits))
 
 
 # Staging ---------------------------------------------------------------------------------

@@ -1,17 +1,15 @@
 """General DataFrame operators the card jobs are built from.
 
-Each takes and returns DataFrames and adds no action of its own, except
-``broadcast_if_small``, which reads at most ``max_rows + 1`` rows of a lookup to
-prove its size before broadcasting it.
+Each takes and returns DataFrames and adds no action of its own, except the
+component search, which checks after each round whether the labels settled.
 """
 
 from cardledger.operators.dedup import distinct_union
 from cardledger.operators.latest import keyed_upsert, latest_per_key, upsert_by_key
-from cardledger.operators.lookup import broadcast_if_small, left_lookup
+from cardledger.operators.lookup import left_lookup
 from cardledger.operators.running import running_sum
 
 __all__ = [
-    "broadcast_if_small",
     "distinct_union",
     "keyed_upsert",
     "latest_per_key",

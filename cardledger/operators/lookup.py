@@ -1,25 +1,10 @@
-"""Left lookups against small reference tables."""
+"""Left lookups against reference tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    lookup turns out to be large; a large lookup is returned unmarked and Spark
-    plans a shuffle join for it instead.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
 
 def left_lookup(base: DataFrame, lookup: DataFrame, base_key: str, lookup_key: str,
                 take: dict[str, str]) -> DataFrame:
@@ -27,6 +12,9 @@ def left_lookup(base: DataFrame, lookup: DataFrame, base_key: str, lookup_key: s
 
     ``take`` maps lookup columns to their names in the result. A NULL or unmatched
     key gives NULLs. The lookup key must be unique, so no base row is repeated.
+    No broadcast hint is given: Spark broadcasts the lookup only when its measured
+    size is below ``spark.sql.autoBroadcastJoinThreshold``, and plans a shuffle
+    join otherwise.
     """
     right_key = f"__lk_{lookup_key}"
     right = lookup.select(F.col(lookup_key).alias(right_key),

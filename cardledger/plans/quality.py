@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.functions.predicates import is_active
-from cardledger.operators.lookup import broadcast_if_small
 
 
 def orphan_transactions(card: DataFrame, ledger: DataFrame, name: str, amount: str) -> DataFrame:
@@ -22,9 +21,9 @@ def unresolved_addresses(card: DataFrame, address: DataFrame, city: DataFrame,
                          country: DataFrame) -> DataFrame:
     """Cards whose address chain breaks, with the first level that fails."""
     a = address.select(F.col("add_id").alias("__a_id"), F.col("ct_id").alias("__a_ct"))
-    ci = broadcast_if_small(city).select(F.col("ct_id").alias("__ci_id"),
+    ci = city.select(F.col("ct_id").alias("__ci_id"),
                                          F.col("cn_id").alias("__ci_cn"))
-    co = broadcast_if_small(country).select(F.col("cn_id").alias("__co_id"))
+    co = country.select(F.col("cn_id").alias("__co_id"))
     chain = (card.select("c_number", "add_id")
              .join(a, F.col("add_id") == F.col("__a_id"), "left")
              .join(ci, F.col("__a_ct") == F.col("__ci_id"), "left")
@@ -38,7 +37,7 @@ def unresolved_addresses(card: DataFrame, address: DataFrame, city: DataFrame,
 
 def card_type_limit_breach(card: DataFrame, card_type: DataFrame) -> DataFrame:
     """Cards whose limit exceeds the maximum of their card type (exact type match)."""
-    types = broadcast_if_small(card_type).select(F.col("c_type").alias("__t"), "max_limit")
+    types = card_type.select(F.col("c_type").alias("__t"), "max_limit")
     return (card.join(types, F.col("c_type") == F.col("__t"))
             .where(F.col("c_limit") > F.col("max_limit"))
             .select("c_number", "c_type", "c_limit", "max_limit"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas
 from cardledger.functions.conversions import conform_feed
 from cardledger.operators.latest import latest_per_key, upsert_by_key
-from cardledger.operators.lookup import broadcast_if_small, left_lookup
+from cardledger.operators.lookup import left_lookup
 
 CARD_TO_DETAILS = {
     "c_number": "card_number", "c_type": "card_type", "full_name": "full_name",
@@ -42,15 +42,17 @@ def resolve_addresses(cards: DataFrame, address: DataFrame, city: DataFrame,
 
     The chain card -> address -> city -> country uses exact string equality; a
     missing or NULL id at any level leaves that level and all later ones NULL.
-    City and country are fixed-size lookups and are broadcast after a size check;
-    addresses grow with the cards, so Spark chooses that join (a shuffle join at
-    scale, whose skewed household keys adaptive execution splits).
+    No join carries a hint: Spark broadcasts a side only when its measured size is
+    under ``spark.sql.autoBroadcastJoinThreshold`` (the small, fixed-size city and
+    country lookups), and adaptive execution re-plans with the sizes seen at run
+    time. Addresses grow with the cards, so at scale that join is a shuffle join
+    whose skewed household keys adaptive execution splits.
     """
     with_street = left_lookup(cards, address, "add_id", "add_id",
                               {"street": "street", "ct_id": "__ct_id"})
-    with_city = left_lookup(with_street, broadcast_if_small(city), "__ct_id", "ct_id",
+    with_city = left_lookup(with_street, city, "__ct_id", "ct_id",
                             {"ct_name": "ct_name", "cn_id": "__cn_id"})
-    with_country = left_lookup(with_city, broadcast_if_small(country), "__cn_id", "cn_id",
+    with_country = left_lookup(with_city, country, "__cn_id", "cn_id",
                                {"cn_name": "cn_name"})
     return with_country.drop("__ct_id", "__cn_id")
 
@@ -68,7 +70,7 @@ def stage_debit_details(cc_debit: DataFrame) -> DataFrame:
 
 def stage_credit_details(cc_paid: DataFrame, tx_type: DataFrame) -> DataFrame:
     """One credit_details row per stored payment; the type id becomes its description."""
-    with_desc = left_lookup(cc_paid, broadcast_if_small(tx_type), "tx_type_id", "tx_type_id",
+    with_desc = left_lookup(cc_paid, tx_type, "tx_type_id", "tx_type_id",
                             {"tx_type_desc": "tx_type_desc"})
     return _rename(with_desc, PAID_TO_DETAILS)
 

@@ -19,7 +19,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the folder ``root``, typed as stored."""
+    """One table of the folder ``root``, typed as stored.
+
+    Tables with a declared schema are read with it, so no file footer has to be
+    opened to plan the job; the columns are matched by name.
+    """
+    if name in schemas.KEYED_TABLES:
+        return spark.read.schema(schemas.KEYED_TABLES[name].schema).parquet(table_path(root, name))
+    if name in schemas.FEEDS:
+        return spark.read.schema(schemas.FEEDS[name].text_schema).parquet(table_path(root, name))
     return spark.read.parquet(table_path(root, name))
 
 
