@@ -145,3 +145,15 @@ def test_export_rerun_replaces_and_empty_report_keeps_header(spark, odd):
     (part,) = [f for f in os.listdir(empty) if f.endswith(".csv")]
     with open(os.path.join(empty, part)) as fh:
         assert fh.read().strip() == "|".join(schemas.BILL_REPORT.fieldNames())
+
+
+def test_quarantine_holds_every_feed_row_with_a_problem(spark, odd):
+    from cardledger.jobs import feeds as feed_jobs
+    from cardledger.plans.cycle import QUARANTINE
+
+    t, p = SourceTables(spark, odd), warehouse.new_pipeline(spark)
+    p.history_run(t.read, "2025-04-02")
+    p.delta_run({n: t.feed(n) for n in warehouse.FEED_NAMES}, "2025-04-02")
+    summary = {r.feed: r.problem_rows for r in feed_jobs.delta_batch_summary(spark, odd).collect()}
+    stored = {r.feed: r["count"] for r in p.wh.table(QUARANTINE).groupBy("feed").count().collect()}
+    assert stored == {k: v for k, v in summary.items() if v}
