@@ -690,3 +690,16 @@ LEFT JOIN addresses a ON c.add_id = a.add_id
 LEFT JOIN city ci ON a.ct_id = ci.ct_id
 LEFT JOIN country co ON ci.cn_id = co.cn_id
 WHERE c.c_number IS NOT NULL"""
+
+SPEND_TREND_PER_CARD = f"""
+WITH m AS (
+  SELECT c_number, (year(tx_date) - 2021) * 12 + month(tx_date) - 1 AS m,
+         CAST(coalesce(sum(amt_spend), 0) AS DOUBLE) AS y
+  FROM cc_debit WHERE {_OK_DEBIT} AND c_number IS NOT NULL AND tx_date IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT c_number, min(m) AS m0, max(m) AS m1 FROM m GROUP BY 1
+         HAVING max(m) - min(m) + 1 >= 3),
+grid AS (SELECT c_number, unnest(generate_series(m0, m1)) AS m FROM span),
+series AS (SELECT g.c_number, g.m, coalesce(m.y, 0) AS y
+           FROM grid g LEFT JOIN m ON g.c_number = m.c_number AND g.m = m.m)
+SELECT c_number, count(*) AS months, regr_slope(y, m) AS slope, regr_intercept(y, m) AS intercept
+FROM series GROUP BY c_number"""

@@ -31,7 +31,7 @@ def _norm(v, digits: int):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -47,10 +47,23 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_key(row: tuple, digits: int) -> tuple:
+    return tuple((x is None, repr(round(x, digits) if isinstance(x, float) else x)) for x in row)
+
+
 def rows_of(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
     records = pdf.astype(object).itertuples(index=False, name=None)
     rows = [tuple(_norm(v, digits) for v in r) for r in records]
-    return sorted(rows, key=lambda r: tuple((x is None, repr(x)) for x in r))
+    return sorted(rows, key=lambda r: _sort_key(r, digits))
+
+
+def _same(x, y, digits: int) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and \
+            isinstance(x, (float, int)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=10.0 ** -digits)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b, digits) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
@@ -60,4 +73,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
     a, b = rows_of(got, digits), rows_of(expected, digits)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert _same(x, y, digits), f"{x} != {y}"

@@ -35,16 +35,20 @@ CASES = {
     "amount_outliers": (analytics.amount_outliers, ref.AMOUNT_OUTLIERS),
     "card_activity_span": (analytics.card_activity_span, ref.CARD_ACTIVITY_SPAN),
     "inactive_cards": (analytics.inactive_cards, ref.INACTIVE_CARDS),
+    "spend_trend_per_card": (analytics.spend_trend_per_card, ref.SPEND_TREND_PER_CARD),
 }
 
+# Fitted coefficients come from different float formulas; compare them to 1e-6.
+DIGITS = {"spend_trend_per_card": 6}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_sf001(spark, sf001, duck_sf001, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, sf001), duck_sf001.query(sql))
+    assert_same_rows(job(spark, sf001), duck_sf001.query(sql), digits=DIGITS.get(name, 6))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_odd_rows(spark, odd, duck_odd, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, odd), duck_odd.query(sql))
+    assert_same_rows(job(spark, odd), duck_odd.query(sql), digits=DIGITS.get(name, 6))
