@@ -28,7 +28,7 @@ class DuckTables:
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -58,6 +58,8 @@ def rows_of(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
 
 
 def _same(x, y, digits: int) -> bool:
+    if x is y:
+        return True
     if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and \
             isinstance(x, (float, int)):
         return math.isclose(x, y, rel_tol=1e-9, abs_tol=10.0 ** -digits)
