@@ -21,6 +21,8 @@ from cardledger.operators.latest import keyed_upsert
 from cardledger.plans import feeds, merge, report, staging
 from cardledger.sources.catalog import Warehouse
 from cardledger.sources.files import export_report
+from cardledger.sources.jdbc import JdbcSource
+from cardledger.sources.jdbc import read_table as read_jdbc_table
 
 STAGING_OF = {
     "card_details": "stage_card_details",
@@ -52,6 +54,23 @@ class CardPipeline:
         self.wh.publish(table.name, keyed_upsert(stored, rows.select(*table.columns),
                                                  table.key, order))
 
+    def load_from_database(self, source: JdbcSource, tables: tuple[schemas.KeyedTable, ...],
+                           slices: dict[str, tuple[str, int]] | None = None) -> None:
+        """Copy whole tables of the operational database into the keyed store.
+
+        ``slices`` maps a table name to (numeric column, number of slices) for a
+        parallel read; other tables are read in one query. Columns are matched by
+        name, whatever case the database reports them in.
+        """
+        slices = slices or {}
+        for table in tables:
+            column, parts = slices.get(table.name, (None, 1))
+            rows = read_jdbc_table(self.wh.spark, source, table.name, column, parts)
+            by_name = {c.lower(): c for c in rows.columns}
+            rows = rows.select(*[F.col(f"`{by_name[f.name]}`").cast(f.dataType).alias(f.name)
+                                 for f in table.schema.fields])
+            self.load_keyed(table, rows)
+
     def keyed(self, name: str) -> DataFrame:
         return self.wh.table(name)
 

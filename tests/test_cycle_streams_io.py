@@ -157,3 +157,17 @@ def test_quarantine_holds_every_feed_row_with_a_problem(spark, odd):
     summary = {r.feed: r.problem_rows for r in feed_jobs.delta_batch_summary(spark, odd).collect()}
     stored = {r.feed: r["count"] for r in p.wh.table(QUARANTINE).groupBy("feed").count().collect()}
     assert stored == {k: v for k, v in summary.items() if v}
+
+
+def test_history_copied_from_database_in_slices(spark, sf0001):
+    from cardledger.sources.jdbc import JdbcSource, write_table
+
+    source = JdbcSource(f"jdbc:derby:memory:history{os.getpid()};create=true")
+    t = SourceTables(spark, sf0001)
+    for table in schemas.HISTORY + schemas.LOOKUPS:
+        write_table(t.read(table.name), source, table.name.upper(), mode="overwrite")
+    p = warehouse.new_pipeline(spark)
+    p.load_from_database(source, schemas.LOOKUPS + schemas.HISTORY,
+                         {"card": ("C_NUMBER", 4), "cc_debit": ("AMT_SPEND", 3)})
+    for table in schemas.LOOKUPS + schemas.HISTORY:
+        assert _rows(p.keyed(table.name)) == _rows(t.read(table.name))
