@@ -193,3 +193,10 @@ def card_summary(spark: SparkSession, root: str) -> DataFrame:
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return report.payment_type_mix(staging.stage_credit_details(t.cc_paid, t.tx_type))
+
+
+def card_balance_as_of(spark: SparkSession, root: str,
+                       as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Ledger balances per card as they stood at ``as_of`` (history only)."""
+    w = history_warehouse(SourceTables(spark, root), payment_types=False)
+    return report.card_balance_as_of(w.debits, w.credits, as_of)

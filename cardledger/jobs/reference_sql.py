@@ -703,3 +703,13 @@ series AS (SELECT g.c_number, g.m, coalesce(m.y, 0) AS y
            FROM grid g LEFT JOIN m ON g.c_number = m.c_number AND g.m = m.m)
 SELECT c_number, count(*) AS months, regr_slope(y, m) AS slope, regr_intercept(y, m) AS intercept
 FROM series GROUP BY c_number"""
+
+CARD_BALANCE_AS_OF = f"""
+WITH d AS (SELECT c_number AS card_number, CAST(sum(amt_spend) AS BIGINT) AS total FROM cc_debit
+           WHERE {_OK_DEBIT} AND tx_date < TIMESTAMP '2024-07-01 00:00:00' GROUP BY 1),
+p AS (SELECT c_number AS card_number, CAST(sum(amt_paid) AS BIGINT) AS total FROM cc_paid
+      WHERE {_OK_PAID} AND tx_date < TIMESTAMP '2024-07-01 00:00:00' GROUP BY 1)
+SELECT coalesce(d.card_number, p.card_number) AS card_number, d.total AS debit_total,
+       p.total AS credit_total, CAST(d.total - p.total AS BIGINT) AS outstanding_amount
+FROM d FULL JOIN p ON d.card_number = p.card_number
+WHERE coalesce(d.card_number, p.card_number) IS NOT NULL"""

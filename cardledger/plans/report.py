@@ -171,3 +171,19 @@ def report_change(before: DataFrame, after: DataFrame) -> DataFrame:
                           F.col("__b_outstanding_amount").alias("old_outstanding"),
                           F.col("__a_outstanding_amount").alias("new_outstanding"))
             .where(F.col("change").isNotNull()))
+
+
+def card_balance_as_of(debits: DataFrame, credits: DataFrame, as_of: str) -> DataFrame:
+    """Per card: successful debits and payments dated before ``as_of`` and the balance.
+
+    For reconciling a past statement with the ledgers: only rows with a
+    transaction time strictly before ``as_of`` count (the date filter reaches the
+    Parquet scan), totals are NULL when nothing is summed, and a card appears when
+    it has a successful row of either kind before that time.
+    """
+    at = F.lit(as_of).cast("timestamp_ntz")
+    d = successful_total(debits.where(F.col("tx_time") < at), "debit_total")
+    p = successful_total(credits.where(F.col("tx_time") < at), "credit_total")
+    return (d.join(p, "card_number", "full").where(F.col("card_number").isNotNull())
+            .select("card_number", "debit_total", "credit_total",
+                    (F.col("debit_total") - F.col("credit_total")).alias("outstanding_amount")))

@@ -38,6 +38,7 @@ CASES = {
     "last_payment_age": (core.last_payment_age, ref.LAST_PAYMENT_AGE),
     "card_summary": (core.card_summary, ref.CARD_SUMMARY),
     "payment_type_mix": (core.payment_type_mix, ref.PAYMENT_TYPE_MIX),
+    "card_balance_as_of": (core.card_balance_as_of, ref.CARD_BALANCE_AS_OF),
 }
 
 
