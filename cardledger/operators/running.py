@@ -21,7 +21,8 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, bucke
     2. per key and bucket, the running sum inside the bucket, plus that offset.
 
     A card with a third of all rows is therefore spread over as many tasks as it
-    has buckets. NULL values add nothing.
+    has buckets; a finer bucket (an hour rather than a day) spreads it further at
+    the cost of a longer offset table. NULL values add nothing.
     """
     b = df.withColumn("__bucket", bucket)
     totals = b.groupBy(key, "__bucket").agg(F.sum(value).alias("__bucket_total"))

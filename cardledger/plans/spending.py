@@ -109,8 +109,9 @@ def running_balance(cc_debit: DataFrame, cc_paid: DataFrame) -> DataFrame:
 
     rows = (signed(successful_debits(cc_debit), "amt_spend", "debit", 1)
             .unionByName(signed(successful_payments(cc_paid), "amt_paid", "credit", -1)))
+    # Hour buckets: a card's rows of one hour share a window, earlier hours an offset.
     out = running_sum(rows, "c_number", ["tx_time", "tx_id"], "__signed",
-                      F.to_date("tx_time"), "balance")
+                      F.date_trunc("hour", "tx_time"), "balance")
     return out.select("c_number", "ledger", "tx_id", "tx_time", "amount", "balance")
 
 
