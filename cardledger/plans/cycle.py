@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import schemas
-from cardledger.operators.latest import keyed_upsert
+from cardledger.operators.latest import keyed_upsert, latest_per_key
 from cardledger.plans import feeds, merge, report, staging
 from cardledger.sources.catalog import Warehouse
 from cardledger.sources.files import export_report
@@ -49,10 +49,14 @@ class CardPipeline:
 
     def load_keyed(self, table: schemas.KeyedTable, rows: DataFrame) -> None:
         """Upsert source rows into the keyed table by primary key (NULL keys rejected)."""
-        stored = self.wh.table_or_empty(table.name, table.schema)
         order = [F.col("update_date")] if table is schemas.CARD else []
-        self.wh.publish(table.name, keyed_upsert(stored, rows.select(*table.columns),
-                                                 table.key, order))
+        rows = rows.select(*table.columns)
+        if self.wh.exists(table.name):
+            upserted = keyed_upsert(self.wh.table(table.name), rows, table.key, order)
+        else:
+            # A first load has nothing to replace: the rows cut to one per key.
+            upserted = latest_per_key(rows, table.key, order, drop_null_keys=True)
+        self.wh.publish(table.name, upserted)
 
     def load_from_database(self, source: JdbcSource, tables: tuple[schemas.KeyedTable, ...],
                            slices: dict[str, tuple[str, int]] | None = None) -> None:
