@@ -171,3 +171,13 @@ def test_history_copied_from_database_in_slices(spark, sf0001):
                          {"card": ("C_NUMBER", 4), "cc_debit": ("AMT_SPEND", 3)})
     for table in schemas.LOOKUPS + schemas.HISTORY:
         assert _rows(p.keyed(table.name)) == _rows(t.read(table.name))
+
+
+def test_report_sql_form_equals_dataframe_form(spark, sf001):
+    from cardledger.plans.report_sql import bill_report_via_sql
+
+    w = core.history_warehouse(SourceTables(spark, sf001))
+    via_sql = bill_report_via_sql(spark, w.cards, w.debits, w.credits)
+    assert not [t for t in spark.catalog.listTables()
+                if t.isTemporary and t.name.startswith(("cards_", "debits_", "credits_"))]
+    assert _rows(via_sql) == _rows(report.bill_report(w.cards, w.debits, w.credits))
