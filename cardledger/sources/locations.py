@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,3 +23,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared root for one run of one job."""
     return f"{shared_root(spark)}/cardledger/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_reread(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and return the stored table.
+
+    The stored copy cuts the lineage, survives a lost executor and has a known size,
+    by which Spark decides whether a later join may broadcast it.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
