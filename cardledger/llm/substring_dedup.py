@@ -54,16 +54,29 @@ def window_hashes(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray,
     return _mixed(hashes[inside]), owner, inside - first_word[owner]
 
 
-ENTRIES = "block bigint, hashes binary, ids binary, rows binary, counts binary, places binary"
-FOUND = "part bigint, rows binary, counts binary, places binary"
+ENTRIES = "block bigint, hashes binary, ids binary, marks binary, counts binary, places binary"
+FOUND = "part bigint, ids binary, marks binary, counts binary, places binary"
 
 
-def _entry(block: int, hashes: np.ndarray, ids: np.ndarray, rows: np.ndarray, owner: np.ndarray,
-           places: np.ndarray) -> tuple:
-    """Windows in document order; ids and row keys are stored once for each document."""
-    texts, counts = np.unique(owner, return_counts=True)
-    return (block, hashes.tobytes(), ids[texts].tobytes(), rows[texts].tobytes(),
-            counts.astype(np.int32).tobytes(), places.astype(np.int32).tobytes())
+def _by_text(ids: np.ndarray, marks: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Places in runs of equal id and mark, which are stored once; each place as the step from the last."""
+    begins = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])])
+    steps = np.diff(places, prepend=0)
+    steps[begins] = places[begins]
+    small = steps.max() < 1 << 16
+    return (ids[begins].astype(np.int64).tobytes(), marks[begins].astype(np.uint8).tobytes(),
+            np.diff(np.r_[begins, len(ids)]).astype(np.int32).tobytes(),
+            steps.astype(np.uint16 if small else np.uint32).tobytes())
+
+
+def _all_places(ids: bytes, marks: bytes, counts: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, marks and places that ``_by_text`` stored, one for each place."""
+    counts = np.frombuffer(counts, np.int32)
+    n = int(counts.sum())
+    total = np.cumsum(np.frombuffer(places, np.uint16 if len(places) == 2 * n else np.uint32), dtype=np.int64)
+    before = np.r_[0, total][np.cumsum(counts) - counts]
+    return (np.repeat(np.frombuffer(ids, np.int64), counts), np.repeat(np.frombuffer(marks, np.uint8), counts),
+            (total - np.repeat(before, counts)).astype(np.int32))
 
 
 def _windows_by_block(blocks: int, window: int):
@@ -73,22 +86,23 @@ def _windows_by_block(blocks: int, window: int):
     others it is known at once to be repeated, and they go along without a hash. So a
     phrase that a third of all documents hold loads its block with one entry a batch.
     """
-    def entries(ids: list, rows: list, texts: list) -> list[tuple]:
+    def entries(ids: list, marks: list, texts: list) -> list[tuple]:
         order = np.argsort(np.array(ids), kind="stable")
-        ids, rows = np.array(ids)[order], np.array(rows)[order]
+        ids, marks = np.array(ids)[order], np.array(marks)[order]
         hashes, owner, places = window_hashes([texts[i] for i in order], window)
         _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
         repeated = ids[owner] > ids[owner[first]][group]
         out = []
         if repeated.any():
-            out.append(_entry(int(rows[0] % blocks), np.empty(0, np.uint64), ids, rows, owner[repeated],
-                              places[repeated]))
+            known = owner[repeated]
+            out.append((int(ids[0] % blocks), b"", *_by_text(ids[known], marks[known], places[repeated])))
         hashes, owner, places = hashes[~repeated], owner[~repeated], places[~repeated]
         block = (hashes % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
             if len(part):
-                out.append(_entry(int(block[part[0]]), hashes[part], ids, rows, owner[part], places[part]))
+                own = owner[part]
+                out.append((int(block[part[0]]), hashes[part].tobytes(), *_by_text(ids[own], marks[own], places[part])))
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,14 +110,13 @@ def _windows_by_block(blocks: int, window: int):
             rows = list(zip(*entries(*held))) or [[]] * 6
             return pa.RecordBatch.from_arrays(
                 [pa.array(rows[0], pa.int64()), *[pa.array(c, pa.binary()) for c in rows[1:]]],
-                ["block", "hashes", "ids", "rows", "counts", "places"])
+                ["block", "hashes", "ids", "marks", "counts", "places"])
 
         held, size = ([], [], []), 0
         for batch in batches:
-            for doc_id, row, text in zip(*[batch.column(i) for i in range(3)]):
+            for doc_id, mark, text in zip(*[batch.column(i) for i in range(3)]):
                 data = (text.as_py() or "").encode()
-                for column, value in zip(held, (NO_ID if doc_id.as_py() is None else doc_id.as_py(),
-                                                row.as_py(), data)):
+                for column, value in zip(held, (doc_id.as_py(), mark.as_py(), data)):
                     column.append(value)
                 size += len(data)
                 if size >= BYTES_AT_ONCE:
@@ -118,39 +131,30 @@ def _windows_by_block(blocks: int, window: int):
 def _repeated_in_block(parts: int):
     """Within a block of the index, mark each phrase that a smaller id holds too."""
     def run(table: pa.Table) -> pa.Table:
-        hashes, ids, rows, places = [], [], [], []
-        known = []
+        hashes, indexed, known = [], [], []
         for r in table.to_pylist():
-            counts = np.frombuffer(r["counts"], np.int32)
-            place = np.frombuffer(r["places"], np.int32)
-            row = np.repeat(np.frombuffer(r["rows"], np.int64), counts)
-            if not r["hashes"]:
-                known.append((row, place))
-                continue
-            hashes.append(np.frombuffer(r["hashes"], np.uint64))
-            ids.append(np.repeat(np.frombuffer(r["ids"], np.int64), counts))
-            rows.append(row)
-            places.append(place)
+            places = _all_places(r["ids"], r["marks"], r["counts"], r["places"])
+            (indexed if r["hashes"] else known).append(places)
+            if r["hashes"]:
+                hashes.append(np.frombuffer(r["hashes"], np.uint64))
         if hashes:
-            h, i, r, p = (np.concatenate(x) for x in (hashes, ids, rows, places))
+            h, columns = np.concatenate(hashes), [np.concatenate(c) for c in zip(*indexed)]
             order = np.argsort(h)
-            h, i = h[order], i[order]
+            h, i = h[order], columns[0][order]
             starts = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
             smallest = np.repeat(np.minimum.reduceat(i, starts), np.diff(np.r_[starts, len(h)]))
             found = order[i > smallest]
-            known.append((r[found], p[found]))
-        row, place = (np.concatenate(x) for x in zip(*known))
-        order = np.lexsort((place, row, row % parts))
-        row, place = row[order], place[order]
-        out = []
-        for at in np.split(np.arange(len(row)), np.flatnonzero(np.diff(row % parts)) + 1):
+            known.append(tuple(c[found] for c in columns))
+        ids, marks, places = (np.concatenate(c) for c in zip(*known))
+        order = np.lexsort((places, marks, ids, ids % parts))
+        ids, marks, places = ids[order], marks[order], places[order]
+        part, out = ids % parts, []
+        for at in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(part)) + 1):
             if len(at):
-                own, counts = np.unique(row[at], return_counts=True)
-                out.append((int(own[0] % parts), own.tobytes(), counts.astype(np.int32).tobytes(),
-                            place[at].tobytes()))
-        columns = list(zip(*out)) or [[]] * 4
+                out.append((int(part[at[0]]), *_by_text(ids[at], marks[at], places[at])))
+        columns = list(zip(*out)) or [[]] * 5
         return pa.table([pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                        names=["part", "rows", "counts", "places"])
+                        names=["part", "ids", "marks", "counts", "places"])
 
     return run
 
@@ -158,22 +162,23 @@ def _repeated_in_block(parts: int):
 def _cut_texts(window: int):
     """Join the repeated phrases of each text to factors, and leave them out of the text."""
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        places: dict[int, list] = {}
+        places: dict[tuple[int, int], list] = {}
         for r in found.to_pylist():
-            counts = np.frombuffer(r["counts"], np.int32)
-            pieces = np.split(np.frombuffer(r["places"], np.int32), np.cumsum(counts)[:-1])
-            for row, piece in zip(np.frombuffer(r["rows"], np.int64).tolist(), pieces):
-                places.setdefault(row, []).append(piece)
+            cuts = np.cumsum(np.frombuffer(r["counts"], np.int32))[:-1]
+            pieces = np.split(_all_places(r["ids"], r["marks"], r["counts"], r["places"])[2], cuts)
+            for text, piece in zip(zip(np.frombuffer(r["ids"], np.int64).tolist(), r["marks"]), pieces):
+                places.setdefault(text, []).append(piece)
         kept_text, n_words, spans = [], [], []
-        for row, text in zip(texts["row"].to_pylist(), texts["text"]):
+        keys = zip(texts["order"].to_pylist(), texts["mark"].to_pylist())
+        for key, text in zip(keys, texts["text"]):
             words = (text.as_py() or "").encode().split()
             n_words.append(len(words))
-            if row not in places:
+            if key not in places:
                 kept_text.append(b" ".join(words).decode())
                 spans.append([])
                 continue
             depth = np.zeros(len(words) + 1, np.int32)
-            at = np.unique(np.concatenate(places[row]))
+            at = np.unique(np.concatenate(places[key]))
             depth[at] += 1
             depth[at + window] -= 1
             kept = np.cumsum(depth[:-1]) == 0
@@ -203,13 +208,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     factors, so the spans do not depend on how factors are chosen. Blocks and text groups
     are sized by the corpus's length; texts travel once, phrases as hashes.
     """
-    picked = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                         F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    # A row without an id comes last. The mark tells apart rows that repeat an id with another text.
+    picked = docs.select(
+        F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("order"),
+        F.pmod(F.xxhash64(text_col), F.lit(256)).cast("int").alias("mark"), F.col(text_col).alias("text"))
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
-    found = (picked.select("doc_id", "row", "text").mapInArrow(_windows_by_block(blocks, window), ENTRIES)
+    found = (picked.select("order", "mark", "text").mapInArrow(_windows_by_block(blocks, window), ENTRIES)
              .groupBy("block").applyInArrow(_repeated_in_block(blocks), FOUND))
-    texts = picked.withColumn("part", F.pmod("row", F.lit(blocks)))
+    texts = picked.withColumn("part", F.pmod("order", F.lit(blocks)))
     return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
         _cut_texts(window), "doc_id bigint, n_words bigint, kept_text string, "
         "removed array<struct<start: bigint, length: bigint>>")
