@@ -178,5 +178,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                          pa.array([ids[a:b] for a, b in zip(cut, cut[1:])], pa.binary())],
                         ["doc_id", "start", "ids"])
 
-    spread = files.select("path", "start").repartition(F.col("path"))
+    # A stated number of tasks, or adaptive execution would read all files in one.
+    spread = files.select("path", "start").repartition(max(1, files.count()), "path")
     return spread.mapInArrow(run, "doc_id bigint, start bigint, ids binary")

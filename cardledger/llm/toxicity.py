@@ -13,36 +13,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_DOCUMENTS = 6_000
-TRAINING_CHARS = 20_000_000
+TRAINING_DOCUMENTS = 4_000
+TRAINING_CHARS = 8_000_000
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def sentence_features(sentence: str) -> set[str]:
+    """The lower-cased words, and the first four letters of the longer ones for their inflected forms."""
+    words = set(_WORD.findall(sentence.lower()))
+    return words | {w[:4] + "-" for w in words if len(w) >= 4}
+
+
 @dataclass(frozen=True)
 class SentenceModel:
-    """Log-odds of a sentence being toxic: a start value and a weight for each known word."""
+    """Log-odds of a sentence being toxic: a start value and a weight for each known feature."""
 
     start: float
     weights: dict[str, float]
 
-    def sentence_odds(self, text: str) -> tuple[list[tuple[str, float]], int]:
-        """The sentences that hold known words, with their log-odds, and the number of others."""
-        scored, others = [], 0
-        known = self.weights
+    def sentence_odds(self, text: str) -> list[tuple[str, float]]:
+        """The sentences that hold a known feature, with their log-odds; the others are no evidence."""
+        scored, known = [], self.weights
         for sentence in _SENTENCE_END.split(text):
-            words = known.keys() & set(_WORD.findall(sentence.lower()))
-            if words:
-                scored.append((sentence.strip(), self.start + sum(known[w] for w in words)))
-            elif sentence.strip():
-                others += 1
-        return scored, others
+            found = known.keys() & sentence_features(sentence)
+            if found:
+                scored.append((sentence.strip(), self.start + sum(known[w] for w in found)))
+        return scored
 
     def score(self, text: str | None) -> tuple[float, list[str]]:
         """The document's probability by noisy-or, and its sentences that are likelier toxic than not."""
-        scored, others = self.sentence_odds(text or "")
-        clean = others * np.logaddexp(0, self.start) + sum(np.logaddexp(0, z) for _, z in scored)
-        return float(-np.expm1(-clean)), [s for s, z in scored if z > 0]
+        scored = self.sentence_odds(text or "")
+        clean = sum(math.log1p(math.exp(min(z, 500.0))) for _, z in scored)
+        return -math.expm1(-clean), [s for s, z in scored if z > 0]
 
 
 def fit_sentences(texts: list[str], labels: list[int], rounds: int = 300, sparsity: float = 2e-4,
@@ -51,15 +54,14 @@ def fit_sentences(texts: list[str], labels: list[int], rounds: int = 300, sparsi
 
     A document is toxic if at least one sentence is: its probability is the noisy-or of
     its sentences'. The likelihood is climbed by Adam steps with a pull of all weights
-    towards zero, so that only telling words keep one. Words in fewer than
-    ``least_documents`` texts are left out. Without labels of both kinds the share of
-    toxic labels is all that is known, and no word has a weight.
+    towards zero, so that only telling features keep one. Features of fewer than
+    ``least_documents`` texts are left out. Without labels of both kinds nothing can be
+    learned: no feature has a weight and every score is 0.
     """
     y = np.array(labels, float)
     if not len(y) or y.min() == y.max():
-        share = min(max(y.mean() if len(y) else 0.0, 1e-6), 1 - 1e-6)
-        return SentenceModel(math.log(share / (1 - share)) if share > 0.5 else -20.0, {})
-    parsed = [[set(_WORD.findall(s.lower())) for s in _SENTENCE_END.split(t) if s.strip()] for t in texts]
+        return SentenceModel(0.0, {})
+    parsed = [[sentence_features(s) for s in _SENTENCE_END.split(t) if s.strip()] for t in texts]
     spread = Counter(w for sentences in parsed for w in set().union(*sentences))
     names = sorted(w for w, n in spread.items() if n >= least_documents)
     number = {w: i for i, w in enumerate(names)}

@@ -144,7 +144,8 @@ def read_records(archives: DataFrame) -> DataFrame:
         if rows:
             yield batch_of(rows)
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(run, RECORDS)
+    # A stated number of tasks, or adaptive execution would read all archives in one.
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(run, RECORDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
