@@ -150,23 +150,17 @@ ALL_CTES = ",".join([HISTORY_CTES, DELTA_CARD_DETAILS_CTE, DELTA_DEBIT_DETAILS_C
 
 
 def _report(cards: str, debits: str, credits: str, missing_as_zero: bool = False) -> str:
-    d, p = ("coalesce(d.total, 0)", "coalesce(p.total, 0)") if missing_as_zero else \
-        ("d.total", "p.total")
-    activity = ("(d.total IS NOT NULL OR p.total IS NOT NULL)" if missing_as_zero else
-                "d.total IS NOT NULL AND p.total IS NOT NULL")
+    spent, paid = (f"coalesce(sum({c}), 0)" if missing_as_zero else f"sum({c})" for c in ("spent", "paid"))
     return f"""
-  SELECT c.card_number, c.card_type, c.full_name, c.contact_number AS mobile, c.email,
-         c.address || '_' || c.city || '_' || c.country AS cust_address, c.billing_day,
-         c.card_limit, CAST(c.card_limit - {d} + {p} AS BIGINT) AS available_limit,
-         CAST({d} - {p} AS BIGINT) AS outstanding_amount
-  FROM {cards} c
-  LEFT JOIN (SELECT card_number, CAST(sum(amount) AS BIGINT) AS total FROM {debits}
-             WHERE upper(status) = 'SUCCESS' GROUP BY card_number) d
-         ON c.card_number = d.card_number
-  LEFT JOIN (SELECT card_number, CAST(sum(amount) AS BIGINT) AS total FROM {credits}
-             WHERE upper(status) = 'SUCCESS' GROUP BY card_number) p
-         ON c.card_number = p.card_number
-  WHERE c.active_flag = 'A' AND c.card_limit IS NOT NULL AND {activity} AND {d} <> {p}"""
+  SELECT card_number, card_type, full_name, contact_number AS mobile, email,
+         address || '_' || city || '_' || country AS cust_address, billing_day, card_limit,
+         CAST(card_limit - owed AS BIGINT) AS available_limit, CAST(owed AS BIGINT) AS outstanding_amount
+  FROM (SELECT card_number, {spent} - {paid} AS owed
+        FROM (SELECT card_number, amount AS spent, NULL AS paid, status FROM {debits}
+              UNION ALL SELECT card_number, NULL, amount, status FROM {credits})
+        WHERE upper(status) = 'SUCCESS' GROUP BY card_number)
+  JOIN {cards} USING (card_number)
+  WHERE owed <> 0 AND active_flag = 'A' AND card_limit IS NOT NULL"""
 
 
 # Staging ------------------------------------------------------------------------------------
@@ -286,7 +280,7 @@ def _feed_checks(feed: str, key: str, integers: tuple, timestamps: tuple, texts:
     for c in integers:
         parts.append(f"SELECT '{c}', {c}, 'bad_value' FROM {feed} WHERE trim({c}) <> '' AND "
                      f"NOT coalesce(regexp_full_match(trim({c}), '-?[0-9]+') AND "
-                     f"TRY_CAST(trim({c}) AS {'INTEGER' if c == 'billing_date' else 'BIGINT'}) "
+                     f"TRY_CAST(trim({c}) AS BIGINT) "
                      f"IS NOT NULL, false)")
     for c in timestamps:
         parts.append(f"SELECT '{c}', {c}, 'bad_value' FROM {feed} WHERE trim({c}) <> '' AND "

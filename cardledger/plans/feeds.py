@@ -34,7 +34,9 @@ def problem_list(table: schemas.KeyedTable) -> Column:
         if field.name == table.key:
             checks.append(_problem(field.name, raw, MISSING_KEY, blank))
         if isinstance(field.dataType, (T.LongType, T.IntegerType, T.TimestampNTZType)):
-            bad = ~blank & convert(raw, field.dataType).isNull()
+            # Whole numbers may have up to 64 bits in a feed, whatever the stored column holds.
+            kind = T.LongType() if isinstance(field.dataType, T.IntegerType) else field.dataType
+            bad = ~blank & convert(raw, kind).isNull()
             checks.append(_problem(field.name, raw, BAD_VALUE, bad))
         elif field.name in table.text_lengths:
             too_long = F.coalesce(F.length(raw) > F.lit(table.text_lengths[field.name]),

@@ -60,7 +60,7 @@ def stale_versions(stored: DataFrame, feed_cards: DataFrame) -> DataFrame:
 
 def _as_text(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.substring(c.cast(T.StringType()), 1, 19)
     return c.cast(T.StringType())
 
 

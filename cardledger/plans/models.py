@@ -10,6 +10,8 @@ from cardledger.plans.spending import successful_debits
 
 # Month index origin: months are counted from January 2021.
 ORIGIN_YEAR = 2021
+# Feature places that spending categories are hashed to.
+CATEGORY_PLACES = 64
 
 
 def _month_index(ts) -> F.Column:
@@ -54,16 +56,18 @@ def spend_trend(cc_debit: DataFrame, min_months: int = 3) -> DataFrame:
 def spend_forecast(card: DataFrame, cc_debit: DataFrame, min_months: int = 3) -> DataFrame:
     """Next month's successful spending per card.
 
-    The month forecast is the one after the latest month in the ledger. Cards with
-    at least ``min_months`` months of history extend their linear trend, shorter
-    histories use their average month (both never below 0, since refunds can make
-    a month negative); cards without successful spending forecast 0.
+    The month forecast is the one after the latest month in the ledger. A card's series
+    runs from its first spending month to that latest month, silent months counting as 0,
+    so a card that stopped spending falls towards 0. Cards with at least ``min_months``
+    months of history extend their linear trend, shorter histories use their average
+    month (both never below 0, since refunds can make a month negative); cards without
+    successful spending forecast 0.
     """
     monthly = monthly_spend(cc_debit)
     target = monthly.agg(F.max("m") + 1).scalar()
     per_card = monthly.groupBy("c_number").agg(
-        F.min("m").alias("m0"), F.max("m").alias("m1"), F.sum("y").alias("sy"),
-        F.sum(F.col("m") * F.col("y")).alias("smy"))
+        F.min("m").alias("m0"), F.sum("y").alias("sy"),
+        F.sum(F.col("m") * F.col("y")).alias("smy")).withColumn("m1", target - 1)
     n = (F.col("m1") - F.col("m0") + 1).cast("double")
     sm = n * (F.col("m0") + F.col("m1")) / 2
     smm = _sum_squares(F.col("m1")) - _sum_squares(F.col("m0") - 1)
@@ -86,34 +90,30 @@ def spend_forecast(card: DataFrame, cc_debit: DataFrame, min_months: int = 3) ->
 def spend_segments(card: DataFrame, cc_debit: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Group cards by the mix of their successful spending across categories.
 
-    Features are each category's share of the card's spending plus the log of its
-    total; k-means (Spark ML, distributed) assigns each card with spending to one
-    of ``k`` segments. Cards without successful spending form segment -1.
+    Features are the shares of a card's spending per category, hashed to a fixed number
+    of places, so that any number of category texts works; how much a card spends does
+    not count. k-means (Spark ML, distributed) assigns each card with spending to one of
+    ``k`` segments. Cards without successful spending form segment -1.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
 
     rows = successful_debits(cc_debit).where(F.col("c_number").isNotNull()
                                              & (F.col("amt_spend") > 0))
     per_cat = (rows.groupBy("c_number", F.coalesce(normalised_category("category"),
                                                    F.lit("unknown")).alias("category"))
-               .agg(F.sum("amt_spend").alias("spend")))
-    wide = per_cat.groupBy("c_number").pivot("category").agg(F.first("spend")).na.fill(0)
-    categories = [c for c in wide.columns if c != "c_number"]
-    total = sum((F.col(f"`{c}`") for c in categories), F.lit(0))
-    features = wide.select(
-        "c_number", total.alias("total_spend"),
-        F.log1p(total).alias("__log_total"),
-        *[(F.col(f"`{c}`") / total).alias(f"__share_{i}") for i, c in enumerate(categories)],
-        F.array(*[F.struct(F.col(f"`{c}`").alias("v"), F.lit(c).alias("c"))
-                  for c in categories]).alias("__mix"))
-    assembled = VectorAssembler(
-        inputCols=["__log_total"] + [f"__share_{i}" for i in range(len(categories))],
-        outputCol="features").transform(features)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
-    segmented = model.transform(assembled).select(
+               .agg(F.sum("amt_spend").alias("spend"))
+               .withColumn("place", F.pmod(F.xxhash64("category"), F.lit(CATEGORY_PLACES))))
+    per_card = per_cat.groupBy("c_number").agg(
+        F.sum("spend").alias("total_spend"), F.max(F.struct("spend", "category")).alias("top"),
+        F.array(*[F.sum(F.when(F.col("place") == i, F.col("spend")).otherwise(0))
+                  for i in range(CATEGORY_PLACES)]).alias("spends"))
+    shares = F.transform("spends", lambda x: x / F.col("total_spend"))
+    features = per_card.withColumn("features", array_to_vector(shares))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
+    segmented = model.transform(features).select(
         "c_number", F.col("segment").cast("int").alias("segment"), "total_spend",
-        F.array_max("__mix")["c"].alias("top_category"))
+        F.col("top.category").alias("top_category"))
     return (card.select("c_number").join(segmented, "c_number", "left")
             .select("c_number", F.coalesce("segment", F.lit(-1)).alias("segment"),
                     F.coalesce("total_spend", F.lit(0)).alias("total_spend"), "top_category"))

@@ -13,20 +13,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Both ledgers are summed in one pass over their successful rows, before any card is read.
 BILL_REPORT_SQL = """
-SELECT c.card_number, c.card_type, c.full_name, c.contact_number AS mobile, c.email,
-       concat(c.address, '_', c.city, '_', c.country) AS cust_address, c.billing_day,
-       c.card_limit, c.card_limit - d.total + p.total AS available_limit,
-       d.total - p.total AS outstanding_amount
-FROM {cards} c
-LEFT JOIN (SELECT card_number, sum(amount) AS total FROM {debits}
-           WHERE upper(status) = 'SUCCESS' GROUP BY card_number) d
-       ON c.card_number = d.card_number
-LEFT JOIN (SELECT card_number, sum(amount) AS total FROM {credits}
-           WHERE upper(status) = 'SUCCESS' GROUP BY card_number) p
-       ON c.card_number = p.card_number
-WHERE c.active_flag = 'A' AND c.card_limit IS NOT NULL
-  AND d.total IS NOT NULL AND p.total IS NOT NULL AND d.total <> p.total
+WITH movements AS (
+  SELECT card_number, amount AS spent, CAST(NULL AS BIGINT) AS paid
+  FROM {debits} WHERE upper(status) = 'SUCCESS'
+  UNION ALL
+  SELECT card_number, NULL, amount FROM {credits} WHERE upper(status) = 'SUCCESS'
+), debts AS (
+  SELECT card_number, sum(spent) - sum(paid) AS owed FROM movements GROUP BY card_number
+)
+SELECT card_number, card_type, full_name, contact_number AS mobile, email,
+       concat(address, '_', city, '_', country) AS cust_address, billing_day, card_limit,
+       card_limit - owed AS available_limit, owed AS outstanding_amount
+FROM debts JOIN {cards} USING (card_number)
+WHERE owed <> 0 AND active_flag = 'A' AND card_limit IS NOT NULL
 """
 
 

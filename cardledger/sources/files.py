@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger import schemas
@@ -28,6 +29,16 @@ EXACT_TEXT = {
 }
 
 
+# What an empty text reads as, to tell it from an empty field (NULL), until it is mapped back.
+_EMPTY = "\u0001"
+_READ_EXACT = EXACT_TEXT | {"emptyValue": _EMPTY, "multiLine": "true"}
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
     """Read every CSV file matching ``path`` as the raw text feed ``feed_name``."""
     table = schemas.FEEDS[feed_name]
@@ -67,8 +78,8 @@ def export_report(report: DataFrame, root: str, run_date: str | None = None,
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read an exported report back with the report's column types."""
-    return (spark.read.schema(schemas.BILL_REPORT).option("sep", "|").option("header", "true")
-            .option("enforceSchema", "false").options(**EXACT_TEXT).csv(folder))
+    return _restore_empty(spark.read.schema(schemas.BILL_REPORT).option("sep", "|").option("header", "true")
+                          .option("enforceSchema", "false").options(**_READ_EXACT).csv(folder))
 
 
 def extract_columns(df: DataFrame, columns: list[str], folder: str) -> None:
@@ -79,12 +90,18 @@ def extract_columns(df: DataFrame, columns: list[str], folder: str) -> None:
 def read_extract(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read a headerless extract back, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**EXACT_TEXT).csv(folder)
+    return _restore_empty(spark.read.schema(schema).options(**_READ_EXACT).csv(folder))
 
 
 def create_text_table(spark: SparkSession, qualified_name: str, schema: T.StructType) -> None:
-    """Create a catalog table stored as comma-delimited text with the given columns."""
+    """Create a catalog table stored as comma-delimited text with the given columns.
+
+    NULL is stored as ``\\N`` and an empty text as nothing, since a table's options serve
+    both writing and reading. A text that is itself ``\\N`` would therefore come back NULL.
+    """
+    options = {k: v for k, v in EXACT_TEXT.items() if k != "emptyValue"}
+    options |= {"nullValue": "\\\\N", "multiLine": "true", "sep": ","}
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     opts = ", ".join(f"'{k}' '{v}'" if "'" not in v else f"'{k}' \"{v}\""
-                     for k, v in {**EXACT_TEXT, "sep": ","}.items())
+                     for k, v in options.items())
     spark.sql(f"CREATE TABLE {qualified_name} ({cols}) USING csv OPTIONS ({opts})")
