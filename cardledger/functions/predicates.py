@@ -26,8 +26,11 @@ def success_amount(status: Column | str, amount: Column | str) -> Column:
 
 
 def is_active(flag: Column | str) -> Column:
-    """Active flag is exactly 'A'; 'a', 'A ', 'ACTIVE' and NULL are not active."""
-    return F.coalesce(_col(flag) == F.lit(ACTIVE), F.lit(False))
+    """Filter: active flag is exactly 'A'; 'a', 'A ', 'ACTIVE' and NULL are not active.
+
+    A plain comparison, NULL for a NULL flag, so that it reaches the Parquet scan.
+    """
+    return _col(flag) == F.lit(ACTIVE)
 
 
 def normalised_category(category: Column | str) -> Column:

@@ -36,18 +36,19 @@ class Warehouse:
         return self._build["credits"]()
 
 
-def history_warehouse(t: SourceTables, payment_types: bool = True) -> Warehouse:
+def history_warehouse(t: SourceTables, payment_types: bool = True, addresses: bool = True) -> Warehouse:
     """Final tables after the history load.
 
     The keyed card table holds one row per card number (its primary key) and every
     lookup key is unique, so the staged history already has one row per card: the
     first load only stores a missing update time as the epoch, without regrouping.
     Without ``payment_types`` the credits carry no ``paid_by``, for jobs that only
-    sum or date payments.
+    sum or date payments; without ``addresses`` the cards carry no address.
     """
     return Warehouse(
         lambda: merge.fill_update_date(
-            staging.stage_card_details(t.card, t.address, t.city, t.country)),
+            staging.stage_card_details(t.card, t.address, t.city, t.country) if addresses
+            else staging.card_amounts(t.card)),
         lambda: staging.stage_debit_details(t.cc_debit),
         lambda: (staging.stage_credit_details(t.cc_paid, t.tx_type) if payment_types
                  else staging.credit_amounts(t.cc_paid)))
@@ -148,7 +149,7 @@ def bill_report_missing_as_zero(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_balances(spark: SparkSession, root: str) -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root), payment_types=False)
+    w = history_warehouse(SourceTables(spark, root), payment_types=False, addresses=False)
     return report.card_balances(w.cards, w.debits, w.credits)
 
 
@@ -166,21 +167,25 @@ def active_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_cards(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """The first ``n`` final cards by card number: a top-n sort, not a full sort."""
-    return history_warehouse(SourceTables(spark, root)).cards.orderBy("card_number").limit(n)
+    """The first ``n`` final cards by card number; only their addresses are looked up."""
+    t = SourceTables(spark, root)
+    first = t.card.orderBy("c_number").limit(n)
+    return merge.fill_update_date(
+        staging.stage_card_details(first, t.address, t.city, t.country)).orderBy("card_number")
 
 
 def over_limit_cards(spark: SparkSession, root: str) -> DataFrame:
-    return report.over_limit_cards(bill_report(spark, root))
+    w = history_warehouse(SourceTables(spark, root), payment_types=False, addresses=False)
+    return report.over_limit_cards(report.bill_report(w.cards, w.debits, w.credits))
 
 
 def country_outstanding(spark: SparkSession, root: str) -> DataFrame:
     w = history_warehouse(SourceTables(spark, root), payment_types=False)
-    return report.country_outstanding(report.bill_report(w.cards, w.debits, w.credits), w.cards)
+    return report.country_outstanding(w.cards, w.debits, w.credits)
 
 
 def last_payment_age(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
-    w = history_warehouse(SourceTables(spark, root), payment_types=False)
+    w = history_warehouse(SourceTables(spark, root), payment_types=False, addresses=False)
     return report.last_payment_age(report.bill_report(w.cards, w.debits, w.credits),
                                    w.credits, as_of)
 

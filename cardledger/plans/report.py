@@ -46,9 +46,9 @@ def card_totals(cards: DataFrame, debits: DataFrame, credits: DataFrame) -> Data
     return cards.join(d, "card_number", "left").join(p, "card_number", "left")
 
 
-def bill_report(cards: DataFrame, debits: DataFrame, credits: DataFrame,
-                missing_as_zero: bool = False) -> DataFrame:
-    """The balance report over final cards, debits and credits."""
+def reported_cards(cards: DataFrame, debits: DataFrame, credits: DataFrame,
+                   missing_as_zero: bool = False) -> DataFrame:
+    """The final cards that the report lists, with ``available_limit`` and ``outstanding_amount``."""
     t = card_totals(cards, debits, credits)
     d, p = F.col("debit_total"), F.col("credit_total")
     if missing_as_zero:
@@ -58,12 +58,16 @@ def bill_report(cards: DataFrame, debits: DataFrame, credits: DataFrame,
     else:
         keep = d.isNotNull() & p.isNotNull() & (d != p)
     return (t.where(is_active("active_flag") & F.col("card_limit").isNotNull() & keep)
-            .select("card_number", "card_type", "full_name",
-                    F.col("contact_number").alias("mobile"), "email",
-                    address_label("address", "city", "country").alias("cust_address"),
-                    "billing_day", "card_limit",
-                    (F.col("card_limit") - d + p).alias("available_limit"),
-                    (d - p).alias("outstanding_amount")))
+            .withColumns({"available_limit": F.col("card_limit") - d + p, "outstanding_amount": d - p}))
+
+
+def bill_report(cards: DataFrame, debits: DataFrame, credits: DataFrame,
+                missing_as_zero: bool = False) -> DataFrame:
+    """The balance report over final cards, debits and credits."""
+    return reported_cards(cards, debits, credits, missing_as_zero).select(
+        "card_number", "card_type", "full_name", F.col("contact_number").alias("mobile"), "email",
+        address_label("address", "city", "country").alias("cust_address"),
+        "billing_day", "card_limit", "available_limit", "outstanding_amount")
 
 
 def card_balances(cards: DataFrame, debits: DataFrame, credits: DataFrame) -> DataFrame:
@@ -104,10 +108,9 @@ def over_limit_cards(report: DataFrame) -> DataFrame:
             .select("card_number", "card_limit", "outstanding_amount"))
 
 
-def country_outstanding(report: DataFrame, card_details: DataFrame) -> DataFrame:
+def country_outstanding(cards: DataFrame, debits: DataFrame, credits: DataFrame) -> DataFrame:
     """Report rows summed per country of the card's stored address."""
-    countries = card_details.select("card_number", "country")
-    return (report.join(countries, "card_number", "left").groupBy("country")
+    return (reported_cards(cards, debits, credits).groupBy("country")
             .agg(F.count(F.lit(1)).alias("cards"),
                  F.sum("outstanding_amount").alias("outstanding_total"),
                  F.count(F.when(F.col("outstanding_amount") < 0, 1)).alias("negative_cards")))

@@ -63,6 +63,12 @@ def stage_card_details(card: DataFrame, address: DataFrame, city: DataFrame,
     return _rename(resolve_addresses(card, address, city, country), CARD_TO_DETAILS)
 
 
+def card_amounts(card: DataFrame) -> DataFrame:
+    """Card details with NULL address columns, for jobs that use none of them: no lookup is joined."""
+    no_address = {c: F.lit(None).cast("string") for c in ("street", "ct_name", "cn_name")}
+    return _rename(card.withColumns(no_address), CARD_TO_DETAILS)
+
+
 def stage_debit_details(cc_debit: DataFrame) -> DataFrame:
     """One debit_details row per stored debit, every status kept."""
     return _rename(cc_debit, DEBIT_TO_DETAILS)

@@ -36,3 +36,11 @@ def test_report_prunes_ledger_columns_and_broadcasts_lookups(spark, sf001, capsy
 def test_newest_version_is_combined_before_the_shuffle(spark, sf001, capsys):
     plan = _plan(core.merge_cards(spark, sf001), capsys)
     assert "partial_max" in plan
+
+
+def test_jobs_without_addresses_join_only_the_ledgers(spark, sf0001):
+    from cardledger.jobs import core
+
+    for job in (core.card_balances, core.over_limit_cards):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join ") == 2
