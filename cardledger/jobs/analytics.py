@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.jobs.core import delta_warehouse, history_warehouse
+from cardledger.jobs.core import delta_batch, history_warehouse
 from cardledger.operators.components import components_with_size, connected_components
-from cardledger.plans import history, models, quality, sketches, spending, staging
+from cardledger.plans import history, merge, models, quality, sketches, spending, staging
 from cardledger.sources.tables import SourceTables
 
 # Card history -------------------------------------------------------------------------------
 
 
-def card_version_history(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return history.card_versions(t.card, staging.convert_card_feed(t.card_delta))
-
-
 def card_state_as_of(spark: SparkSession, root: str,
                      as_of: str = "2025-02-01 00:00:00") -> DataFrame:
-    return history.card_state_as_of(card_version_history(spark, root), as_of)
+    t = SourceTables(spark, root)
+    versions = history.card_versions(t.card, staging.convert_card_feed(t.card_delta))
+    return history.card_state_as_of(versions, as_of)
 
 
 def stale_card_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -29,8 +26,13 @@ def stale_card_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the card feed changes in the stored cards; only cards that it names are compared."""
     t = SourceTables(spark, root)
-    return history.field_changes(history_warehouse(t).cards, delta_warehouse(t).cards)
+    named = staging.convert_card_feed(t.card_delta).select("c_number").distinct()
+    before = merge.fill_update_date(staging.stage_card_details(
+        t.card.join(named, "c_number", "left_semi"), t.address, t.city, t.country))
+    return history.field_changes(before, merge.latest_cards(delta_batch(t).cards),
+                                 not_older_by="update_date")
 
 
 # Data quality -------------------------------------------------------------------------------
@@ -57,16 +59,27 @@ def expired_active_cards(spark: SparkSession, root: str,
     return quality.expired_active_cards(SourceTables(spark, root).card, as_of)
 
 
+def _touched_ledgers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Merged debits and credits of the ids that the feeds name.
+
+    A stored id has one row before the merge, so only these can have several after it.
+    """
+    t = SourceTables(spark, root)
+    h, b = history_warehouse(t), delta_batch(t)
+    return (merge.touched_transactions(h.debits, b.debits),
+            merge.touched_transactions(h.credits, b.credits))
+
+
 def duplicate_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
-    w = delta_warehouse(SourceTables(spark, root))
-    return (quality.duplicate_transaction_ids(w.debits, "debit")
-            .unionByName(quality.duplicate_transaction_ids(w.credits, "credit")))
+    debits, credits = _touched_ledgers(spark, root)
+    return (quality.duplicate_transaction_ids(debits, "debit")
+            .unionByName(quality.duplicate_transaction_ids(credits, "credit")))
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    w = delta_warehouse(SourceTables(spark, root))
-    return (quality.status_transitions(w.debits, "debit")
-            .unionByName(quality.status_transitions(w.credits, "credit")))
+    debits, credits = _touched_ledgers(spark, root)
+    return (quality.status_transitions(debits, "debit")
+            .unionByName(quality.status_transitions(credits, "credit")))
 
 
 # Spending -----------------------------------------------------------------------------------

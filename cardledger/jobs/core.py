@@ -1,4 +1,4 @@
-"""Staging, merges and the balance report over the stored history and the feeds.
+"""The balance report and its relatives over the stored history and the feeds.
 
 "The final tables after the history load" are the staged history merged into
 empty final tables: cards cut to their newest version (a missing update time
@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardledger.plans import merge, report, staging
 from cardledger.sources.tables import SourceTables
@@ -65,63 +66,13 @@ def delta_batch(t: SourceTables) -> Warehouse:
 def delta_warehouse(t: SourceTables) -> Warehouse:
     """Final tables after the history load and one delta merge."""
     h, b = history_warehouse(t), delta_batch(t)
-    return Warehouse(lambda: merge.merge_cards(h.cards, b.cards),
+    stored_numbers = t.card.select(F.col("c_number").alias("card_number"))
+    return Warehouse(lambda: merge.merge_cards(h.cards, b.cards, stored_numbers),
                      lambda: merge.merge_transactions(h.debits, b.debits),
                      lambda: merge.merge_transactions(h.credits, b.credits))
 
 
-# Staging ---------------------------------------------------------------------------------
-
-def stage_card_details(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return staging.stage_card_details(t.card, t.address, t.city, t.country)
-
-
-def stage_debit_details(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_debit_details(SourceTables(spark, root).cc_debit)
-
-
-def stage_credit_details(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return staging.stage_credit_details(t.cc_paid, t.tx_type)
-
-
-def delta_card_details(spark: SparkSession, root: str) -> DataFrame:
-    return delta_batch(SourceTables(spark, root)).cards
-
-
-def delta_debit_details(spark: SparkSession, root: str) -> DataFrame:
-    return staging.delta_debit_details(SourceTables(spark, root).cc_debit_delta)
-
-
-def delta_credit_details(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return staging.delta_credit_details(t.cc_paid_delta, t.tx_type)
-
-
-def delta_address_fallback(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return staging.delta_card_details(t.card_delta, t.address_delta, t.city, t.country,
-                                      stored_address=t.address)
-
-
-# Merges ----------------------------------------------------------------------------------
-
-def merge_cards(spark: SparkSession, root: str) -> DataFrame:
-    return delta_warehouse(SourceTables(spark, root)).cards
-
-
-def merge_debits(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return merge.merge_transactions(staging.stage_debit_details(t.cc_debit),
-                                    staging.delta_debit_details(t.cc_debit_delta))
-
-
-def merge_credits(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return merge.merge_transactions(staging.stage_credit_details(t.cc_paid, t.tx_type),
-                                    staging.delta_credit_details(t.cc_paid_delta, t.tx_type))
-
+# Merges with one row per transaction id -------------------------------------------------------
 
 def merge_debits_by_id(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
@@ -159,7 +110,9 @@ def successful_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_label(spark: SparkSession, root: str) -> DataFrame:
-    return report.address_labels(stage_card_details(spark, root))
+    t = SourceTables(spark, root)
+    return report.address_labels(
+        staging.stage_card_details(t.card, t.address, t.city, t.country))
 
 
 def active_cards(spark: SparkSession, root: str) -> DataFrame:

@@ -17,11 +17,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def delta_feed_validation(spark: SparkSession, root: str) -> DataFrame:
-    t = SourceTables(spark, root)
-    return _union([feeds.feed_problems(t.feed(n), n) for n in FEED_NAMES])
-
-
 def delta_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return feeds.batch_summary({n: t.feed(n) for n in FEED_NAMES})

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cardledger import schemas
 from cardledger.jobs.core import delta_warehouse, history_warehouse
 from cardledger.plans import report, staging
-from cardledger.plans.cycle import CardPipeline, StopAfter
+from cardledger.plans.cycle import QUARANTINE, CardPipeline, StopAfter
 from cardledger.sources import files
 from cardledger.sources.catalog import Warehouse
 from cardledger.sources.locations import new_work_dir
@@ -25,15 +26,16 @@ from cardledger.sources.tables import SourceTables
 FEED_NAMES = ("card_delta", "address_delta", "cc_debit_delta", "cc_paid_delta")
 
 
-def new_pipeline(spark: SparkSession) -> CardPipeline:
+def new_pipeline(spark: SparkSession,
+                 keyed: Callable[[str], DataFrame] | None = None) -> CardPipeline:
     """A pipeline over a new, empty warehouse namespace with its own export folder."""
     root = new_work_dir(spark, "warehouse")
     database = f"cardledger_{uuid.uuid4().hex[:12]}"
     wh = Warehouse(spark, database, f"{root}/{database}").create()
-    return CardPipeline(wh, f"{root}/exports")
+    return CardPipeline(wh, f"{root}/exports", keyed)
 
 
-def _raw_feeds(t: SourceTables) -> dict[str, DataFrame]:
+def raw_feeds(t: SourceTables) -> dict[str, DataFrame]:
     return {name: t.feed(name) for name in FEED_NAMES}
 
 
@@ -69,15 +71,9 @@ def keyed_upsert_addresses(spark: SparkSession, root: str) -> DataFrame:
 def delta_write_back(spark: SparkSession, root: str) -> DataFrame:
     """The four converted feeds upserted into the keyed tables; returns the card table."""
     t, p = SourceTables(spark, root), new_pipeline(spark)
-    converted = [
-        (schemas.CARD, staging.convert_card_feed(t.card_delta)),
-        (schemas.ADDRESS, staging.convert_address_feed(t.address_delta)),
-        (schemas.CC_DEBIT, staging.convert_debit_feed(t.cc_debit_delta)),
-        (schemas.CC_PAID, staging.convert_paid_feed(t.cc_paid_delta)),
-    ]
-    for table, rows in converted:
+    for table in schemas.HISTORY:
         p.load_keyed(table, t.read(table.name))
-        p.load_keyed(table, rows)
+    p.write_back(raw_feeds(t))
     return p.keyed("card")
 
 
@@ -93,19 +89,36 @@ def history_cycle(spark: SparkSession, root: str) -> DataFrame:
 def delta_cycle(spark: SparkSession, root: str) -> DataFrame:
     t, p = SourceTables(spark, root), new_pipeline(spark)
     p.history_run(t.read, _today())
-    p.delta_run(_raw_feeds(t), _today())
+    p.delta_run(raw_feeds(t), _today(), _today())
     return p.summary()
 
 
+def delta_cycle_options(spark: SparkSession, root: str) -> DataFrame:
+    """The delta cycle with its four switches on; the keyed tables are summed up too."""
+    t, p = SourceTables(spark, root), new_pipeline(spark)
+    p.history_run(t.read, _today())
+    p.delta_run(raw_feeds(t), _today(), _today(), address_fallback=True, by_id=True,
+                missing_as_zero=True, write_back=True)
+    return p.summary(keyed=True)
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The feed rows that a delta run set aside for repair, with their problems."""
+    t, p = SourceTables(spark, root), new_pipeline(spark)
+    p.history_run(t.read, _today())
+    p.delta_run(raw_feeds(t), _today(), _today())
+    return p.wh.table(QUARANTINE).select("feed", "raw_row", "problems")
+
+
 def cycle_restart(spark: SparkSession, root: str, stop_after: str = "publish_debits") -> DataFrame:
     """A delta run stopped after ``stop_after`` and then run again from its start."""
     t, p = SourceTables(spark, root), new_pipeline(spark)
     p.history_run(t.read, _today())
     try:
-        p.delta_run(_raw_feeds(t), _today(), stop_after=stop_after)
+        p.delta_run(raw_feeds(t), _today(), _today(), stop_after=stop_after)
     except StopAfter:
         pass
-    p.delta_run(_raw_feeds(t), _today())
+    p.delta_run(raw_feeds(t), _today(), _today())
     return p.summary()
 
 
@@ -145,7 +158,7 @@ def text_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Create the namespace and tables, stage and merge once, clear staging, drop a scratch
-    name; returns every table name of the namespace with its kind and rows."""
+    table; returns every table name of the namespace with its kind and rows."""
     t, p = SourceTables(spark, root), new_pipeline(spark)
     for name, schema in schemas.WAREHOUSE_TABLES.items():
         p.wh.clear(name, schema)
@@ -157,7 +170,7 @@ def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     p.publish_debits()
     p.publish_credits()
     p.wh.publish("scratch_card_numbers", p.wh.table("card_details").select("card_number"))
-    p.wh.drop_view("scratch_card_numbers")
+    p.wh.drop("scratch_card_numbers")
     names = [n for n in list(schemas.WAREHOUSE_TABLES) +
              [f"stage_{n}" for n in schemas.WAREHOUSE_TABLES]]
     parts = [p.wh.table(n).agg(F.count(F.lit(1)).alias("rows"))

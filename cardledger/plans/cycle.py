@@ -5,8 +5,8 @@ previous step published, so the steps can run as separate applications, and a
 run stopped after any step and started again from the beginning gives the same
 warehouse: staging is appended, the merges are idempotent (re-merging rows
 already merged changes nothing), every final table switches all-or-nothing,
-staging is cleared only after the table it feeds has been published, and the
-export replaces the day's folder.
+staging is cleared only after the table it feeds has been published, the
+quarantine holds one copy of each batch, and the export replaces the day's folder.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ QUARANTINE = "feed_quarantine"
 
 # Steps of a delta run, in order; a run can be stopped after any of them.
 DELTA_STEPS = ("stage_feeds", "publish_cards", "publish_debits", "publish_credits",
-               "compute_report", "export_report")
+               "compute_report", "export_report", "write_back")
 
 
 class StopAfter(Exception):
@@ -41,9 +41,17 @@ class StopAfter(Exception):
 
 
 class CardPipeline:
-    def __init__(self, warehouse: Warehouse, export_root: str):
+    """The steps over one warehouse.
+
+    Keyed tables are read from the warehouse itself, unless ``keyed`` reads them from
+    elsewhere by name, for instance from a folder that already holds them.
+    """
+
+    def __init__(self, warehouse: Warehouse, export_root: str,
+                 keyed: Callable[[str], DataFrame] | None = None):
         self.wh = warehouse
         self.export_root = export_root
+        self.keyed = keyed or warehouse.table
 
     # Keyed store --------------------------------------------------------------------------
 
@@ -75,8 +83,13 @@ class CardPipeline:
                                  for f in table.schema.fields])
             self.load_keyed(table, rows)
 
-    def keyed(self, name: str) -> DataFrame:
-        return self.wh.table(name)
+    def write_back(self, raw: dict[str, DataFrame]) -> None:
+        """Upsert the four converted feeds into the keyed tables."""
+        raw = feeds.whole_lines(raw)
+        self.load_keyed(schemas.CARD, staging.convert_card_feed(raw["card_delta"]))
+        self.load_keyed(schemas.ADDRESS, staging.convert_address_feed(raw["address_delta"]))
+        self.load_keyed(schemas.CC_DEBIT, staging.convert_debit_feed(raw["cc_debit_delta"]))
+        self.load_keyed(schemas.CC_PAID, staging.convert_paid_feed(raw["cc_paid_delta"]))
 
     def keyed_summary(self, tables: tuple[schemas.KeyedTable, ...]) -> DataFrame:
         """Per keyed table: stored rows and distinct key values."""
@@ -91,30 +104,66 @@ class CardPipeline:
 
     # Staging ------------------------------------------------------------------------------
 
-    def stage_history(self) -> None:
+    def stage_cards(self) -> None:
         k = self.keyed
         self.wh.append("stage_card_details", staging.stage_card_details(
             k("card"), k("address"), k("city"), k("country")))
-        self.wh.append("stage_debit_details", staging.stage_debit_details(k("cc_debit")))
+
+    def stage_debits(self) -> None:
+        self.wh.append("stage_debit_details", staging.stage_debit_details(self.keyed("cc_debit")))
+
+    def stage_credits(self) -> None:
         self.wh.append("stage_credit_details", staging.stage_credit_details(
-            k("cc_paid"), k("tx_type")))
+            self.keyed("cc_paid"), self.keyed("tx_type")))
 
-    def stage_delta(self, raw: dict[str, DataFrame], address_fallback: bool = False) -> None:
-        """Quarantine the feed rows with problems, then stage the converted feeds."""
-        q = None
+    def stage_history(self) -> None:
+        self.stage_cards()
+        self.stage_debits()
+        self.stage_credits()
+
+    def quarantine(self, raw: dict[str, DataFrame], batch: str) -> None:
+        """Store the feed rows with problems under the batch's name.
+
+        A batch delivered or run again replaces its own rows; those of other batches stay.
+        """
+        rows = None
         for name, feed in raw.items():
-            rows = feeds.quarantine(feed, name).select(
-                "feed", F.to_json(F.struct(*[F.col(f"`{c}`") for c in feed.columns])).alias("row"),
-                "problems")
-            q = rows if q is None else q.unionByName(rows)
-        self.wh.append(QUARANTINE, q)
+            bad = feeds.quarantine(feed, name)
+            rows = bad if rows is None else rows.unionByName(bad)
+        rows = rows.withColumn("batch", F.lit(batch))
+        if self.wh.exists(QUARANTINE):
+            stored = self.wh.table(QUARANTINE)
+            if not stored.where(F.col("batch") == batch).isEmpty():
+                self.wh.publish(QUARANTINE, stored.where(F.col("batch") != batch).unionByName(rows))
+                return
+        self.wh.append(QUARANTINE, rows)
+
+    def stage_card_feed(self, card_delta: DataFrame, address_delta: DataFrame,
+                        address_fallback: bool = False) -> None:
         k = self.keyed
-        stored_address = k("address") if address_fallback else None
         self.wh.append("stage_card_details", staging.delta_card_details(
-            raw["card_delta"], raw["address_delta"], k("city"), k("country"), stored_address))
-        self.wh.append("stage_debit_details", staging.delta_debit_details(raw["cc_debit_delta"]))
+            card_delta, address_delta, k("city"), k("country"),
+            k("address") if address_fallback else None))
+
+    def stage_debit_feed(self, cc_debit_delta: DataFrame) -> None:
+        self.wh.append("stage_debit_details", staging.delta_debit_details(cc_debit_delta))
+
+    def stage_credit_feed(self, cc_paid_delta: DataFrame) -> None:
         self.wh.append("stage_credit_details", staging.delta_credit_details(
-            raw["cc_paid_delta"], k("tx_type")))
+            cc_paid_delta, self.keyed("tx_type")))
+
+    def stage_delta(self, raw: dict[str, DataFrame], batch: str,
+                    address_fallback: bool = False) -> None:
+        """Quarantine the feed rows with problems, then stage the converted feeds.
+
+        The quarantine reads every feed whole, so a file with a wrong header stops the
+        run before anything is staged.
+        """
+        self.quarantine(raw, batch)
+        raw = feeds.whole_lines(raw)
+        self.stage_card_feed(raw["card_delta"], raw["address_delta"], address_fallback)
+        self.stage_debit_feed(raw["cc_debit_delta"])
+        self.stage_credit_feed(raw["cc_paid_delta"])
 
     # Merge and publish --------------------------------------------------------------------
 
@@ -129,8 +178,15 @@ class CardPipeline:
     def publish_cards(self) -> None:
         self._publish("card_details", merge.merge_cards)
 
-    def _publish_ledger(self, final: str) -> None:
-        """Add the batch's new rows to a ledger as one more part; history is not rewritten."""
+    def _publish_ledger(self, final: str, by_id: bool) -> None:
+        """Add the batch's new rows to a ledger as one more part; history is not rewritten.
+
+        With ``by_id`` a batch row replaces the stored one of its id, so the ledger is
+        written anew.
+        """
+        if by_id:
+            self._publish(final, merge.merge_transactions_by_id)
+            return
         schema = schemas.WAREHOUSE_TABLES[final]
         stage = STAGING_OF[final]
         batch = self.wh.table_or_empty(stage, schema)
@@ -138,18 +194,18 @@ class CardPipeline:
         self.wh.publish_appended(final, merge.new_transactions(current, batch))
         self.wh.clear(stage, schema)
 
-    def publish_debits(self) -> None:
-        self._publish_ledger("debit_details")
+    def publish_debits(self, by_id: bool = False) -> None:
+        self._publish_ledger("debit_details", by_id)
 
-    def publish_credits(self) -> None:
-        self._publish_ledger("credit_details")
+    def publish_credits(self, by_id: bool = False) -> None:
+        self._publish_ledger("credit_details", by_id)
 
     # Report -------------------------------------------------------------------------------
 
-    def compute_report(self) -> None:
+    def compute_report(self, missing_as_zero: bool = False) -> None:
         self.wh.publish("bill_report", report.bill_report(
             self.wh.table("card_details"), self.wh.table("debit_details"),
-            self.wh.table("credit_details")))
+            self.wh.table("credit_details"), missing_as_zero=missing_as_zero))
 
     def export(self, run_date: str | None = None) -> str:
         return export_report(self.wh.table("bill_report"), self.export_root, run_date)
@@ -167,28 +223,47 @@ class CardPipeline:
         self.compute_report()
         self.export(run_date)
 
-    def delta_run(self, raw: dict[str, DataFrame], run_date: str | None = None,
-                  stop_after: str | None = None) -> None:
-        """Stage the feeds, merge them into the published tables, report and export."""
+    def delta_run(self, raw: dict[str, DataFrame], batch: str, run_date: str | None = None,
+                  stop_after: str | None = None, *, address_fallback: bool = False,
+                  by_id: bool = False, missing_as_zero: bool = False,
+                  write_back: bool = False) -> None:
+        """Stage the feeds, merge them into the published tables, report and export.
+
+        ``batch`` names the delivery; a run repeated under the same name replaces its
+        quarantined rows. Four switches, each independent of the others:
+
+        * ``address_fallback``: look addresses up in the stored ones updated by the feed;
+        * ``by_id``: keep one ledger row per transaction id, the batch's version winning;
+        * ``missing_as_zero``: report cards that only spent or only paid;
+        * ``write_back``: upsert the feeds into the keyed tables at the end.
+        """
         steps = {
-            "stage_feeds": lambda: self.stage_delta(raw),
+            "stage_feeds": lambda: self.stage_delta(raw, batch, address_fallback),
             "publish_cards": self.publish_cards,
-            "publish_debits": self.publish_debits,
-            "publish_credits": self.publish_credits,
-            "compute_report": self.compute_report,
+            "publish_debits": lambda: self.publish_debits(by_id),
+            "publish_credits": lambda: self.publish_credits(by_id),
+            "compute_report": lambda: self.compute_report(missing_as_zero),
             "export_report": lambda: self.export(run_date),
+            "write_back": lambda: self.write_back(raw) if write_back else None,
         }
         for name in DELTA_STEPS:
             steps[name]()
             if name == stop_after:
                 raise StopAfter(name)
 
-    def summary(self) -> DataFrame:
-        """Rows and amount total of each final table and of the report."""
+    def summary(self, keyed: bool = False) -> DataFrame:
+        """Rows and amount total of each final table and of the report.
+
+        With ``keyed`` also those of the keyed tables that a delta run can update.
+        """
         measures = {"card_details": "card_limit", "debit_details": "amount",
                     "credit_details": "amount", "bill_report": "outstanding_amount"}
-        parts = [self.wh.table(name).agg(F.count(F.lit(1)).alias("rows"),
-                                         F.sum(col).alias("amount_total"))
+        if keyed:
+            measures |= {"card": "c_limit", "address": None, "cc_debit": "amt_spend",
+                         "cc_paid": "amt_paid"}
+        parts = [self.wh.table(name).agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.sum(col) if col else F.lit(None).cast("bigint")).alias("amount_total"))
                  .select(F.lit(name).alias("table_name"), "rows", "amount_total")
                  for name, col in measures.items()]
         out = parts[0]

@@ -18,6 +18,7 @@ from cardledger.functions.conversions import convert
 MISSING_KEY = "missing_key"
 BAD_VALUE = "bad_value"
 TOO_LONG = "too_long"
+WRONG_FIELD_COUNT = "wrong_field_count"
 
 
 def _problem(column: str, raw: Column, problem: str, when: Column) -> Column:
@@ -53,12 +54,37 @@ def feed_problems(feed: DataFrame, feed_name: str) -> DataFrame:
             .select(F.lit(feed_name).alias("feed"), "column_name", "raw_value", "problem", "rows"))
 
 
+def all_problems(raw: dict[str, DataFrame]) -> DataFrame:
+    """``feed_problems`` of several feeds in one table."""
+    out = None
+    for name, feed in raw.items():
+        found = feed_problems(feed, name)
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def quarantine(feed: DataFrame, feed_name: str) -> DataFrame:
-    """The feed rows with at least one problem, as given, with their list of problems."""
+    """The feed rows with at least one problem: their values as given and the problems.
+
+    A problem is written ``column:problem``, in code-point order. A CSV line with a wrong
+    number of fields is kept whole as the only value, with ``line:wrong_field_count``.
+    """
     table = schemas.FEEDS[feed_name]
-    return (feed.withColumn("problems", problem_list(table))
-            .where(F.size("problems") > 0)
-            .withColumn("feed", F.lit(feed_name)))
+    values = F.array(*[F.col(f"`{c}`") for c in table.columns])
+    problems = F.array_sort(F.transform(
+        problem_list(table), lambda p: F.concat_ws(":", p["column_name"], p["problem"])))
+    if schemas.BROKEN_LINE in feed.columns:
+        broken = F.col(schemas.BROKEN_LINE).isNotNull()
+        values = F.when(broken, F.array(schemas.BROKEN_LINE)).otherwise(values)
+        problems = F.when(broken, F.array(F.lit(f"line:{WRONG_FIELD_COUNT}"))).otherwise(problems)
+    return (feed.select(F.lit(feed_name).alias("feed"), values.alias("raw_row"),
+                        problems.alias("problems")).where(F.size("problems") > 0))
+
+
+def whole_lines(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The feeds without the CSV lines that had a wrong number of fields."""
+    return {name: feed.where(F.col(schemas.BROKEN_LINE).isNull()).drop(schemas.BROKEN_LINE)
+            if schemas.BROKEN_LINE in feed.columns else feed for name, feed in raw.items()}
 
 
 def _staged_key(feed_name: str) -> Column:
@@ -116,12 +142,13 @@ def late_transactions(stored: DataFrame, converted_feed: DataFrame, ledger: str)
     """New feed transactions dated before the newest stored transaction of the ledger.
 
     ``stored`` and ``converted_feed`` carry ``tx_id`` and ``tx_date``. The newest
-    stored date is a scalar subquery; the stored ids are anti-joined by key.
+    stored date is a scalar subquery. Only stored ids that the feed names can match, so
+    they are picked out first, which Spark does without a shuffle while the feed is small.
     """
     newest = stored.agg(F.max("tx_date")).scalar()
-    new_rows = (converted_feed.where(F.col("tx_id").isNotNull() & F.col("tx_date").isNotNull())
-                .join(stored.select("tx_id"), "tx_id", "left_anti"))
-    late = new_rows.where(F.col("tx_date") < newest)
+    dated = converted_feed.where(F.col("tx_id").isNotNull() & F.col("tx_date").isNotNull())
+    known = stored.select("tx_id").join(dated.select("tx_id").distinct(), "tx_id", "left_semi")
+    late = dated.join(known, "tx_id", "left_anti").where(F.col("tx_date") < newest)
     return (late.groupBy("tx_id").agg(F.min("tx_date").alias("tx_time"),
                                       F.count(F.lit(1)).alias("rows"))
             .select(F.lit(ledger).alias("ledger"), "tx_id", "tx_time", "rows"))

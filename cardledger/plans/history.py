@@ -64,12 +64,18 @@ def _as_text(c: Column, data_type: T.DataType) -> Column:
     return c.cast(T.StringType())
 
 
-def field_changes(before: DataFrame, after: DataFrame, key: str = "card_number") -> DataFrame:
-    """One row per key present before and column whose value changed (NULL-safe)."""
+def field_changes(before: DataFrame, after: DataFrame, key: str = "card_number",
+                  not_older_by: str | None = None) -> DataFrame:
+    """One row per key present before and column whose value changed (NULL-safe).
+
+    With ``not_older_by``, rows of ``after`` that are older by that column change nothing.
+    """
     cols = [f for f in before.schema.fields if f.name != key]
     b = before.select(key, *[F.col(f.name).alias(f"__old_{f.name}") for f in cols])
     a = after.select(key, *[F.col(f.name).alias(f"__new_{f.name}") for f in cols])
     joined = b.join(a, key)
+    if not_older_by:
+        joined = joined.where(F.col(f"__new_{not_older_by}") >= F.col(f"__old_{not_older_by}"))
     changes = F.array(*[
         F.when(~F.col(f"__old_{f.name}").eqNullSafe(F.col(f"__new_{f.name}")),
                F.struct(F.lit(f.name).alias("column_name"),

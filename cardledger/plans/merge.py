@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.conversions import epoch
-from cardledger.operators.dedup import merge_distinct, new_distinct_rows
+from cardledger.operators.dedup import distinct_union, merge_distinct, new_distinct_rows
 from cardledger.operators.latest import latest_per_key, upsert_by_key
 
-_SIDE = "__from_batch"
+_BATCH = "__batch"
 
 
 def fill_update_date(cards: DataFrame) -> DataFrame:
@@ -30,26 +30,27 @@ def fill_update_date(cards: DataFrame) -> DataFrame:
     return cards.withColumn("update_date", F.coalesce(F.col("update_date"), epoch()))
 
 
-def merge_cards(current: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_cards(current: DataFrame, batch: DataFrame,
+                stored_numbers: DataFrame | None = None) -> DataFrame:
     """Newest version per card_number over the stored cards and a staged batch.
 
-    ``current`` holds one row per card (a final card table). Only the cards the
-    batch names are regrouped: their stored rows are picked out with a semi join
-    on the batch's card numbers, and the other stored rows pass through an anti
-    join; adaptive execution broadcasts the batch's keys when they are few, so the
-    stored table is scanned but not shuffled.
+    ``current`` holds one row per card (a final card table). The batch is cut to its
+    newest row per card and joined to the stored cards once; each stored row is then kept
+    or replaced in place, and cards that are not stored are added. Adaptive execution
+    broadcasts the batch when it is small, so the stored table is scanned but not
+    shuffled. ``stored_numbers`` (column ``card_number``) may give the stored card
+    numbers where they can be read more cheaply than from ``current``.
     """
     cols = current.columns
-    batch = batch.select(*cols)
-    keys = batch.select("card_number").distinct()
-    touched = current.join(keys, "card_number", "left_semi")
-    untouched = current.join(keys, "card_number", "left_anti").select(*cols)
-    both = (touched.withColumn(_SIDE, F.lit(0))
-            .unionByName(batch.withColumn(_SIDE, F.lit(1))))
-    both = fill_update_date(both)
-    # Winner: newest update_date, then the batch side, then the other columns.
-    best = latest_per_key(both, "card_number", [F.col("update_date"), F.col(_SIDE)])
-    return fill_update_date(untouched).unionByName(best.select(*cols))
+    newest = latest_cards(batch.select(*cols))
+    side = newest.select(F.col("card_number").alias("__key"), F.struct(*cols).alias(_BATCH))
+    joined = fill_update_date(current).join(side, F.col("card_number") == F.col("__key"), "left")
+    replaced = F.coalesce(F.col(f"{_BATCH}.update_date") >= F.col("update_date"), F.lit(False))
+    kept = joined.select(*[F.when(replaced, F.col(f"{_BATCH}.{c}")).otherwise(F.col(c)).alias(c)
+                           for c in cols])
+    numbers = (current if stored_numbers is None else stored_numbers).select("card_number")
+    known = numbers.join(newest.select("card_number"), "card_number", "left_semi")
+    return kept.unionByName(newest.join(known, "card_number", "left_anti").select(*cols))
 
 
 def latest_cards(batch: DataFrame) -> DataFrame:
@@ -85,6 +86,12 @@ def new_transactions(current: DataFrame, batch: DataFrame, key: str = "tx_id") -
     return new_distinct_rows(current, batch, key)
 
 
+def touched_transactions(current: DataFrame, batch: DataFrame, key: str = "tx_id") -> DataFrame:
+    """The merged ledger's rows of those transaction ids that the batch names."""
+    ids = batch.select(key).distinct()
+    return distinct_union(current.join(ids, key, "left_semi").select(*current.columns), batch)
+
+
 def merge_transactions_by_id(current: DataFrame, batch: DataFrame,
                              key: str = "tx_id") -> DataFrame:
     """One row per non-NULL transaction id, a batch row replacing the stored one.

@@ -85,6 +85,9 @@ FEEDS = {
     "cc_paid_delta": CC_PAID,
 }
 
+# Column in which a CSV reader keeps a line that has too few or too many fields.
+BROKEN_LINE = "broken_line"
+
 # Warehouse tables (staging and final share these columns).
 CARD_DETAILS = _struct(
     ("card_number", L), ("card_type", S), ("full_name", S), ("contact_number", L), ("email", S),

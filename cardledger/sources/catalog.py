@@ -12,7 +12,8 @@ parts plus one part holding the new rows, so a merge writes only what it adds;
 the view is then a union of parts, compacted into one version every few
 publishes. Staging tables are appended to (an insert into the current version)
 and are cleared by publishing an empty version. Old versions are kept; their
-retention is left to the operator.
+retention is left to the operator. A scratch table can be dropped with the
+versions that the same run wrote for it.
 
 On a cluster the catalog is the shared metastore, so the views and their
 versions survive the session; with an in-memory catalog they last as long as it.
@@ -43,6 +44,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._written: set[str] = set()
 
     # Namespace ----------------------------------------------------------------------------
 
@@ -93,6 +95,7 @@ class Warehouse:
     def _write_version(self, name: str, rows: DataFrame) -> str:
         version = f"{name}__v{uuid.uuid4().hex[:16]}"
         rows.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(version))
+        self._written.add(version)
         return version
 
     def _point(self, name: str, parts: list[str]) -> None:
@@ -137,6 +140,9 @@ class Warehouse:
         """Empty a table by publishing an empty version."""
         self.publish(name, self.spark.createDataFrame([], schema))
 
-    def drop_view(self, name: str) -> None:
-        """Remove a logical table name; its version tables stay."""
+    def drop(self, name: str) -> None:
+        """Remove a scratch table: its name, and the shown versions that this object wrote."""
+        parts = self.parts(name)
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+        for version in self._written.intersection(parts):
+            self.spark.sql(f"DROP TABLE {self.qualified(version)}")

@@ -2,7 +2,8 @@
 
 Feeds are read with an explicit all-text schema; the header must name the
 declared columns in the declared order, so a reordered or incomplete file is
-rejected instead of being read into the wrong columns. Writers keep values
+rejected instead of being read into the wrong columns. A line with too few or
+too many fields is set aside and does not stop the others. Writers keep values
 exactly: surrounding blanks are not trimmed, NULL is an empty field, an empty
 text is ``""``, and a value holding the delimiter or a quote is quoted.
 """
@@ -40,13 +41,25 @@ def _restore_empty(df: DataFrame) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
-    """Read every CSV file matching ``path`` as the raw text feed ``feed_name``."""
+    """Read every CSV file matching ``path`` as the raw text feed ``feed_name``.
+
+    Besides the feed's columns there is ``broken_line``: the text of a line whose number of
+    fields is wrong, NULL for all others. Quoted values may hold line breaks, so a file is
+    read by one task; deliver large feeds as several files.
+    """
     table = schemas.FEEDS[feed_name]
-    return (spark.read.schema(table.text_schema)
-            .option("header", "true").option("enforceSchema", "false")
-            .option("mode", "FAILFAST")
-            .options(**{k: v for k, v in EXACT_TEXT.items() if k != "emptyValue"})
-            .csv(path))
+    schema = T.StructType(table.text_schema.fields
+                          + [T.StructField(schemas.BROKEN_LINE, T.StringType())])
+    # Every field is parsed, whatever columns a job uses: only then are fields counted.
+    feed = _restore_empty(spark.read.schema(schema)
+                          .option("header", "true").option("enforceSchema", "false")
+                          .option("mode", "PERMISSIVE").option("columnPruning", "false")
+                          .option("columnNameOfCorruptRecord", schemas.BROKEN_LINE)
+                          .options(**_READ_EXACT).csv(path))
+    # Spark refuses a job that reads only the broken lines, such as a count of the whole
+    # ones. Adding nothing from the key column makes every such job read that one too.
+    nothing = F.coalesce(F.substring(table.key, 1, 0), F.lit(""))
+    return feed.withColumn(schemas.BROKEN_LINE, F.concat(schemas.BROKEN_LINE, nothing))
 
 
 def write_feed_csv(feed: DataFrame, path: str) -> None:

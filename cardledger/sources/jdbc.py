@@ -1,8 +1,9 @@
 """Reading whole tables from the operational database over JDBC.
 
-A table is read in parallel slices of a numeric column: Spark issues one query
-per slice, each with its own range predicate, so the copy scales with the
-executors instead of streaming through one connection. Timestamps are read
+A table is read in parallel slices of a numeric column, or in slices that the
+caller states as conditions (for instance by month, where the key is text and one
+card holds many rows): Spark issues one query per slice, so the copy scales with
+the executors instead of streaming through one connection. Timestamps are read
 without time zone, as the warehouse stores them.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -25,20 +25,30 @@ class JdbcSource:
 
 def read_table(spark: SparkSession, source: JdbcSource, table: str,
                partition_column: str | None = None, num_partitions: int = 1,
-               bounds: tuple[int, int] | None = None) -> DataFrame:
+               bounds: tuple[int, int] | None = None,
+               conditions: list[str] | None = None) -> DataFrame:
     """Read ``table`` whole, in ``num_partitions`` slices of ``partition_column``.
 
-    When the column is given without ``bounds``, its minimum and maximum are read
-    first with one small query. Slices only split the work; every row is read
-    exactly once whatever the bounds.
+    When the column is given without ``bounds``, the database computes its minimum and
+    maximum first. Slices only split the work; every row is read exactly once whatever
+    the bounds. ``conditions`` gives the slices as SQL conditions instead; together they
+    must hold for each row exactly once, rows with NULLs included.
     """
+    if conditions:
+        return spark.read.jdbc(source.url, table, predicates=conditions, properties={
+            "fetchsize": str(source.fetch_size), "preferTimestampNTZ": "true", **source.properties})
     reader = (spark.read.format("jdbc").option("url", source.url).option("dbtable", table)
               .option("fetchsize", str(source.fetch_size))
               .option("preferTimestampNTZ", "true").options(**source.properties))
     if partition_column is None or num_partitions <= 1:
         return reader.load()
     if bounds is None:
-        row = (reader.load().agg(F.min(partition_column), F.max(partition_column)).first())
+        (name,) = [c for c in reader.load().columns if c.lower() == partition_column.lower()]
+        # The database may tell names apart by case, so the column is quoted as it does.
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(source.url).quoteIdentifier(name)
+        row = (spark.read.format("jdbc").option("url", source.url).options(**source.properties)
+               .option("query", f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}")
+               .load().first())
         if row[0] is None:
             return reader.load()
         bounds = (int(row[0]), int(row[1]))

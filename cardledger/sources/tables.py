@@ -42,9 +42,12 @@ class SourceTables:
         return read_table(self.spark, self.root, name)
 
     def feed(self, name: str) -> DataFrame:
-        """A raw feed, every column as text, in its declared column order."""
-        table = schemas.FEEDS[name]
-        return self.read(name).select(*[f"`{c}`" for c in table.columns])
+        """A raw feed, every column as text; its file must hold the declared columns in order."""
+        declared = schemas.FEEDS[name].columns
+        found = self.spark.read.parquet(table_path(self.root, name)).columns
+        if found != declared:
+            raise ValueError(f"feed {name} has columns {found}, declared are {declared}")
+        return self.read(name)
 
     country = cached_property(lambda self: self.read("country"))
     city = cached_property(lambda self: self.read("city"))

@@ -66,7 +66,7 @@ def merge_card_stream(stream: DataFrame, wh: Warehouse, table: str, address_delt
                                                ORIGIN)
         wh.publish(table, merged)
 
-    run_until_done(stream, per_batch, checkpoint, f"{table}_merge")
+    run_until_done(stream, per_batch, checkpoint, f"{wh.database}_{table}_merge")
 
 
 def ledger_totals(ledger: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def merge_ledger_stream(stream: DataFrame, wh: Warehouse, table: str,
             kept = wh.table(totals_table).join(touched, "card_number", "left_anti")
             wh.publish(totals_table, kept.unionByName(fresh))
 
-    run_until_done(stream, per_batch, checkpoint, f"{table}_merge")
+    run_until_done(stream, per_batch, checkpoint, f"{wh.database}_{table}_merge")
 
 
 def daily_spend_stream(stream: DataFrame, wh: Warehouse, table: str, checkpoint: str) -> None:
@@ -114,7 +114,7 @@ def daily_spend_stream(stream: DataFrame, wh: Warehouse, table: str, checkpoint:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         wh.publish(table, batch)
 
-    query = (daily.writeStream.queryName(f"{table}_stream").outputMode("complete")
+    query = (daily.writeStream.queryName(f"{wh.database}_{table}").outputMode("complete")
              .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

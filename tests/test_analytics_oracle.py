@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from cardledger.jobs import analytics, feeds
+from cardledger.jobs import analytics, batches, feeds
 from cardledger.jobs import reference_sql as ref
 from tests.compare import assert_same_rows
 
 CASES = {
-    "delta_feed_validation": (feeds.delta_feed_validation, ref.DELTA_FEED_VALIDATION),
+    "delta_feed_validation": (batches.delta_feed_validation, ref.DELTA_FEED_VALIDATION),
     "duplicate_key_report": (feeds.duplicate_key_report, ref.DUPLICATE_KEY_REPORT),
     "distinct_rows": (feeds.distinct_rows, ref.DISTINCT_ROWS),
     "late_transactions": (feeds.late_transactions, ref.LATE_TRANSACTIONS),
-    "card_version_history": (analytics.card_version_history, ref.CARD_VERSION_HISTORY),
+    "card_version_history": (batches.card_version_history, ref.CARD_VERSION_HISTORY),
     "card_state_as_of": (analytics.card_state_as_of, ref.CARD_STATE_AS_OF),
     "stale_card_versions": (analytics.stale_card_versions, ref.STALE_CARD_VERSIONS),
     "card_field_changes": (analytics.card_field_changes, ref.CARD_FIELD_CHANGES),

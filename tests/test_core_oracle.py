@@ -8,21 +8,21 @@ from __future__ import annotations
 
 import pytest
 
-from cardledger.jobs import core
+from cardledger.jobs import batches, core
 from cardledger.jobs import reference_sql as ref
 from tests.compare import assert_same_rows
 
 CASES = {
-    "stage_card_details": (core.stage_card_details, ref.STAGE_CARD_DETAILS),
-    "stage_debit_details": (core.stage_debit_details, ref.STAGE_DEBIT_DETAILS),
-    "stage_credit_details": (core.stage_credit_details, ref.STAGE_CREDIT_DETAILS),
-    "delta_card_details": (core.delta_card_details, ref.DELTA_CARD_DETAILS),
-    "delta_debit_details": (core.delta_debit_details, ref.DELTA_DEBIT_DETAILS),
-    "delta_credit_details": (core.delta_credit_details, ref.DELTA_CREDIT_DETAILS),
-    "delta_address_fallback": (core.delta_address_fallback, ref.DELTA_ADDRESS_FALLBACK),
-    "merge_cards": (core.merge_cards, ref.MERGE_CARDS),
-    "merge_debits": (core.merge_debits, ref.MERGE_DEBITS),
-    "merge_credits": (core.merge_credits, ref.MERGE_CREDITS),
+    "stage_card_details": (batches.stage_card_details, ref.STAGE_CARD_DETAILS),
+    "stage_debit_details": (batches.stage_debit_details, ref.STAGE_DEBIT_DETAILS),
+    "stage_credit_details": (batches.stage_credit_details, ref.STAGE_CREDIT_DETAILS),
+    "delta_card_details": (batches.delta_card_details, ref.DELTA_CARD_DETAILS),
+    "delta_debit_details": (batches.delta_debit_details, ref.DELTA_DEBIT_DETAILS),
+    "delta_credit_details": (batches.delta_credit_details, ref.DELTA_CREDIT_DETAILS),
+    "delta_address_fallback": (batches.delta_address_fallback, ref.DELTA_ADDRESS_FALLBACK),
+    "merge_cards": (batches.merge_cards, ref.MERGE_CARDS),
+    "merge_debits": (batches.merge_debits, ref.MERGE_DEBITS),
+    "merge_credits": (batches.merge_credits, ref.MERGE_CREDITS),
     "merge_debits_by_id": (core.merge_debits_by_id, ref.MERGE_DEBITS_BY_ID),
     "merge_credits_by_id": (core.merge_credits_by_id, ref.MERGE_CREDITS_BY_ID),
     "bill_report": (core.bill_report, ref.BILL_REPORT),

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardledger import schemas
-from cardledger.jobs import core, warehouse
+from cardledger.jobs import batches, core, warehouse
 from cardledger.plans import merge, report, staging
 from cardledger.plans.cycle import DELTA_STEPS, StopAfter
 from cardledger.sources import files, jdbc
@@ -34,10 +34,10 @@ def test_restart_after_any_step_gives_same_warehouse(spark, sf0001, uninterrupte
     p.history_run(t.read, "2025-04-01")
     raw = {n: t.feed(n) for n in warehouse.FEED_NAMES}
     with pytest.raises(StopAfter):
-        p.delta_run(raw, "2025-04-01", stop_after=step)
+        p.delta_run(raw, "april", "2025-04-01", stop_after=step)
     for name in ("card_details", "debit_details", "credit_details"):
         assert p.wh.table(name).count() > 0
-    p.delta_run(raw, "2025-04-01")
+    p.delta_run(raw, "april", "2025-04-01")
     assert _rows(p.summary()) == uninterrupted
     export = os.path.join(p.export_root, "bill_report_2025-04-01")
     assert len([f for f in os.listdir(export.removeprefix("file:"))
@@ -93,7 +93,7 @@ def test_card_stream_equals_batch_merge_whatever_the_split(spark, odd, reverse):
         stream = merges.feed_stream(spark, landing, "card_delta", max_files_per_trigger=1)
         merges.merge_card_stream(stream, p.wh, "cards", t.address_delta, t.city, t.country,
                                  checkpoint)
-    assert _rows(p.wh.table("cards").drop(merges.ORIGIN)) == _rows(core.merge_cards(spark, odd))
+    assert _rows(p.wh.table("cards").drop(merges.ORIGIN)) == _rows(batches.merge_cards(spark, odd))
 
 
 def test_debit_stream_survives_restart_and_replay(spark, odd):
@@ -108,7 +108,7 @@ def test_debit_stream_survives_restart_and_replay(spark, odd):
         stream = merges.feed_stream(spark, landing, "cc_debit_delta")
         merges.merge_ledger_stream(stream, p.wh, "debits", staging.delta_debit_details,
                                    checkpoint)
-    assert _rows(p.wh.table("debits")) == _rows(core.merge_debits(spark, odd))
+    assert _rows(p.wh.table("debits")) == _rows(batches.merge_debits(spark, odd))
 
 
 def test_partitioned_jdbc_read_matches_source(spark, sf0001):
@@ -118,6 +118,9 @@ def test_partitioned_jdbc_read_matches_source(spark, sf0001):
     whole = jdbc.read_table(spark, source, "CARD")
     sliced = jdbc.read_table(spark, source, "CARD", "C_NUMBER", num_partitions=4)
     assert sliced.rdd.getNumPartitions() == 4
+    parts = jdbc.read_table(spark, source, "CARD", conditions=[
+        "\"c_limit\" < 5000", "\"c_limit\" >= 5000", "\"c_limit\" IS NULL"])
+    assert parts.rdd.getNumPartitions() == 3 and _rows(parts) == _rows(whole)
     lower = [c.lower() for c in whole.columns]
     assert _rows(sliced.toDF(*lower)) == _rows(card) == _rows(whole.toDF(*lower))
 
@@ -126,7 +129,7 @@ def test_csv_feed_roundtrip_and_header_check(spark, odd):
     folder = tempfile.mkdtemp(prefix="cardledger-csv-")
     feed = SourceTables(spark, odd).cc_debit_delta
     files.write_feed_csv(feed, f"{folder}/ok")
-    assert _rows(files.read_feed_csv(spark, f"{folder}/ok", "cc_debit_delta")) == _rows(feed)
+    assert _rows(files.read_feed_csv(spark, f"{folder}/ok", "cc_debit_delta").drop("broken_line")) == _rows(feed)
     reordered = feed.select("tx_id", "c_number", "tx_date", "amt_spend", "category", "d_status")
     files.write_feed_csv(reordered, f"{folder}/bad")
     with pytest.raises(Exception):
@@ -153,7 +156,7 @@ def test_quarantine_holds_every_feed_row_with_a_problem(spark, odd):
 
     t, p = SourceTables(spark, odd), warehouse.new_pipeline(spark)
     p.history_run(t.read, "2025-04-02")
-    p.delta_run({n: t.feed(n) for n in warehouse.FEED_NAMES}, "2025-04-02")
+    p.delta_run({n: t.feed(n) for n in warehouse.FEED_NAMES}, "april", "2025-04-02")
     summary = {r.feed: r.problem_rows for r in feed_jobs.delta_batch_summary(spark, odd).collect()}
     stored = {r.feed: r["count"] for r in p.wh.table(QUARANTINE).groupBy("feed").count().collect()}
     assert stored == {k: v for k, v in summary.items() if v}

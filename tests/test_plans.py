@@ -5,11 +5,27 @@ from __future__ import annotations
 
 import pytest
 
-from cardledger.jobs import analytics, core, feeds
+from cardledger.jobs import analytics, core
+from cardledger.jobs.warehouse import raw_feeds
+from cardledger.plans import feeds
+from cardledger.sources.tables import SourceTables
 
-JOBS = [core.bill_report, core.merge_cards, core.merge_debits, core.merge_credits_by_id,
-        core.card_summary, feeds.delta_feed_validation, analytics.running_balance,
-        analytics.card_version_history, analytics.country_category_spend,
+
+def merged_cards(spark, folder):
+    return core.delta_warehouse(SourceTables(spark, folder)).cards
+
+
+def merged_debits(spark, folder):
+    return core.delta_warehouse(SourceTables(spark, folder)).debits
+
+
+def feed_problems(spark, folder):
+    return feeds.all_problems(raw_feeds(SourceTables(spark, folder)))
+
+
+JOBS = [core.bill_report, merged_cards, merged_debits, core.merge_credits_by_id,
+        core.card_summary, feed_problems, analytics.running_balance,
+        analytics.card_state_as_of, analytics.country_category_spend,
         analytics.rolling_30d_spend, analytics.amount_outliers]
 
 
@@ -34,7 +50,7 @@ def test_report_prunes_ledger_columns_and_broadcasts_lookups(spark, sf001, capsy
 
 
 def test_newest_version_is_combined_before_the_shuffle(spark, sf001, capsys):
-    plan = _plan(core.merge_cards(spark, sf001), capsys)
+    plan = _plan(merged_cards(spark, sf001), capsys)
     assert "partial_max" in plan
 
 
