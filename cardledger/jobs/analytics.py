@@ -136,6 +136,10 @@ def inactive_cards(spark: SparkSession, root: str,
     return spending.inactive_cards(t.card, t.cc_debit, as_of)
 
 
+def repeated_charges(spark: SparkSession, root: str) -> DataFrame:
+    return spending.repeated_charges(SourceTables(spark, root).cc_debit)
+
+
 # Sketches -----------------------------------------------------------------------------------
 
 

@@ -707,3 +707,15 @@ SELECT coalesce(d.card_number, p.card_number) AS card_number, d.total AS debit_t
        p.total AS credit_total, CAST(d.total - p.total AS BIGINT) AS outstanding_amount
 FROM d FULL JOIN p ON d.card_number = p.card_number
 WHERE coalesce(d.card_number, p.card_number) IS NOT NULL"""
+
+REPEATED_CHARGES = """
+SELECT tx_id, c_number, tx_date, amount, previous_tx_id
+FROM (SELECT tx_id, c_number, tx_date, amt_spend AS amount,
+             lag(tx_id) OVER alike AS previous_tx_id, lag(tx_date) OVER alike AS previous_date
+      FROM cc_debit
+      WHERE upper(d_status) = 'SUCCESS' AND c_number IS NOT NULL AND tx_date IS NOT NULL
+        AND amt_spend IS NOT NULL
+      WINDOW alike AS (PARTITION BY c_number, amt_spend, lower(trim(category))
+                       ORDER BY tx_date, tx_id))
+WHERE tx_date <= previous_date + INTERVAL 24 HOUR
+"""

@@ -172,3 +172,21 @@ def inactive_cards(card: DataFrame, cc_debit: DataFrame, as_of: str, days: int =
             .join(per_card, "c_number", "left")
             .where(F.coalesce(F.col("__recent"), F.lit(0)) == 0)
             .select("c_number", "last_debit"))
+
+
+def repeated_charges(cc_debit: DataFrame, hours: int = 24) -> DataFrame:
+    """Successful debits that repeat an alike one at most ``hours`` earlier.
+
+    Charges are alike when card, amount and category (blanks around it and case ignored)
+    are equal. Each is compared with the one before it, so a busy card is spread over
+    tasks by its amounts and categories.
+    """
+    charges = cc_debit.where(is_success("d_status") & F.col("c_number").isNotNull()
+                             & F.col("tx_date").isNotNull() & F.col("amt_spend").isNotNull())
+    alike = Window.partitionBy("c_number", "amt_spend", F.lower(F.trim("category"))
+                               ).orderBy("tx_date", "tx_id")
+    return (charges.withColumn("previous_tx_id", F.lag("tx_id").over(alike))
+            .withColumn("__previous", F.lag("tx_date").over(alike))
+            .where(F.col("tx_date") <= F.col("__previous") + F.make_dt_interval(hours=F.lit(hours)))
+            .select("tx_id", "c_number", "tx_date", F.col("amt_spend").alias("amount"),
+                    "previous_tx_id"))

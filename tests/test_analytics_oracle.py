@@ -33,6 +33,7 @@ CASES = {
     "rolling_30d_spend": (analytics.rolling_30d_spend, ref.ROLLING_30D_SPEND),
     "top_spenders": (analytics.top_spenders, ref.TOP_SPENDERS),
     "amount_outliers": (analytics.amount_outliers, ref.AMOUNT_OUTLIERS),
+    "repeated_charges": (analytics.repeated_charges, ref.REPEATED_CHARGES),
     "card_activity_span": (analytics.card_activity_span, ref.CARD_ACTIVITY_SPAN),
     "inactive_cards": (analytics.inactive_cards, ref.INACTIVE_CARDS),
     "spend_trend_per_card": (analytics.spend_trend_per_card, ref.SPEND_TREND_PER_CARD),
