@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger import schemas
 from cardledger.jobs.warehouse import new_pipeline
 from cardledger.plans import staging
 from cardledger.sources.locations import new_work_dir
@@ -29,7 +30,7 @@ def stream_card_merge(spark: SparkSession, root: str) -> DataFrame:
     merges.merge_card_stream(_feed(spark, root, "card_delta"), p.wh, "card_details",
                              t.address_delta, t.city, t.country,
                              new_work_dir(spark, "streams") + "/card_delta")
-    return p.wh.table("card_details").drop(merges.ORIGIN)
+    return p.wh.table("card_details")
 
 
 def stream_debit_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -52,28 +53,28 @@ def stream_credit_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     p = new_pipeline(spark)
-    merges.daily_spend_stream(_feed(spark, root, "cc_debit_delta"), p.wh, "daily_spend",
-                              new_work_dir(spark, "streams") + "/daily_spend")
-    return p.wh.table("daily_spend")
+    p.wh.clear("debit_arrivals", schemas.WAREHOUSE_TABLES["debit_details"])
+    daily = merges.RunningTotals("daily_spend", merges.daily_totals)
+    merges.merge_ledger_stream(_feed(spark, root, "cc_debit_delta"), p.wh, "debit_arrivals",
+                               staging.delta_debit_details,
+                               new_work_dir(spark, "streams") + "/daily_spend", daily)
+    return daily.read(p.wh, "day")
 
 
 def stream_outstanding_balance(spark: SparkSession, root: str) -> DataFrame:
     t, p = SourceTables(spark, root), new_pipeline(spark)
-    debits = staging.stage_debit_details(t.cc_debit)
-    credits = staging.stage_credit_details(t.cc_paid, t.tx_type)
-    p.wh.publish("debit_details", debits)
-    p.wh.publish("credit_details", credits)
-    p.wh.publish("debit_totals", merges.ledger_totals(p.wh.table("debit_details")))
-    p.wh.publish("credit_totals", merges.ledger_totals(p.wh.table("credit_details")))
+    p.wh.publish("debit_details", staging.stage_debit_details(t.cc_debit))
+    p.wh.publish("credit_details", staging.stage_credit_details(t.cc_paid, t.tx_type))
+    debits = merges.RunningTotals("debit_totals", merges.card_totals)
+    credits = merges.RunningTotals("credit_totals", merges.card_totals)
     checkpoints = new_work_dir(spark, "streams")
     merges.merge_ledger_stream(_feed(spark, root, "cc_debit_delta"), p.wh, "debit_details",
-                               staging.delta_debit_details, checkpoints + "/cc_debit_delta",
-                               totals_table="debit_totals")
+                               staging.delta_debit_details, checkpoints + "/cc_debit_delta", debits)
     merges.merge_ledger_stream(_feed(spark, root, "cc_paid_delta"), p.wh, "credit_details",
                                lambda b: staging.delta_credit_details(b, t.tx_type),
-                               checkpoints + "/cc_paid_delta", totals_table="credit_totals")
-    d = p.wh.table("debit_totals").withColumnRenamed("total", "debit_total")
-    c = p.wh.table("credit_totals").withColumnRenamed("total", "credit_total")
+                               checkpoints + "/cc_paid_delta", credits)
+    d = debits.read(p.wh, "card_number").withColumnRenamed("total", "debit_total")
+    c = credits.read(p.wh, "card_number").withColumnRenamed("total", "credit_total")
     return (d.join(c, "card_number", "full")
             .select("card_number", "debit_total", "credit_total",
                     (F.col("debit_total") - F.col("credit_total")).alias("outstanding")))

@@ -58,8 +58,8 @@ def latest_cards(batch: DataFrame) -> DataFrame:
     return latest_per_key(fill_update_date(batch), "card_number", [F.col("update_date")])
 
 
-def merge_cards_with_origin(current: DataFrame, batch: DataFrame, origin: str) -> DataFrame:
-    """Card merge for a table that remembers which rows came from a feed.
+def newest_versions(versions: DataFrame, origin: str) -> DataFrame:
+    """One version per card of a table that remembers which rows came from a feed.
 
     ``origin`` is 1 for rows that came from any feed batch and 0 for history rows.
     Comparing that flag, rather than "this batch against the table", makes the
@@ -67,9 +67,8 @@ def merge_cards_with_origin(current: DataFrame, batch: DataFrame, origin: str) -
     history row on a tie, and two feed rows are ordered by their columns
     whichever batch brought them.
     """
-    cols = current.columns
-    both = fill_update_date(current.unionByName(batch.select(*cols)))
-    return latest_per_key(both, "card_number", [F.col("update_date"), F.col(origin)])
+    return latest_per_key(fill_update_date(versions), "card_number",
+                          [F.col("update_date"), F.col(origin)])
 
 
 def merge_transactions(current: DataFrame, batch: DataFrame, key: str = "tx_id") -> DataFrame:

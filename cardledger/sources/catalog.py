@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -111,17 +112,32 @@ class Warehouse:
         self._point(name, [version])
         return version
 
-    def publish_appended(self, name: str, new_rows: DataFrame, compact_after: int = 16) -> str:
+    def publish_newest(self, name: str, versions: str, key: str, order: list[str],
+                       columns: list[str]) -> None:
+        """Define ``name`` as the newest row per ``key`` of the table ``versions``.
+
+        Greatest by ``order`` wins, then by the other columns, NULL last. The rows are
+        chosen when the table is read, so adding a version costs only its own writing.
+        """
+        ranked = ", ".join(_q(c) for c in order + [c for c in columns if c not in order])
+        shown = ", ".join(f"newest.{_q(c)}" for c in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {shown} FROM "
+                       f"(SELECT max(struct({ranked})) AS newest FROM {self.qualified(versions)} "
+                       f"GROUP BY {_q(key)})")
+
+    def publish_appended(self, name: str, new_rows: DataFrame, compact_after: int = 16,
+                         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
         """Publish ``name`` as its current rows plus ``new_rows``, writing only the new rows.
 
         The new rows become one more part of the view, switched in at once like any
         publish. When the view already has ``compact_after`` parts, everything is
-        rewritten as a single version instead, which bounds the number of parts.
+        rewritten as a single version instead, which bounds the number of parts;
+        ``compact`` may then leave out rows that are no longer needed.
         """
         parts = self.parts(name)
         if not parts or len(parts) >= compact_after:
-            return self.publish(name, self.table_or_empty(name, new_rows.schema)
-                                .unionByName(new_rows))
+            return self.publish(name, compact(self.table_or_empty(name, new_rows.schema)
+                                              .unionByName(new_rows)))
         version = self._write_version(name, new_rows.select(*self.table(name).columns))
         self._point(name, parts + [version])
         return version

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from cardledger import schemas
 
@@ -40,9 +41,12 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, feed_name: str,
+                  reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
     """Read every CSV file matching ``path`` as the raw text feed ``feed_name``.
 
+    ``reader`` may be a stream reader, so that arriving files are read alike.
+
     Besides the feed's columns there is ``broken_line``: the text of a line whose number of
     fields is wrong, NULL for all others. Quoted values may hold line breaks, so a file is
     read by one task; deliver large feeds as several files.
@@ -51,7 +55,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
     schema = T.StructType(table.text_schema.fields
                           + [T.StructField(schemas.BROKEN_LINE, T.StringType())])
     # Every field is parsed, whatever columns a job uses: only then are fields counted.
-    feed = _restore_empty(spark.read.schema(schema)
+    feed = _restore_empty((reader or spark.read).schema(schema)
                           .option("header", "true").option("enforceSchema", "false")
                           .option("mode", "PERMISSIVE").option("columnPruning", "false")
                           .option("columnNameOfCorruptRecord", schemas.BROKEN_LINE)
@@ -103,7 +107,7 @@ def extract_columns(df: DataFrame, columns: list[str], folder: str) -> None:
 def read_extract(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read a headerless extract back, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return _restore_empty(spark.read.schema(schema).options(**_READ_EXACT).csv(folder))
+    return _restore_empty((reader or spark.read).schema(schema).options(**_READ_EXACT).csv(folder))
 
 
 def create_text_table(spark: SparkSession, qualified_name: str, schema: T.StructType) -> None:

@@ -93,7 +93,30 @@ def test_card_stream_equals_batch_merge_whatever_the_split(spark, odd, reverse):
         stream = merges.feed_stream(spark, landing, "card_delta", max_files_per_trigger=1)
         merges.merge_card_stream(stream, p.wh, "cards", t.address_delta, t.city, t.country,
                                  checkpoint)
-    assert _rows(p.wh.table("cards").drop(merges.ORIGIN)) == _rows(batches.merge_cards(spark, odd))
+    assert _rows(p.wh.table("cards")) == _rows(batches.merge_cards(spark, odd))
+
+
+def test_stream_totals_read_only_new_parts_and_outlast_compaction(spark, odd):
+    t, p = SourceTables(spark, odd), warehouse.new_pipeline(spark)
+    debits = staging.stage_debit_details(t.cc_debit)
+    p.wh.publish("debits", debits.where("amount < 100"))
+    read = []
+
+    def counted(ledger):
+        read.append(ledger.count())
+        return merges.card_totals(ledger)
+
+    totals = merges.RunningTotals("totals", counted)
+    totals.update(p.wh, "debits")
+    p.wh.publish_appended("debits", debits.where("amount >= 100"))
+    totals.update(p.wh, "debits")
+    totals.update(p.wh, "debits")
+    assert read == [debits.where("amount < 100").count(), debits.where("amount >= 100").count()]
+    expected = _rows(merges.card_totals(debits.where("amount IS NOT NULL")))
+    assert _rows(totals.read(p.wh, "card_number")) == expected
+    p.wh.publish_appended("debits", debits.limit(0), compact_after=2)
+    totals.update(p.wh, "debits")
+    assert _rows(totals.read(p.wh, "card_number")) == expected
 
 
 def test_debit_stream_survives_restart_and_replay(spark, odd):
