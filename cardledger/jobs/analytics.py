@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardledger.jobs.core import delta_batch, history_warehouse
 from cardledger.operators.components import components_with_size, connected_components
-from cardledger.plans import history, merge, models, quality, sketches, spending, staging
+from cardledger.plans import (debt, history, merge, models, payment_risk, quality, sketches, spending,
+                              staging)
 from cardledger.sources.tables import SourceTables
 
 # Card history -------------------------------------------------------------------------------
@@ -140,6 +141,20 @@ def repeated_charges(spark: SparkSession, root: str) -> DataFrame:
     return spending.repeated_charges(SourceTables(spark, root).cc_debit)
 
 
+def receivables_aging(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
+    t = SourceTables(spark, root)
+    return debt.receivables_aging(t.cc_debit, t.cc_paid, as_of)
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose balance in the merged ledgers departs from that in the updated keyed tables."""
+    t = SourceTables(spark, root)
+    h, b = history_warehouse(t), delta_batch(t)
+    return debt.balance_reconciliation(
+        debt.LedgerBatch(h.debits, b.debits, staging.convert_debit_feed(t.cc_debit_delta)),
+        debt.LedgerBatch(h.credits, b.credits, staging.convert_paid_feed(t.cc_paid_delta)))
+
+
 # Sketches -----------------------------------------------------------------------------------
 
 
@@ -188,3 +203,9 @@ def spend_forecast(spark: SparkSession, root: str) -> DataFrame:
 def card_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return models.spend_segments(t.card, t.cc_debit)
+
+
+def missed_payment_risk(spark: SparkSession, root: str,
+                        as_of: str = "2024-10-01 00:00:00") -> DataFrame:
+    t = SourceTables(spark, root)
+    return payment_risk.missed_payment_risk(t.cc_debit, t.cc_paid, as_of)

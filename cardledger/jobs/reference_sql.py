@@ -719,3 +719,57 @@ FROM (SELECT tx_id, c_number, tx_date, amt_spend AS amount,
                        ORDER BY tx_date, tx_id))
 WHERE tx_date <= previous_date + INTERVAL 24 HOUR
 """
+
+# Debt ---------------------------------------------------------------------------------------
+
+# Settlements are laid against single charges in day order, unlike the job's sums per age band.
+RECEIVABLES_AGING = """
+WITH signed AS (
+  SELECT c_number, tx_date, amt_spend AS v FROM cc_debit WHERE upper(d_status) = 'SUCCESS'
+  UNION ALL SELECT c_number, tx_date, -amt_paid FROM cc_paid WHERE upper(c_status) = 'SUCCESS'),
+moves AS (SELECT * FROM signed WHERE c_number IS NOT NULL AND v IS NOT NULL
+          AND tx_date < TIMESTAMP '2025-01-01 00:00:00'),
+settled AS (SELECT c_number, sum(CASE WHEN v < 0 THEN -v ELSE 0 END) AS s FROM moves GROUP BY c_number),
+charges AS (
+  SELECT c_number, date_diff('day', CAST(tx_date AS DATE), DATE '2025-01-01') AS age, v,
+         sum(v) OVER (PARTITION BY c_number ORDER BY tx_date ROWS UNBOUNDED PRECEDING) AS upto
+  FROM moves WHERE v > 0),
+rest AS (SELECT c_number, age, greatest(0, least(v, upto - s)) AS r FROM charges JOIN settled USING (c_number))
+SELECT c_number, CAST(sum(r) AS BIGINT) AS outstanding,
+       CAST(sum(CASE WHEN age <= 30 THEN r ELSE 0 END) AS BIGINT) AS days_1_30,
+       CAST(sum(CASE WHEN age BETWEEN 31 AND 60 THEN r ELSE 0 END) AS BIGINT) AS days_31_60,
+       CAST(sum(CASE WHEN age BETWEEN 61 AND 90 THEN r ELSE 0 END) AS BIGINT) AS days_61_90,
+       CAST(sum(CASE WHEN age > 90 THEN r ELSE 0 END) AS BIGINT) AS days_over_90
+FROM rest GROUP BY c_number HAVING sum(r) > 0"""
+
+
+def _keyed_ledger(table: str, feed: str, columns: str) -> str:
+    """The keyed ledger after its feed was upserted, one row per transaction id."""
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in columns.split(", "))
+    return f"""
+  SELECT tx_id, {columns} FROM {table} WHERE tx_id NOT IN (SELECT tx_id FROM {feed} WHERE tx_id IS NOT NULL)
+  UNION ALL SELECT tx_id, {columns} FROM (
+    SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY {ties}) AS rn FROM {feed}
+    WHERE tx_id IS NOT NULL) WHERE rn = 1"""
+
+
+BALANCE_RECONCILIATION = f"""WITH {ALL_CTES},
+keyed_debits AS ({_keyed_ledger('cc_debit', 'debit_feed', 'c_number, tx_date, amt_spend, category, d_status')}),
+keyed_credits AS ({_keyed_ledger('cc_paid', 'paid_feed', 'c_number, tx_date, amt_paid, c_status, tx_type_id')}),
+amounts AS (
+  SELECT 'd' AS kind, card_number, tx_id, amount AS w, 0 AS s FROM merged_debits WHERE upper(status) = 'SUCCESS'
+  UNION ALL SELECT 'd', c_number, tx_id, 0, amt_spend FROM keyed_debits WHERE upper(d_status) = 'SUCCESS'
+  UNION ALL SELECT 'c', card_number, tx_id, amount, 0 FROM merged_credits WHERE upper(status) = 'SUCCESS'
+  UNION ALL SELECT 'c', c_number, tx_id, 0, amt_paid FROM keyed_credits WHERE upper(c_status) = 'SUCCESS'),
+transactions AS (
+  SELECT kind, card_number, tx_id, coalesce(sum(w), 0) AS w, coalesce(sum(s), 0) AS s
+  FROM amounts WHERE card_number IS NOT NULL GROUP BY kind, card_number, tx_id),
+cards AS (
+  SELECT card_number, CAST(sum(CASE WHEN kind = 'd' THEN w ELSE 0 END) AS BIGINT) AS warehouse_debits,
+         CAST(sum(CASE WHEN kind = 'd' THEN s ELSE 0 END) AS BIGINT) AS source_debits,
+         CAST(sum(CASE WHEN kind = 'c' THEN w ELSE 0 END) AS BIGINT) AS warehouse_credits,
+         CAST(sum(CASE WHEN kind = 'c' THEN s ELSE 0 END) AS BIGINT) AS source_credits,
+         count(*) FILTER (WHERE w <> s) AS transactions
+  FROM transactions GROUP BY card_number)
+SELECT *, (warehouse_debits - warehouse_credits) - (source_debits - source_credits) AS difference
+FROM cards WHERE transactions > 0"""

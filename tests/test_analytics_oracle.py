@@ -34,6 +34,8 @@ CASES = {
     "top_spenders": (analytics.top_spenders, ref.TOP_SPENDERS),
     "amount_outliers": (analytics.amount_outliers, ref.AMOUNT_OUTLIERS),
     "repeated_charges": (analytics.repeated_charges, ref.REPEATED_CHARGES),
+    "receivables_aging": (analytics.receivables_aging, ref.RECEIVABLES_AGING),
+    "balance_reconciliation": (analytics.balance_reconciliation, ref.BALANCE_RECONCILIATION),
     "card_activity_span": (analytics.card_activity_span, ref.CARD_ACTIVITY_SPAN),
     "inactive_cards": (analytics.inactive_cards, ref.INACTIVE_CARDS),
     "spend_trend_per_card": (analytics.spend_trend_per_card, ref.SPEND_TREND_PER_CARD),
