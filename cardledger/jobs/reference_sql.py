@@ -773,3 +773,9 @@ cards AS (
   FROM transactions GROUP BY card_number)
 SELECT *, (warehouse_debits - warehouse_credits) - (source_debits - source_credits) AS difference
 FROM cards WHERE transactions > 0"""
+
+RECLAIM_STORAGE = f"WITH {ALL_CTES}" + " UNION ALL ".join(
+    f"SELECT '{final}' AS table_name, count(*) AS rows, count(*) AS stored_rows FROM {merged} "
+    f"UNION ALL SELECT '{final}_staging', 0, 0"
+    for final, merged in (("card_details", "merged_cards"), ("debit_details", "merged_debits"),
+                          ("credit_details", "merged_credits")))

@@ -8,16 +8,18 @@ database, and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import schemas
 from cardledger.jobs.core import delta_warehouse, history_warehouse
-from cardledger.plans import report, staging
-from cardledger.plans.cycle import QUARANTINE, CardPipeline, StopAfter
+from cardledger.plans import pseudonyms, report, staging
+from cardledger.plans.cycle import QUARANTINE, STAGING_OF, CardPipeline, StopAfter
 from cardledger.sources import files
 from cardledger.sources.catalog import Warehouse
 from cardledger.sources.locations import new_work_dir
@@ -182,3 +184,31 @@ def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(part)
     return out
 
+
+def reclaim_storage(spark: SparkSession, root: str) -> DataFrame:
+    """What final and staging tables show and what is stored for them, after two delta runs
+    with the same feeds and the removal of everything they replaced."""
+    t, p = SourceTables(spark, root), new_pipeline(spark)
+    p.history_run(t.read, _today())
+    for _ in range(2):
+        p.delta_run(raw_feeds(t), _today(), _today())
+    p.wh.reclaim()
+    sides = []
+    for final, stage in STAGING_OF.items():
+        for table, shown in ((final, final), (stage, f"{final}_staging")):
+            name = F.lit(shown).alias("table_name")
+            sides += [p.wh.table(table).agg(F.count(F.lit(1)).alias("rows"), F.lit(0).alias("stored_rows"))
+                      .select(name, "rows", "stored_rows"),
+                      p.wh.stored_files(table).agg(F.lit(0).alias("rows"), F.count(F.lit(1)).alias("stored_rows"))
+                      .select(name, "rows", "stored_rows")]
+    return (reduce(DataFrame.unionByName, sides).groupBy("table_name")
+            .agg(F.sum("rows").alias("rows"), F.sum("stored_rows").alias("stored_rows")))
+
+
+def pseudonymised_copy(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Copies of the final tables for analysts; without a ``secret`` the tokens are new in each run."""
+    final, copies = history_warehouse(SourceTables(spark, root)), new_pipeline(spark).wh
+    pseudonyms.publish_copies(copies, {"card_details": final.cards, "debit_details": final.debits,
+                                       "credit_details": final.credits},
+                              secrets.token_bytes(32) if secret is None else secret)
+    return pseudonyms.cards_with_activity(copies)

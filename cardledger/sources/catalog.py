@@ -11,9 +11,10 @@ A table that only grows (a ledger) can instead be published as its current
 parts plus one part holding the new rows, so a merge writes only what it adds;
 the view is then a union of parts, compacted into one version every few
 publishes. Staging tables are appended to (an insert into the current version)
-and are cleared by publishing an empty version. Old versions are kept; their
-retention is left to the operator. A scratch table can be dropped with the
-versions that the same run wrote for it.
+and are cleared by publishing an empty version. Old versions are kept until
+``reclaim`` drops those that the same run wrote; the retention of others is left
+to the operator. A scratch table can be dropped with the versions that the same
+run wrote for it.
 
 On a cluster the catalog is the shared metastore, so the views and their
 versions survive the session; with an in-memory catalog they last as long as it.
@@ -162,3 +163,21 @@ class Warehouse:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
         for version in self._written.intersection(parts):
             self.spark.sql(f"DROP TABLE {self.qualified(version)}")
+            self._written.discard(version)
+
+    def reclaim(self) -> list[str]:
+        """Drop the replaced versions that this object wrote, with their files; returns their names.
+
+        Run it while no other job reads or writes: a reader may still use an old version.
+        """
+        names = {version.rsplit("__v", 1)[0] for version in self._written}
+        shown = {part for name in names for part in self.parts(name)}
+        replaced = sorted(self._written - shown)
+        for version in replaced:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
+            self._written.discard(version)
+        return replaced
+
+    def stored_files(self, name: str) -> DataFrame:
+        """The rows in all files stored for ``name``, whatever version they belong to."""
+        return self.spark.read.schema(self.table(name).schema).parquet(f"{self.location}/{name}__v*")

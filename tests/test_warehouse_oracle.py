@@ -22,6 +22,7 @@ CASES = {
     "export_bill_report": (warehouse.export_bill_report, ref.EXPORT_BILL_REPORT),
     "csv_extract": (warehouse.csv_extract, ref.CSV_EXTRACT),
     "text_table_roundtrip": (warehouse.text_table_roundtrip, ref.TEXT_TABLE_ROUNDTRIP),
+    "reclaim_storage": (warehouse.reclaim_storage, ref.RECLAIM_STORAGE),
     "stream_card_merge": (streams.stream_card_merge, ref.STREAM_CARD_MERGE),
     "stream_debit_merge": (streams.stream_debit_merge, ref.STREAM_DEBIT_MERGE),
     "stream_credit_merge": (streams.stream_credit_merge, ref.STREAM_CREDIT_MERGE),
