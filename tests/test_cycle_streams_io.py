@@ -134,6 +134,19 @@ def test_debit_stream_survives_restart_and_replay(spark, odd):
     assert _rows(p.wh.table("debits")) == _rows(batches.merge_debits(spark, odd))
 
 
+def test_csv_stream_reads_like_the_csv_feed(spark, odd):
+    landing = tempfile.mkdtemp(prefix="cardledger-csv-") + "/feed"
+    feed = SourceTables(spark, odd).cc_debit_delta
+    files.write_feed_csv(feed, landing)
+    with open(f"{landing}/short.csv", "w") as fh:  # a broken line made up for this test
+        fh.write(",".join(feed.columns) + "\n1,DB1\n")
+    arrived = []
+    merges.run_until_done(merges.feed_stream(spark, landing, "cc_debit_delta", "csv"),
+                          lambda batch, _: arrived.extend(_rows(batch)),
+                          tempfile.mkdtemp(prefix="cardledger-ck-"), "csv_feed")
+    assert sorted(arrived, key=repr) == sorted(_rows(feed), key=repr)
+
+
 def test_partitioned_jdbc_read_matches_source(spark, sf0001):
     source = jdbc.JdbcSource(f"jdbc:derby:memory:cards{os.getpid()};create=true")
     card = SourceTables(spark, sf0001).card
