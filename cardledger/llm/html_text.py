@@ -16,7 +16,7 @@ from cardledger.llm.url_filter import host_of
 from cardledger.sources.locations import write_and_reread
 
 HOST_PAGES = 200
-VARYING_SHARE = 0.05
+SAME_PAGES = 5
 ALL_HOSTS = "*"
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -142,13 +142,14 @@ def match_trees(a: dict, b: dict) -> tuple[int, list[tuple[str, str]]]:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page its layout, and for each slot a hash of the texts there."""
+    """Per page its layout, and for each slot a hash of the texts there. Side parts do not count."""
     for batch in batches:
         layouts, slots, hashes = [], [], []
         for html in batch.column(1):
             texts: dict[str, xxhash.xxh64] = {}
-            for slot, _, _, text in PageBlocks(html.as_py() or "").blocks:
-                texts.setdefault(slot, xxhash.xxh64()).update(text + "\n")
+            for slot, side, _, text in PageBlocks(html.as_py() or "").blocks:
+                if not side:
+                    texts.setdefault(slot, xxhash.xxh64()).update(text + "\n")
             layouts.append(json.dumps(layout_of(list(texts))))
             slots.append(list(texts))
             hashes.append([h.intdigest() - (1 << 63) for h in texts.values()])
@@ -169,17 +170,18 @@ def _alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["scope", "layout", "slot", "place"])
 
 
-def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES, varying_share: float = VARYING_SHARE) -> DataFrame:
+def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES, same_pages: int = SAME_PAGES) -> DataFrame:
     """Per host, the slots that are template: ``host``, ``template`` (array of slots).
 
     ``pages`` has ``host`` and ``html``. All pages of a host are aligned by matching their slot
-    trees with the host's most common one. A slot whose texts hardly vary (distinct texts
-    under ``varying_share`` of the pages that have it) belongs to the template; the others
-    hold content. A host with fewer than ``host_pages`` pages says too little about itself
-    and gets the template learned from the pages of all hosts.
+    trees with the host's most common one. A slot belongs to the template if its text is the
+    same on every page that has it, and at least ``same_pages`` pages have it; the others hold
+    content. Pages of a host that differ at most in their side parts count as one. A host
+    with fewer than ``host_pages`` pages says too little about itself and gets the template
+    learned from the pages of all hosts.
     """
     profiles = write_and_reread(pages.select("host", "html").mapInArrow(
-        _profiles, "host string, layout string, slots array<string>, texts array<bigint>"), "page-layouts")
+        _profiles, "host string, layout string, slots array<string>, texts array<bigint>").distinct(), "page-layouts")
     scoped = profiles.withColumn("scope", F.explode(F.array(F.col("host"), F.lit(ALL_HOSTS))))
     layouts = scoped.groupBy("scope", "layout").agg(F.count(F.lit(1)).alias("pages"))
     common = layouts.groupBy("scope").agg(
@@ -189,10 +191,9 @@ def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES, varying_share
         _alignments, "scope string, layout string, slot string, place string"), "aligned-slots")
     texts = (scoped.select("scope", "layout", F.explode(F.arrays_zip("slots", "texts")).alias("t"))
              .select("scope", "layout", F.col("t.slots").alias("slot"), F.col("t.texts").alias("text")))
-    fixed = (texts.join(places, ["scope", "layout", "slot"]).groupBy("scope", "place", "text")
-             .agg(F.count(F.lit(1)).alias("pages")).groupBy("scope", "place")
-             .agg(F.sum("pages").alias("pages"), F.count(F.lit(1)).alias("texts"))
-             .where(F.col("texts") < F.col("pages") * varying_share))
+    fixed = (texts.join(places, ["scope", "layout", "slot"]).groupBy("scope", "place")
+             .agg(F.count(F.lit(1)).alias("pages"), F.min("text").alias("least"), F.max("text").alias("most"))
+             .where((F.col("least") == F.col("most")) & (F.col("pages") >= same_pages)))
     template = (places.join(fixed, ["scope", "place"]).groupBy("scope").agg(F.collect_set("slot").alias("template")))
     hosts = common.where(F.col("scope") != ALL_HOSTS).select(
         F.col("scope").alias("host"),
@@ -203,11 +204,13 @@ def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES, varying_share
 def main_text(html: str | None, template: set[str]) -> str:
     """The blocks of a page outside its template, one to a line.
 
-    If the page marks an article, only blocks in it count.
+    If the page marks an article, only blocks in it count. An article that is template
+    throughout is one that all pages of the host repeat, and stays whole.
     """
-    blocks = [b for b in PageBlocks(html or "").blocks if not b[1] and b[0] not in template]
+    blocks = [b for b in PageBlocks(html or "").blocks if not b[1]]
     inside = [b for b in blocks if b[2]]
-    return "\n".join(text for *_, text in inside or blocks)
+    own = [b for b in inside or blocks if b[0] not in template]
+    return "\n".join(text for *_, text in own or inside)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -242,6 +242,24 @@ def test_html_main_text(spark):
     assert (got[900], got[901], got[902]) == ("", "", "A\nb")
 
 
+def main_texts(spark, pages):
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    return [r.text for r in html_text.extract_text(table).orderBy("page_id").collect()]
+
+
+def test_articles_stay_on_hosts_with_many_copies_or_few_authors(spark):
+    page = "<body><div>Hello</div><article><h1>Title {0}</h1><div>By author {1}</div><p>Text {0}</p></article>"
+    numbers = [0] * 960 + list(range(1, 41))
+    got = main_texts(spark, [(f"http://copies.x/{k}", page.format(i, i % 2)) for k, i in enumerate(numbers)])
+    assert got == [f"Title {i}\nBy author {i % 2}\nText {i}" for i in numbers]
+
+
+def test_one_article_under_many_addresses_stays(spark):
+    page = "<div>Seen {} times</div><article><h1>Title</h1><p>Text</p></article>"
+    assert set(main_texts(spark, [(f"http://one.x/{i}", page.format(i)) for i in range(250)])) == {"Title\nText"}
+
+
 def test_tree_matching_aligns_shifted_trees():
     score, pairs = html_text.match_trees({"body": {"nav": {}, "div.a": {"p": {}}}}, {"body": {"div.b": {"p": {}}, "p": {}}})
     assert ("body/div.a/p", "body/div.b/p") in pairs and score == 7
