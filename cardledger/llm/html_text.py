@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from cardledger.llm.url_filter import host_of
 from cardledger.sources.locations import write_and_reread
 
-HOST_PAGES = 200
-SAME_PAGES = 5
+HOST_PAGES = 5
 ALL_HOSTS = "*"
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -170,15 +169,15 @@ def _alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["scope", "layout", "slot", "place"])
 
 
-def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES, same_pages: int = SAME_PAGES) -> DataFrame:
+def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES) -> DataFrame:
     """Per host, the slots that are template: ``host``, ``template`` (array of slots).
 
     ``pages`` has ``host`` and ``html``. All pages of a host are aligned by matching their slot
     trees with the host's most common one. A slot belongs to the template if its text is the
-    same on every page that has it, and at least ``same_pages`` pages have it; the others hold
+    same on every page that has it, and at least ``host_pages`` pages have it; the others hold
     content. Pages of a host that differ at most in their side parts count as one. A host
-    with fewer than ``host_pages`` pages says too little about itself and gets the template
-    learned from the pages of all hosts.
+    with fewer than ``host_pages`` pages has too few to tell, and gets the template learned
+    from the pages of all hosts.
     """
     profiles = write_and_reread(pages.select("host", "html").mapInArrow(
         _profiles, "host string, layout string, slots array<string>, texts array<bigint>").distinct(), "page-layouts")
@@ -193,7 +192,7 @@ def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES, same_pages: i
              .select("scope", "layout", F.col("t.slots").alias("slot"), F.col("t.texts").alias("text")))
     fixed = (texts.join(places, ["scope", "layout", "slot"]).groupBy("scope", "place")
              .agg(F.count(F.lit(1)).alias("pages"), F.min("text").alias("least"), F.max("text").alias("most"))
-             .where((F.col("least") == F.col("most")) & (F.col("pages") >= same_pages)))
+             .where((F.col("least") == F.col("most")) & (F.col("pages") >= host_pages)))
     template = (places.join(fixed, ["scope", "place"]).groupBy("scope").agg(F.collect_set("slot").alias("template")))
     hosts = common.where(F.col("scope") != ALL_HOSTS).select(
         F.col("scope").alias("host"),

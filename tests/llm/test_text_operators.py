@@ -260,6 +260,12 @@ def test_one_article_under_many_addresses_stays(spark):
     assert set(main_texts(spark, [(f"http://one.x/{i}", page.format(i)) for i in range(250)])) == {"Title\nText"}
 
 
+def test_small_hosts_have_wrappers_of_their_own(spark):
+    pages = [(f"http://h{h}.x/{i}", f"<div>Welcome to h{h}</div><h1>Title {h} {i}</h1><p>Text {i}</p>")
+             for h in range(4) for i in range(6)]
+    assert main_texts(spark, pages) == [f"Title {h} {i}\nText {i}" for h in range(4) for i in range(6)]
+
+
 def test_tree_matching_aligns_shifted_trees():
     score, pairs = html_text.match_trees({"body": {"nav": {}, "div.a": {"p": {}}}}, {"body": {"div.b": {"p": {}}, "p": {}}})
     assert ("body/div.a/p", "body/div.b/p") in pairs and score == 7
