@@ -25,11 +25,16 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "video",
           "audio", "form", "button", "select", "textarea", "fieldset", "dialog"}
 AROUND = {"nav", "footer", "aside", "menu"}
-# Words in a class, id or role that name parts of a page beside its article.
-SIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+# Whole class names, ids and roles of parts of a page beside its article.
+SIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
               "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav",
               "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies",
-              "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+              "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+              "ad-banner", "ad-container", "ad-slot", "ad-unit", "adsbygoogle", "comment-list", "comments-area",
+              "cookie-banner", "cookie-consent", "cookie-notice", "disqus_thread", "footer-widgets", "main-menu",
+              "main-nav", "main-navigation", "nav-menu", "page-footer", "related-articles", "related-posts",
+              "search-form", "share-buttons", "site-footer", "site-header", "site-navigation", "social-links",
+              "social-share", "widget-area"}
 # Start tags that end an open element of the second set's names.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -41,23 +46,36 @@ class PageBlocks(HTMLParser):
 
     A slot is the path of block elements with their classes that leads to a text. ``side``
     says that the path leaves the article: menus, footers, adverts, comments and the like.
+    A part that holds the page's main element or its only articles is not beside them,
+    whatever its name.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, name in the slot ("" for inline ones), side, in an article, unseen.
-        self.open: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+        # Open elements: tag, name in the slot ("" for inline ones), side parts around, in an article, unseen.
+        # A side part has a number, below zero if its tag makes it one and above if its name does.
+        self.open: list[tuple[str, str, frozenset[int], bool, bool]] = [("", "", frozenset(), False, False)]
         self.slot, self.text, self.blocks = "", [], []
+        self.sides, self.around_main, self.around_articles = 0, frozenset(), []
         self.feed(html)
         self.close()
         self._end_block()
+        self._settle_sides()
+
+    def _settle_sides(self) -> None:
+        """Replace the side parts around each block by whether it is beside the article."""
+        around = [sides - self.around_main for sides in self.around_articles]
+        # If every article is in a side part, it may be a comment or the page's own: all texts count alike.
+        unsure = frozenset() if not all(around) else frozenset(n for sides in around for n in sides if n > 0)
+        self.blocks = [(slot, bool(sides - self.around_main - unsure), article and unsure.isdisjoint(sides), text)
+                       for slot, sides, article, text in self.blocks]
 
     def _end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                _, _, side, article, _ = self.open[-1]
-                self.blocks.append((self.slot, side, article, text))
+                _, _, sides, article, _ = self.open[-1]
+                self.blocks.append((self.slot, sides, article, text))
             self.text = []
 
     def _enter(self) -> None:
@@ -78,8 +96,8 @@ class PageBlocks(HTMLParser):
             elif tag == "hr":
                 self._end_block()
             if tag not in VOID:
-                _, _, side, article, unseen = self.open[-1]
-                self.open.append((tag, "", side, article, unseen))
+                _, _, sides, article, unseen = self.open[-1]
+                self.open.append((tag, "", sides, article, unseen))
             return
         ends = CLOSES.get(tag, {"p"})
         for depth in range(len(self.open) - 1, 0, -1):
@@ -89,13 +107,21 @@ class PageBlocks(HTMLParser):
             if self.open[depth][1] and self.open[depth][0] not in ("p", *ends):
                 break
         self._end_block()
-        _, _, side, article, unseen = self.open[-1]
-        words = sorted({w for k, v in attrs if k in ("class", "id", "role") and v
-                        for w in _NAME_WORD.findall(v.lower())})
-        side = (side or tag in AROUND or not SIDE_WORDS.isdisjoint(words)
-                or tag == "header" and not article)
+        _, _, sides, article, unseen = self.open[-1]
+        names = [v.lower() for k, v in attrs if k in ("class", "id", "role") and v]
+        words = sorted({w for v in names for w in _NAME_WORD.findall(v)})
+        if tag == "main":
+            self.around_main |= sides
+        if tag in ("article", "main"):
+            self.around_articles.append(sides)
+        elif tag in AROUND or tag == "header" and not article:
+            self.sides += 1
+            sides |= {-self.sides}
+        elif tag not in ("html", "body") and any(not SIDE_NAMES.isdisjoint(v.split()) for v in names):
+            self.sides += 1
+            sides |= {self.sides}
         name = ".".join([tag, *words])
-        self.open.append((tag, name, side, article or tag in ("article", "main"), unseen or tag in UNSEEN))
+        self.open.append((tag, name, sides, article or tag in ("article", "main"), unseen or tag in UNSEEN))
         self._enter()
 
     def handle_endtag(self, tag: str) -> None:

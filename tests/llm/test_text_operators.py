@@ -266,6 +266,20 @@ def test_small_hosts_have_wrappers_of_their_own(spark):
     assert main_texts(spark, pages) == [f"Title {h} {i}\nText {i}" for h in range(4) for i in range(6)]
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<body class="has-sidebar"><p>A</p><div class="sidebar">x</div>', "A"),
+    ('<body class="search"><div id="content" class="with-sidebar"><p>A</p></div>', "A"),
+    ('<main class="search-results search"><p>A</p></main>', "A"),
+    ('<div class="widget"><main><p>A</p><div class="wide ad">x</div></main></div><p>x</p>', "A"),
+    ('<div class="social"><article class="notice">A</article></div><div class="menu">x</div>', "A"),
+    ('<article>A</article><div class="related"><article>x</article></div>', "A"),
+    ('<div>A</div><aside><article>x</article></aside>', "A"),
+    ('<div>A</div><div id="comments"><article>B</article></div>', "A\nB"),
+])
+def test_names_mark_only_parts_beside_the_article(html, text):
+    assert html_text.main_text(html, set()) == text
+
+
 def test_tree_matching_aligns_shifted_trees():
     score, pairs = html_text.match_trees({"body": {"nav": {}, "div.a": {"p": {}}}}, {"body": {"div.b": {"p": {}}, "p": {}}})
     assert ("body/div.a/p", "body/div.b/p") in pairs and score == 7
