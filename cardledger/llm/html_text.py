@@ -22,8 +22,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
           "sup", "time", "tt", "u", "var", "wbr"}
-UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "video",
-          "audio", "form", "button", "select", "textarea", "fieldset", "dialog"}
+UNSEEN = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas",
+          "video", "audio", "form", "button", "select", "textarea", "fieldset", "dialog"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 AROUND = {"nav", "footer", "aside", "menu"}
 # Whole class names, ids and roles of parts of a page beside its article.
 SIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -89,7 +90,16 @@ class PageBlocks(HTMLParser):
         else:
             del self.open[depth:]
 
+    def _end_head(self) -> None:
+        """Close a head without an end tag, which ends where something begins that it cannot hold."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth][0] == "head":
+                self._leave(depth)
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE or tag in VOID:
             if tag == "br":
                 self.text.append(" ")
@@ -131,6 +141,8 @@ class PageBlocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._end_head()
         if not self.open[-1][4]:
             self.text.append(data)
 

@@ -280,6 +280,14 @@ def test_names_mark_only_parts_beside_the_article(html, text):
     assert html_text.main_text(html, set()) == text
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title><style>x</style>",
+    "<title>x</title>", "<html><head><noscript><img src=x></noscript><title>x</title></head><body>", "<head>", ""])
+def test_pages_without_optional_tags_keep_their_text(start):
+    for html in ("<p>A<p>B", "<div>A</div>B", "<b>A</b><p>B", "A<p>B"):
+        assert html_text.main_text(start + html, set()) == "A\nB"
+
+
 def test_tree_matching_aligns_shifted_trees():
     score, pairs = html_text.match_trees({"body": {"nav": {}, "div.a": {"p": {}}}}, {"body": {"div.b": {"p": {}}, "p": {}}})
     assert ("body/div.a/p", "body/div.b/p") in pairs and score == 7
