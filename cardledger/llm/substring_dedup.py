@@ -14,6 +14,7 @@ WINDOW = 13
 BYTES_AT_ONCE = 3_000_000
 BLOCK_CHARS = 12_000_000
 NO_ID = np.iinfo(np.int64).max
+NO_ID_MARK = np.iinfo(np.uint32).max
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -58,13 +59,22 @@ ENTRIES = "block bigint, hashes binary, ids binary, marks binary, counts binary,
 FOUND = "part bigint, ids binary, marks binary, counts binary, places binary"
 
 
+def _ranks(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The ids by which texts are compared: rows without an id come after all others."""
+    return np.where(marks == NO_ID_MARK, NO_ID, ids)
+
+
 def _by_text(ids: np.ndarray, marks: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
-    """Places in runs of equal id and mark, which are stored once; each place as the step from the last."""
-    begins = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])])
+    """Places in runs of equal id and mark, which are stored once; each place as the step from the last.
+
+    A step back begins a new run: there the same row occurs once more.
+    """
+    begins = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])
+                                  | (places[1:] < places[:-1])])
     steps = np.diff(places, prepend=0)
     steps[begins] = places[begins]
     small = steps.max() < 1 << 16
-    return (ids[begins].astype(np.int64).tobytes(), marks[begins].astype(np.uint8).tobytes(),
+    return (ids[begins].astype(np.int64).tobytes(), marks[begins].astype(np.uint32).tobytes(),
             np.diff(np.r_[begins, len(ids)]).astype(np.int32).tobytes(),
             steps.astype(np.uint16 if small else np.uint32).tobytes())
 
@@ -75,7 +85,7 @@ def _all_places(ids: bytes, marks: bytes, counts: bytes, places: bytes) -> tuple
     n = int(counts.sum())
     total = np.cumsum(np.frombuffer(places, np.uint16 if len(places) == 2 * n else np.uint32), dtype=np.int64)
     before = np.r_[0, total][np.cumsum(counts) - counts]
-    return (np.repeat(np.frombuffer(ids, np.int64), counts), np.repeat(np.frombuffer(marks, np.uint8), counts),
+    return (np.repeat(np.frombuffer(ids, np.int64), counts), np.repeat(np.frombuffer(marks, np.uint32), counts),
             (total - np.repeat(before, counts)).astype(np.int32))
 
 
@@ -87,11 +97,13 @@ def _windows_by_block(blocks: int, window: int):
     phrase that a third of all documents hold loads its block with one entry a batch.
     """
     def entries(ids: list, marks: list, texts: list) -> list[tuple]:
-        order = np.argsort(np.array(ids), kind="stable")
-        ids, marks = np.array(ids)[order], np.array(marks)[order]
+        ids, marks = np.array(ids), np.array(marks)
+        order = np.argsort(_ranks(ids, marks), kind="stable")
+        ids, marks = ids[order], marks[order]
+        ranks = _ranks(ids, marks)
         hashes, owner, places = window_hashes([texts[i] for i in order], window)
         _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
-        repeated = ids[owner] > ids[owner[first]][group]
+        repeated = ranks[owner] > ranks[owner[first]][group]
         out = []
         if repeated.any():
             known = owner[repeated]
@@ -140,7 +152,7 @@ def _repeated_in_block(parts: int):
         if hashes:
             h, columns = np.concatenate(hashes), [np.concatenate(c) for c in zip(*indexed)]
             order = np.argsort(h)
-            h, i = h[order], columns[0][order]
+            h, i = h[order], _ranks(*columns[:2])[order]
             starts = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
             smallest = np.repeat(np.minimum.reduceat(i, starts), np.diff(np.r_[starts, len(h)]))
             found = order[i > smallest]
@@ -165,8 +177,9 @@ def _cut_texts(window: int):
         places: dict[tuple[int, int], list] = {}
         for r in found.to_pylist():
             cuts = np.cumsum(np.frombuffer(r["counts"], np.int32))[:-1]
+            keys = np.frombuffer(r["ids"], np.int64).tolist(), np.frombuffer(r["marks"], np.uint32).tolist()
             pieces = np.split(_all_places(r["ids"], r["marks"], r["counts"], r["places"])[2], cuts)
-            for text, piece in zip(zip(np.frombuffer(r["ids"], np.int64).tolist(), r["marks"]), pieces):
+            for text, piece in zip(zip(*keys), pieces):
                 places.setdefault(text, []).append(piece)
         kept_text, n_words, spans = [], [], []
         keys = zip(texts["order"].to_pylist(), texts["mark"].to_pylist())
@@ -208,10 +221,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     factors, so the spans do not depend on how factors are chosen. Blocks and text groups
     are sized by the corpus's length; texts travel once, phrases as hashes.
     """
-    # A row without an id comes last. The mark tells apart rows that repeat an id with another text.
+    # The mark tells apart rows that repeat an id with another text. A row without an id has a mark
+    # of its own, and a hash of its text for an id.
+    text_hash = F.xxhash64(text_col)
     picked = docs.select(
-        F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("order"),
-        F.pmod(F.xxhash64(text_col), F.lit(256)).cast("int").alias("mark"), F.col(text_col).alias("text"))
+        F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(id_col), text_hash).alias("order"),
+        F.when(F.col(id_col).isNull(), NO_ID_MARK).otherwise(F.pmod(text_hash, F.lit(NO_ID_MARK))).alias("mark"),
+        F.col(text_col).alias("text"))
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
     found = (picked.select("order", "mark", "text").mapInArrow(_windows_by_block(blocks, window), ENTRIES)

@@ -110,6 +110,17 @@ def test_repeated_passages(docs, rows, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_rows_lose_the_same_passages(spark):
+    rng = random.Random(5)
+    passage = " ".join(rng.choices(VOCABULARY, k=20))
+    rows = [(1, passage), *[(2, f"a b {passage} c")] * 3, *[(None, f"d {passage}")] * 3]
+    rows += [(i, " ".join(f"{i}x{k}" for k in range(n)) + f" {passage}") for i in (None, 3) for n in range(300)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    got = [(r.doc_id, r.kept_text) for r in substring_dedup.remove_repeated_passages(table).collect()]
+    expected = [(i, t if i == 1 else " ".join(t.replace(passage, "").split())) for i, t in rows]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_benchmark_items_in_documents(spark, docs, rows, nothing):
     items = [(1, rows[1][1].upper()), (2, "never seen words in a row here"), (3, None), (4, "")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
