@@ -137,6 +137,16 @@ def test_benchmark_items_in_documents(spark, docs, rows, nothing):
     assert contamination.contained_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_inside_longer_documents(spark):
+    docs = spark.createDataFrame([(1, "So it is: Forty-two, he said, and left."), (2, "forty"), (3, "two forty"),
+                                  (4, "Forty two"), (5, None)], "doc_id int, text string")
+    items = [(1, "forty two"), (2, "Forty!"), (3, "is forty two he"), (4, "it is forty two he said"), (5, "he left")]
+    for chosen, expected in ((items, {(1, 1), (4, 1), (1, 2), (2, 2), (3, 2), (4, 2), (1, 3), (1, 4)}),
+                             (items[2:3], {(1, 3)})):
+        benchmark = spark.createDataFrame(chosen, "item_id int, text string")
+        assert {(r.doc_id, r.item_id) for r in contamination.contained_items(docs, benchmark).collect()} == expected
+
+
 def test_url_rules(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "a.net", "/en/")]
     urls = ["http://A.NET/en/x?q", "http://b.a.net/en", "https://net/", "http://xnet/", "http://a.net", None, "net/",
