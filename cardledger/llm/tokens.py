@@ -2,13 +2,14 @@
 
 Byte-level BPE never merges a visible character with the white space after it, so
 a text can be cut before every blank or line break that follows a visible
-character, and the pieces encoded alone. Each worker remembers the ids of the
+character, and the pieces encoded alone, unless it holds a special token. Each worker remembers the ids of the
 pieces it met lately and asks the tokenizer only for new ones.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,7 @@ def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 class WordEncoder:
     """Encodes texts to token ids.
 
-    Special tokens are never added, and their strings in a text are ordinary text.
+    Special tokens are never added, but their strings in a text get their ids.
     A None text has no ids.
     """
 
@@ -36,10 +37,14 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # A cut can go through a special token, but not through its longest part without white space.
+        parts = [max(token.content.split(), key=len, default="")
+                 for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, parts)) if parts else r"(?!)")
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         # A piece stands for blank + piece, or for itself if it starts with a line break.
-        # None marks a piece that ends in white space: the cut after it would be wrong.
+        # None marks a piece that ends in white space, where the cut after it would be wrong, or
+        # that may hold a special token: its text is encoded whole.
         self.recent: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
         self.marks: dict[str, bytes] = {"": b""}
@@ -59,7 +64,7 @@ class WordEncoder:
                 continue
             if piece in older:
                 recent[piece] = older[piece]
-            elif not piece or piece[-1].isspace():
+            elif not piece or piece[-1].isspace() or self.special.search(piece):
                 recent[piece] = None
             elif (word := piece.rstrip(CLOSING_MARKS)) != piece and word.isalpha():
                 marked.append((piece, word))

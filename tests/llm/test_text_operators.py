@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cardledger.llm import (contamination, exact_dedup, html_text, packing, simhash, substring_dedup, token_files,
                             toxicity, url_filter, warc)
@@ -170,16 +171,17 @@ def test_filter_cascade_is_exact(spark):
 def test_encoder_equals_tokenizer(rows):
     import pyarrow as pa
 
-    encode = encoder(default_tokenizer_path())
-    texts = [t for _, t in rows] + ["a   b  ", " a", "a\n b", "\n\n\nabc\n\n\ndef\n", "it's 'll, (x). <|endoftext|>"]
+    encode, fresh = encoder(default_tokenizer_path()), Tokenizer.from_file(default_tokenizer_path())
+    texts = [t for _, t in rows] + ["a   b  ", " a", "a\n b", "\n\n\nabc\n\n\ndef\n", "it's 'll, (x). <|endoftext|>",
+                                  "a<|endoftext|>\n b <|endoftext|>, c", "<|endoftext|>"]
     ids, bounds = encode.encode(pa.array(texts, pa.string()))
     for k, t in enumerate(texts):
         assert ids[bounds[k]:bounds[k + 1]].tolist() == \
-            encode.tokenizer.encode(t or "", add_special_tokens=False).ids
+            fresh.encode(t or "", add_special_tokens=False).ids
 
 
 def expected_ids(rows, end):
-    tokenizer = encoder(default_tokenizer_path()).tokenizer
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for i, t in rows}
 
 
