@@ -19,10 +19,13 @@ OPEN_PIECES = 4_096
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold: tokens, pieces, and tokens that bear loss."""
+    """What one sequence may hold: tokens, pieces, and tokens that bear loss.
+
+    A low limit on pieces leaves padding where the examples are short.
+    """
 
     tokens: int = 1024
-    segments: int = 64
+    segments: int = 1024
     loss_tokens: int = 1024
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import (contamination, exact_dedup, html_text, packing, simhash, substring_dedup,
-                            token_files, toxicity, url_filter, warc)
+from cardledger.llm import (contamination, exact_dedup, html_text, packing, prefix_tokens, ranked_search, simhash,
+                            substring_dedup, token_files, toxicity, url_filter, warc)
 from cardledger.llm.tokens import default_tokenizer_path
 
 URL_RULES = [
@@ -89,3 +89,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = html_text.extract_text(_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it is over 2048 tokens long."""
+    counted = prefix_tokens.count_tokens(_table(spark, folder, "documents"),
+                                         default_tokenizer_path("word_bpe_49k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return ranked_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

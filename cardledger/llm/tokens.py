@@ -1,23 +1,13 @@
-"""Token ids of whole texts, fast enough for a corpus whose words recur.
-
-Byte-level BPE never merges a visible character with the white space after it, so
-a text can be cut before every blank or line break that follows a visible
-character, and the pieces encoded alone, unless it holds a special token. Each worker remembers the ids of the
-pieces it met lately and asks the tokenizer only for new ones.
-"""
+"""Token ids of whole texts by the byte-level BPE vocabularies of the tokenizers library."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-REMEMBERED_PIECES = 300_000
-CLOSING_MARKS = ".,;:!?#%&$*|"
 
 
 def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -25,99 +15,78 @@ def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
-    """Encodes texts to token ids.
+def load_tokenizer(path: str):
+    """The tokenizers library's tokenizer of a file, kept to the task's own core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def byte_letters() -> list[str]:
+    """The visible letter by which byte-level vocabularies write each byte.
+
+    Visible Latin-1 characters stand for their own bytes; the others, in order, for the
+    letters from U+0100 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return [chr(b) if b in visible else chr(256 + others.index(b)) for b in range(256)]
+
+
+class TokenEncoder:
+    """Encodes texts to the ids that the tokenizers library gives, in about a third of its time.
 
-    Special tokens are never added, but their strings in a text get their ids.
-    A None text has no ids.
+    Special tokens are never added, but their strings in a text get their ids. A None text
+    has no ids. Where the file holds a plain byte-level BPE whose ids follow its merges,
+    tiktoken does the work on the same vocabulary; other files are left to the tokenizers
+    library, as are texts with white space runs too long for tiktoken's split pattern.
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        # A cut can go through a special token, but not through its longest part without white space.
-        parts = [max(token.content.split(), key=len, default="")
-                 for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, parts)) if parts else r"(?!)")
+        self.tokenizer = load_tokenizer(path)
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        # A piece stands for blank + piece, or for itself if it starts with a line break.
-        # None marks a piece that ends in white space, where the cut after it would be wrong, or
-        # that may hold a special token: its text is encoded whole.
-        self.recent: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-
-    def _plain(self, strings: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
-
-    def _known(self, pieces: list[str]) -> list[bytes | None]:
-        """The ids of each piece, from memory or else from the tokenizer."""
-        if len(self.recent) > REMEMBERED_PIECES:
-            self.recent, self.older = {}, self.recent
-        recent, older = self.recent, self.older
-        new, marked = {}, []
-        for piece in pieces:
-            if piece in recent:
-                continue
-            if piece in older:
-                recent[piece] = older[piece]
-            elif not piece or piece[-1].isspace() or self.special.search(piece):
-                recent[piece] = None
-            elif (word := piece.rstrip(CLOSING_MARKS)) != piece and word.isalpha():
-                marked.append((piece, word))
-                if word in older:
-                    recent[word] = older[word]
-                elif word not in recent:
-                    new[word] = None
-            else:
-                new[piece] = None
-        recent.update(zip(new, self._plain([p if p[0] == "\n" else " " + p for p in new])))
-        for piece, word in marked:
-            closing = piece[len(word):]
-            if closing not in self.marks:
-                self.marks[closing] = self._plain([closing])[0]
-            recent[piece] = recent[word] + self.marks[closing]
-        return list(map(recent.__getitem__, pieces))
+        self.fast = self._same_vocabulary(json.loads(self.tokenizer.to_str()))
+
+    def _same_vocabulary(self, spec: dict):
+        import tiktoken
+
+        model, split = spec["model"], spec["pre_tokenizer"] or {}
+        vocab = model.get("vocab", {})
+        if not (model["type"] == "BPE" and spec["normalizer"] is None and split.get("type") == "ByteLevel"
+                and split["use_regex"] and not split["add_prefix_space"]
+                and not any(model.get(k) for k in ("dropout", "ignore_merges", "continuing_subword_prefix",
+                                                   "end_of_word_suffix"))
+                and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])):
+            return None
+        made = [vocab["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        if any(a >= b for a, b in zip(made, made[1:])):
+            return None
+        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocab.items() if token not in special}
+        # The split pattern of byte-level BPE.
+        pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+        return tiktoken.Encoding("same", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+    def _ids(self, text: str | None) -> np.ndarray:
+        if not text:
+            return np.empty(0, "<u4")
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # white space beyond the pattern's reach
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's ids begin (one more entry at the end)."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if not len(texts):
-            return np.empty(0, "<u4"), np.zeros(1, np.int64)
-        # A line break is put before each text, so that its first word gets no blank.
-        line_break, nothing = (pa.scalar(x, pa.large_string()) for x in ("\n", ""))
-        spaced = pc.replace_substring(texts, "\n", " \n")
-        cut = pc.split_pattern(pc.binary_join_element_wise(line_break, spaced, nothing), " ")
-        first = cut.offsets.to_numpy().astype(np.int64)
-        pieces = cut.values.dictionary_encode()
-        ids = self._known(pieces.dictionary.to_pylist())
-        at = pieces.indices.to_numpy()
-        size = np.fromiter((0 if x is None else len(x) // 4 for x in ids), np.int64, len(ids))
-        source = np.cumsum(size) - size
-        flat = np.frombuffer(b"".join(x for x in ids if x), "<u4")
-        sizes = size[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        out = flat[np.repeat(source[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        starts = ends[first]
-        unsafe = np.add.reduceat(np.fromiter((x is None for x in ids), bool, len(ids))[at], first[:-1])
-        parts, bounds = [], np.diff(starts) - 1
-        whole = np.flatnonzero(unsafe)
-        if not len(whole):
-            keep = np.ones(len(out), bool)
-            keep[starts[:-1]] = False
-            return out[keep], np.concatenate([[0], np.cumsum(bounds)])
-        again = dict(zip(whole.tolist(), self._plain(texts.take(pa.array(whole)).to_pylist())))
-        for k in range(len(texts)):
-            part = np.frombuffer(again[k], "<u4") if k in again else out[starts[k] + 1:starts[k + 1]]
-            parts.append(part)
-            bounds[k] = len(part)
-        return np.concatenate(parts), np.concatenate([[0], np.cumsum(bounds)])
+        ids = [self._ids(text) for text in texts.to_pylist()]
+        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int64)
+        return np.concatenate([np.empty(0, "<u4"), *ids]).astype("<u4", copy=False), bounds
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a vocabulary file; its memory outlasts a task."""
-    return WordEncoder(path)
+def encoder(path: str) -> TokenEncoder:
+    """The worker's encoder for a vocabulary file; it outlasts a task."""
+    return TokenEncoder(path)

@@ -180,6 +180,21 @@ def test_encoder_equals_tokenizer(rows):
             fresh.encode(t or "", add_special_tokens=False).ids
 
 
+def test_white_space_beyond_the_split_pattern_is_encoded():
+    import pyarrow as pa
+
+    encode, fresh = encoder(default_tokenizer_path()), Tokenizer.from_file(default_tokenizer_path())
+    text = "a" + " " * 300_000 + "b<|endoftext|>"
+    assert encode.encode(pa.array([text]))[0].tolist() == fresh.encode(text, add_special_tokens=False).ids
+
+
+def test_short_examples_pack_without_padding(spark):
+    docs = spark.createDataFrame([(i, "a b c d") for i in range(5000)], "doc_id bigint, text string").coalesce(1)
+    packed = packing.pack_documents(docs, default_tokenizer_path(), packing.Limits(tokens=1024))
+    lengths = [r["sum(length)"] for r in packed.groupBy("sequence_id").sum("length").collect()]
+    assert sum(lengths) == 25_000 and all(n == 1024 or n & n - 1 == 0 for n in lengths)
+
+
 def expected_ids(rows, end):
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for i, t in rows}
