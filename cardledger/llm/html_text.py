@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 import xxhash
@@ -19,13 +21,18 @@ HOST_PAGES = 5
 ALL_HOSTS = "*"
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
-          "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
-          "sup", "time", "tt", "u", "var", "wbr"}
+# Elements that stand on lines of their own; all others are part of the text around them.
+BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir",
+          "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "frameset", "h1", "h2", "h3", "h4",
+          "h5", "h6", "head", "header", "hgroup", "html", "legend", "li", "listing", "main", "menu", "nav", "ol",
+          "optgroup", "option", "p", "plaintext", "pre", "search", "section", "summary", "table", "tbody", "td",
+          "tfoot", "th", "thead", "title", "tr", "ul", "xmp"}
 UNSEEN = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas",
-          "video", "audio", "form", "button", "select", "textarea", "fieldset", "dialog"}
+          "video", "audio", "button", "select", "textarea", "fieldset", "dialog", "label", "rp"}
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
-AROUND = {"nav", "footer", "aside", "menu"}
+AROUND = {"nav", "footer", "aside", "menu", "form"}
+# Blocks nested deeper than this share the slot of the one at this depth.
+SLOT_DEPTH = 100
 # Whole class names, ids and roles of parts of a page beside its article.
 SIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
               "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav",
@@ -39,6 +46,8 @@ SIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "b
 # Start tags that end an open element of the second set's names.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
+# How names of reader comments begin.
+COMMENT_NAME = re.compile(r"(?:comments?|commentlist|commentform|respond|disqus)(?![a-z])")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
@@ -46,9 +55,10 @@ class PageBlocks(HTMLParser):
     """Cuts a page into blocks: ``(slot, side, in_article, text)`` in page order.
 
     A slot is the path of block elements with their classes that leads to a text. ``side``
-    says that the path leaves the article: menus, footers, adverts, comments and the like.
-    A part that holds the page's main element or its only articles is not beside them,
-    whatever its name.
+    says that the path leaves the article: menus, footers, adverts, forms, comments and the
+    like. A part that holds the page's main element or its only articles is not beside them,
+    whatever its name, nor is a form with an article or most of the page's text, or a part
+    whose name only begins like that of comments and that holds the page's title.
     """
 
     def __init__(self, html: str):
@@ -58,6 +68,7 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, str, frozenset[int], bool, bool]] = [("", "", frozenset(), False, False)]
         self.slot, self.text, self.blocks = "", [], []
         self.sides, self.around_main, self.around_articles = 0, frozenset(), []
+        self.forms, self.comments = set(), set()  # side parts that may hold the article after all
         self.feed(html)
         self.close()
         self._end_block()
@@ -65,6 +76,11 @@ class PageBlocks(HTMLParser):
 
     def _settle_sides(self) -> None:
         """Replace the side parts around each block by whether it is beside the article."""
+        length: Counter[int] = Counter()
+        for _, sides, _, text in self.blocks:
+            length.update(dict.fromkeys(sides & self.forms, len(text)))
+        most = sum(len(text) for *_, text in self.blocks) / 2
+        self.around_main |= {n for n in self.forms if length[n] > most}
         around = [sides - self.around_main for sides in self.around_articles]
         # If every article is in a side part, it may be a comment or the page's own: all texts count alike.
         unsure = frozenset() if not all(around) else frozenset(n for sides in around for n in sides if n > 0)
@@ -80,7 +96,7 @@ class PageBlocks(HTMLParser):
             self.text = []
 
     def _enter(self) -> None:
-        self.slot = "/".join(name for _, name, *_ in self.open if name)
+        self.slot = "/".join(islice((name for _, name, *_ in self.open if name), SLOT_DEPTH))
 
     def _leave(self, depth: int) -> None:
         if any(name for _, name, *_ in self.open[depth:]):
@@ -100,14 +116,14 @@ class PageBlocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._end_head()
-        if tag in INLINE or tag in VOID:
+        if tag not in BLOCKS:
             if tag == "br":
                 self.text.append(" ")
             elif tag == "hr":
                 self._end_block()
             if tag not in VOID:
                 _, _, sides, article, unseen = self.open[-1]
-                self.open.append((tag, "", sides, article, unseen))
+                self.open.append((tag, "", sides, article, unseen or tag in UNSEEN))
             return
         ends = CLOSES.get(tag, {"p"})
         for depth in range(len(self.open) - 1, 0, -1):
@@ -122,14 +138,25 @@ class PageBlocks(HTMLParser):
         words = sorted({w for v in names for w in _NAME_WORD.findall(v)})
         if tag == "main":
             self.around_main |= sides
+        if tag == "h1":
+            self.around_main |= sides & self.comments
         if tag in ("article", "main"):
             self.around_articles.append(sides)
+            self.around_main |= sides & self.forms
+        elif len(sides) == SLOT_DEPTH:
+            pass  # beside the article many times over
         elif tag in AROUND or tag == "header" and not article:
             self.sides += 1
             sides |= {-self.sides}
-        elif tag not in ("html", "body") and any(not SIDE_NAMES.isdisjoint(v.split()) for v in names):
-            self.sides += 1
-            sides |= {self.sides}
+            if tag == "form":
+                self.forms.add(-self.sides)
+        elif tag not in ("html", "body"):
+            words_of_names = [w for v in names for w in v.split()]
+            if not SIDE_NAMES.isdisjoint(words_of_names) or any(map(COMMENT_NAME.match, words_of_names)):
+                self.sides += 1
+                sides |= {self.sides}
+                if SIDE_NAMES.isdisjoint(words_of_names):
+                    self.comments.add(self.sides)
         name = ".".join([tag, *words])
         self.open.append((tag, name, sides, article or tag in ("article", "main"), unseen or tag in UNSEEN))
         self._enter()
@@ -241,13 +268,12 @@ def learn_wrappers(pages: DataFrame, host_pages: int = HOST_PAGES) -> DataFrame:
 def main_text(html: str | None, template: set[str]) -> str:
     """The blocks of a page outside its template, one to a line.
 
-    If the page marks an article, only blocks in it count. An article that is template
-    throughout is one that all pages of the host repeat, and stays whole.
+    If the page marks an article, all of it counts and nothing else: what other pages
+    repeat there, such as an author or a heading, is content.
     """
     blocks = [b for b in PageBlocks(html or "").blocks if not b[1]]
-    inside = [b for b in blocks if b[2]]
-    own = [b for b in inside or blocks if b[0] not in template]
-    return "\n".join(text for *_, text in own or inside)
+    own = [b for b in blocks if b[2]] or [b for b in blocks if b[0] not in template]
+    return "\n".join(text for *_, text in own)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -18,9 +18,9 @@ NO_ID_MARK = np.iinfo(np.uint32).max
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-# Fixed random odd numbers: one for each byte value, one as the base of the powers.
-_BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE, _STEP, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
+# Fixed random numbers: two for each byte value, for two hashes that know nothing of each other.
+_BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, (2, 256), dtype=np.uint64)
+_PLACE, _STEP, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -29,30 +29,37 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def window_hashes(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A 64-bit hash of every run of ``window`` words, with its text's number and its place there."""
+def window_hashes(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of every run of ``window`` words, with its text's number and its place there.
+
+    A word's hash is the sum of a random number for each of its bytes at its place, so no
+    pattern of letters makes two words alike.
+    """
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     space = _SPACE[data]
     begins = np.flatnonzero(~space & np.r_[True, space[:-1]])
     nothing = np.empty(0, np.int64)
     if len(begins) < window:
-        return np.empty(0, np.uint64), nothing, nothing
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), nothing, nothing
     ends = np.flatnonzero(space & np.r_[False, ~space[:-1]])
-    powers = np.cumprod(np.full(int((ends - begins).max()) + 1, _BASE, np.uint64))
     visible = np.flatnonzero(~space)
     lengths = ends - begins
     within = np.arange(len(visible)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    words = _mixed(np.add.reduceat(_BYTE_CODES[data[visible]] * powers[within], np.cumsum(lengths) - lengths))
-    n = len(words) - window + 1
-    hashes = np.zeros(n, np.uint64)
-    for i in range(window):
-        hashes = hashes * _STEP + words[i:i + n]
+    place = within.astype(np.uint64) * _PLACE
+    n = len(begins) - window + 1
+    both = []
+    for codes in _BYTE_CODES:
+        words = _mixed(np.add.reduceat(_mixed(codes[data[visible]] + place), np.cumsum(lengths) - lengths))
+        hashes = np.zeros(n, np.uint64)
+        for i in range(window):
+            hashes = hashes * _STEP + words[i:i + n]
+        both.append(hashes)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     owner = np.searchsorted(text_ends, begins, side="right")
     inside = np.flatnonzero(owner[:n] == owner[window - 1:])
     first_word = np.searchsorted(begins, text_ends - np.array([len(t) + 1 for t in texts]))
     owner = owner[inside]
-    return _mixed(hashes[inside]), owner, inside - first_word[owner]
+    return _mixed(both[0][inside]), _mixed(both[1][inside]), owner, inside - first_word[owner]
 
 
 ENTRIES = "block bigint, hashes binary, ids binary, marks binary, counts binary, places binary"
@@ -101,15 +108,15 @@ def _windows_by_block(blocks: int, window: int):
         order = np.argsort(_ranks(ids, marks), kind="stable")
         ids, marks = ids[order], marks[order]
         ranks = _ranks(ids, marks)
-        hashes, owner, places = window_hashes([texts[i] for i in order], window)
+        spread, hashes, owner, places = window_hashes([texts[i] for i in order], window)
         _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
         repeated = ranks[owner] > ranks[owner[first]][group]
         out = []
         if repeated.any():
             known = owner[repeated]
             out.append((int(ids[0] % blocks), b"", *_by_text(ids[known], marks[known], places[repeated])))
-        hashes, owner, places = hashes[~repeated], owner[~repeated], places[~repeated]
-        block = (hashes % np.uint64(blocks)).astype(np.int64)
+        spread, hashes, owner, places = (x[~repeated] for x in (spread, hashes, owner, places))
+        block = (spread % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
             if len(part):
@@ -219,7 +226,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     blocks, and a factor is a longest run of places whose phrases the index holds for a
     smaller id. Every phrase is looked up, also those that span the boundary of two
     factors, so the spans do not depend on how factors are chosen. Blocks and text groups
-    are sized by the corpus's length; texts travel once, phrases as hashes.
+    are sized by the corpus's length; texts travel once, phrases as hashes. One hash chooses
+    the block and another tells the phrases there apart. A block holds about two million
+    phrases however large the corpus, so two of them are taken for one about once in 10^13.
     """
     # The mark tells apart rows that repeat an id with another text. A row without an id has a mark
     # of its own, and a hash of its text for an id.

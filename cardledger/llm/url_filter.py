@@ -6,7 +6,6 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +37,7 @@ def path_of(url: Column) -> Column:
 
 
 def candidate_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Every rule text that could fit a URL, longest first.
+    """Every rule text that could fit a URL.
 
     These are the host and its parent domains, each with the path's beginnings of the
     lengths that listed rules have.
@@ -46,45 +45,53 @@ def candidate_keys(host: Column, path: Column, path_lengths: list[int]) -> Colum
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths])
-    keys = F.flatten(F.transform(domains, lambda d: F.transform(
-        F.filter(starts, lambda s: s.isNotNull()), lambda s: F.concat(d, s))))
-    return F.array_sort(keys, lambda a, b: F.when(F.length(a) > F.length(b), -1)
-                        .when(F.length(a) < F.length(b), 1).when(a < b, -1).when(a > b, 1).otherwise(0))
+    lengths = F.filter(F.array(*map(F.lit, path_lengths)), lambda n: n <= F.length(path))
+    return F.flatten(F.transform(domains, lambda d: F.transform(
+        lengths, lambda n: F.concat(d, F.substring(path, F.lit(1), n)))))
 
 
-def _positions(key: Column, level: int, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level * HASHES + i)), F.lit(bits)) for i in range(HASHES)]
+def _position(key: Column, number: Column, bits: int) -> Column:
+    """Where the filter has its ``number``-th bit for a key."""
+    return F.pmod(F.xxhash64(key, number), F.lit(bits))
 
 
 @dataclass(frozen=True)
 class BloomLevel:
-    """One filter: its bits as 64-bit words, inlined into the query as a constant."""
+    """One filter: its bits as hexadecimal digits, inlined into the query as one constant."""
 
     level: int
-    words: list[int]
+    digits: bytes
 
     def might_hold(self, key: Column) -> Column:
-        words = F.lit(np.array(self.words, dtype=np.int64))
-        hits = [F.getbit(F.element_at(words, (F.floor(p / 64) + 1).cast("int")), (p % 64).cast("int")) == 1
-                for p in _positions(key, self.level, 64 * len(self.words))]
-        return reduce(lambda a, b: a & b, hits)
+        digits, bits = F.lit(self.digits), 4 * len(self.digits)
+
+        def is_set(number: Column) -> Column:
+            at = _position(key, number, bits)
+            code = F.ascii(F.substring(digits, F.shiftright(at, 2).cast("int") + 1, F.lit(1)).cast("string"))
+            return F.getbit(code - F.when(code > 57, 55).otherwise(48), (3 - at % 4).cast("int")) == 1
+
+        return F.forall(F.array(*[F.lit(self.level * HASHES + i) for i in range(HASHES)]), is_set)
+
+
+def filter_bytes(keys: int) -> int:
+    """The size of a filter of so many keys."""
+    return 16 * math.ceil(keys * BITS_PER_KEY / 64)
 
 
 def build_level(keys: DataFrame, level: int) -> BloomLevel | None:
     """A filter of the ``key`` column's values; None without any."""
-    n = keys.count()
-    if not n:
+    size = filter_bytes(keys.count())
+    if not size:
         return None
-    words = math.ceil(n * BITS_PER_KEY / 64)
-    if words * 8 > MOST_FILTER_BYTES:
-        raise ValueError(f"a filter of {n} keys is over {MOST_FILTER_BYTES} bytes: split the list by host")
-    at = keys.select(F.explode(F.array(*_positions(F.col("key"), level, 64 * words))).alias("bit"))
-    rows = (at.groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("bit") % 64).cast("int")))
-                 .alias("value")).collect())
-    filled = dict((r.word, r.value) for r in rows)
-    return BloomLevel(level, [filled.get(i, 0) for i in range(words)])
+    numbers = F.array(*[F.lit(level * HASHES + i) for i in range(HASHES)])
+    at = keys.select(F.explode(F.transform(numbers, lambda i: _position(F.col("key"), i, 4 * size))).alias("bit"))
+    words = (at.groupBy(F.floor(F.col("bit") / 64).alias("id"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (63 - F.col("bit") % 64).cast("int")))
+                  .alias("value")))
+    filled = keys.sparkSession.range(size // 16).join(words, "id", "left").select(
+        F.struct("id", F.lpad(F.hex(F.coalesce("value", F.lit(0))), 16, "0").alias("digits")).alias("word"))
+    digits = F.array_join(F.transform(F.array_sort(F.collect_list("word")), lambda w: w["digits"]), "")
+    return BloomLevel(level, bytes(filled.agg(digits.cast("binary")).first()[0]))
 
 
 class FilterCascade:
@@ -92,18 +99,22 @@ class FilterCascade:
 
     Level 0 holds the listed keys. Each later level holds the keys of the other side
     that the levels before let through by mistake, until there are none. A key is
-    listed if the first level that lacks it has an odd number.
+    listed if the first level that lacks it has an odd number. ``universe`` may repeat
+    keys: only those that pass the first level are brought together.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
-        listed = write_and_reread(listed.select("key").distinct(), "listed-keys")
-        others = universe.select("key").distinct().join(listed, "key", "left_anti")
+        inside = write_and_reread(listed.select("key").distinct(), "listed-keys")
         self.levels: list[BloomLevel] = []
-        inside, outside = listed, others
+        outside = None
         while (level := build_level(inside, len(self.levels))) is not None:
             self.levels.append(level)
-            wrong = write_and_reread(outside.where(level.might_hold(F.col("key"))), "false-positives")
-            inside, outside = wrong, inside
+            if outside is None:
+                passed = universe.select("key").where(level.might_hold(F.col("key"))).distinct()
+                wrong = passed.join(inside, "key", "left_anti")
+            else:
+                wrong = outside.where(level.might_hold(F.col("key")))
+            inside, outside = write_and_reread(wrong, "false-positives"), inside
 
     def holds(self, key: Column) -> Column:
         verdict = F.lit(len(self.levels) % 2 == 1)
@@ -112,31 +123,50 @@ class FilterCascade:
         return verdict
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = "allow", url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame | list[Rule], otherwise: str = "allow",
+               url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
-    The longest fitting rule decides; ``rule`` is its host and path, or NULL if none
-    fits, and then the verdict is ``otherwise``, since a URL whose keys are on no list
-    has nothing against it. A NULL URL, or one without ``://``, has an empty host and
-    path and fits no rule. Columns of these four names in ``pages`` are replaced.
+    ``rules`` has ``verdict``, ``host`` and ``path``. The longest fitting rule decides; ``rule`` is its
+    host and path, or NULL if none fits, and then the verdict is ``otherwise``, since a URL whose
+    keys are on no list has nothing against it. Of rules for the same host and path, that
+    with the greatest verdict counts. A NULL URL, or one without ``://``, has an empty host
+    and path and fits no rule. Columns of these four names in ``pages`` are replaced.
 
-    The filters cover the distinct keys of all URLs, so their answers are exact for this
-    table. Their size follows the rules, not the pages, and is checked.
+    The filters cover the keys of all URLs, so their answers are exact for this table. Each
+    task holds them whole; a list that is too long for that is joined to the URLs' keys.
     """
+    spark = pages.sparkSession
     judged = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))})
-    if not rules:
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame([(r.verdict, r.host, r.path) for r in rules],
+                                      "verdict string, host string, path string")
+    listed = write_and_reread(
+        rules.groupBy(F.concat("host", "path").alias("key"))
+        .agg(F.max("verdict").alias("verdict"), F.max(F.length("path")).alias("path_length")), "url-rules")
+    found = listed.agg(F.count("key"), F.array_sort(F.collect_set("path_length")), F.collect_set("verdict")).first()
+    n_rules, lengths, verdicts = found
+    if not n_rules:
         return judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise)})
-    lengths = sorted({len(r.path) for r in rules})
     keys = candidate_keys(F.col("host"), F.col("path"), lengths)
-    universe = write_and_reread(judged.select(F.explode(keys).alias("key")).distinct(), "url-keys")
-    spark = pages.sparkSession
-    rule, verdict = F.lit(None).cast("string"), F.lit(otherwise)
-    cascades = {}
-    for name in sorted({r.verdict for r in rules}):
-        listed = spark.createDataFrame([(r.host + r.path,) for r in rules if r.verdict == name], "key string")
-        cascades[name] = FilterCascade(listed, universe)
+    if filter_bytes(n_rules) > MOST_FILTER_BYTES:
+        return _judge_by_join(judged, listed, keys, otherwise)
+    universe = judged.select("host", "path").distinct().select(F.explode(keys).alias("key"))
+    cascades = {name: FilterCascade(listed.where(F.col("verdict") == name), universe) for name in sorted(verdicts)}
     on_a_list = lambda key: reduce(lambda a, b: a | b, [c.holds(key) for c in cascades.values()])
-    judged = judged.withColumn("rule", F.get(F.filter(keys, on_a_list), F.lit(0)))
+    fitting = F.transform(F.filter(keys, on_a_list), lambda key: F.struct((-F.length(key)).alias("order"), key.alias("key")))
+    judged = judged.withColumn("rule", F.array_min(fitting)["key"])
+    verdict = F.lit(otherwise)
     for name, cascade in cascades.items():
         verdict = F.when(F.col("rule").isNotNull() & cascade.holds(F.col("rule")), F.lit(name)).otherwise(verdict)
     return judged.withColumn("verdict", verdict)
+
+
+def _judge_by_join(judged: DataFrame, listed: DataFrame, keys: Column, otherwise: str) -> DataFrame:
+    urls = judged.select("host", "path").distinct()
+    best = (urls.select("host", "path", F.explode(keys).alias("key")).join(listed, "key").groupBy("host", "path")
+            .agg(F.min(F.struct((-F.length("key")).alias("order"), "key", "verdict")).alias("best"))
+            .select("host", "path", F.col("best.key").alias("rule"), F.col("best.verdict").alias("found")))
+    return (judged.drop("rule", "verdict").join(best, ["host", "path"], "left")
+            .withColumn("verdict", F.coalesce("found", F.lit(otherwise)))
+            .select(*[c for c in judged.columns if c not in ("rule", "verdict")], "rule", "verdict"))

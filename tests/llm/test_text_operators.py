@@ -122,6 +122,15 @@ def test_repeated_rows_lose_the_same_passages(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_words_of_patterned_letters_are_told_apart(spark):
+    # The patterns that polynomial hashes take for one another.
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = pattern.translate({97: "b", 98: "a"})
+    tail = " ".join(VOCABULARY[:12])
+    docs = spark.createDataFrame([(1, f"{pattern} {tail}"), (2, f"{other} {tail}")], "doc_id bigint, text string")
+    assert all(not r.removed for r in substring_dedup.remove_repeated_passages(docs).collect())
+
+
 def test_benchmark_items_in_documents(spark, docs, rows, nothing):
     items = [(1, rows[1][1].upper()), (2, "never seen words in a row here"), (3, None), (4, "")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
@@ -148,15 +157,36 @@ def test_short_benchmark_items_inside_longer_documents(spark):
         assert {(r.doc_id, r.item_id) for r in contamination.contained_items(docs, benchmark).collect()} == expected
 
 
-def test_url_rules(spark):
-    rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "a.net", "/en/")]
-    urls = ["http://A.NET/en/x?q", "http://b.a.net/en", "https://net/", "http://xnet/", "http://a.net", None, "net/",
-            "http://a.com/x#://net/", "x://u.net/a/://b"]
-    pages = spark.createDataFrame([(i, u, "mine") for i, u in enumerate(urls)], "page_id int, url string, rule string")
-    got = url_filter.judge_urls(pages, rules).orderBy("page_id").collect()
-    assert [r.verdict for r in got] == ["allow", "block", "block", "allow", "allow", "allow", "allow", "allow", "block"]
-    assert [r.rule for r in got] == ["a.net/en/", "net/", "net/", None, None, None, None, None, "net/"]
-    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+def judged_one_by_one(urls, rules):
+    out = []
+    for url in urls:
+        found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
+        host, path = (found[1].lower(), found[2]) if found else ("", "")
+        fits = [(-len(r.host + r.path), r.host + r.path, r.verdict) for r in rules
+                if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        out.append((host, path, *(min(fits)[1:] if fits else (None, "allow"))))
+    return out
+
+
+@pytest.mark.parametrize("filter_limit", [url_filter.MOST_FILTER_BYTES, 0])
+def test_url_rules(spark, monkeypatch, filter_limit):
+    monkeypatch.setattr(url_filter, "MOST_FILTER_BYTES", filter_limit)
+    rng = random.Random(9)
+    hosts = ["net", "a.net", "b.a.net", "x.org", "org", "y.x.org", "xnet"]
+    paths = ["/", "/en/", "/en/x", "/de/", "/de/long/path/"]
+    rules = {(h, p): url_filter.Rule(rng.choice(["allow", "block"]), h, p) for h in hosts[:5] for p in paths if rng.random() < .5}
+    rules = [*rules.values(), *(url_filter.Rule("block", f"h{i}.com", f"/{'d' * (i % 9)}/") for i in range(3000))]
+    urls = ["http://A.NET/en/x?q", "https://net/", "http://xnet/", "http://a.net", None, "net/", "", "://",
+            "http://a.com/x#://net/", "x://u.net/a/://b", "http://h7.com/ddddddd/x", "http://h7.com/dddddd/x",
+            "http://net/" + "x" * 100_000]
+    urls += [f"http://{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', 'x', '?q', '#f'])}" for _ in range(200)]
+    rows = [(i % 50 or None, u, "mine") for i, u in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, rule string")
+    got = url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict").collect()
+    expected = [(i, *found) for (i, *_), found in zip(rows, judged_one_by_one(urls, rules))]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    assert url_filter.judge_urls(pages.limit(0), rules[:4]).count() == 0
+    assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
 
 
 def test_filter_cascade_is_exact(spark):
@@ -318,6 +348,36 @@ def test_names_mark_only_parts_beside_the_article(html, text):
     assert html_text.main_text(html, set()) == text
 
 
+def test_deeply_nested_pages(spark):
+    deep = "<p>Top</p>" + "<div class=ad>" * 2_000 + "x" + "</div>" * 2_000 + "<div>" * 10_000 + "<p>Text" + "</div>" * 10_000
+    steps = "".join(f"<section>{i}" for i in range(1_500))
+    assert main_texts(spark, [("http://deep.x/", deep + f"<p>{i}") for i in range(6)]) == [f"Top\n{i}" for i in range(6)]
+    assert main_texts(spark, [("http://steps.x/", steps)]) == ["\n".join(map(str, range(1_500)))]
+
+
+def test_articles_keep_what_other_pages_of_the_host_repeat(spark):
+    page = "<nav>Home</nav><article><h1>Title {0}</h1><p>By Ann Lee</p><h2>Summary</h2><p>Text {0}</p></article>"
+    for pages in (4, 5, 30):
+        got = main_texts(spark, [(f"http://one.x/{i}", page.format(i)) for i in range(pages)])
+        assert got == [f"Title {i}\nBy Ann Lee\nSummary\nText {i}" for i in range(pages)]
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<form action=/><div><input type=hidden><h1>Title</h1><p>Long text</p></div><label>Name</label></form>",
+     "Title\nLong text"),
+    ("<form><nav>x</nav><article>A</article><p>more x than anything else</p></form>", "A"),
+    ("<p>Text of some length</p><form>Your name <input></form>", "Text of some length"),
+    *((f"<article><p>A</p><div class='{name}'>x</div></article>", "A")
+      for name in ("comment-body", "comments-section", "commentlist", "big respond")),
+    ("<article><p>A</p><div class='commentary'>B</div></article>", "A\nB"),
+    ("<div class='comments-open'><h1>A</h1><p>B</p></div>", "A\nB"),
+    ("<p>An <acronym>RFC</acronym> <nobr>is a</nobr> <ruby>text<rp>(</rp><rt>s</rt></ruby> <my-word>here</my-word>"
+     "<script>x</script>.", "An RFC is a texts here."),
+])
+def test_forms_comments_and_unknown_elements(html, text):
+    assert html_text.main_text(html, set()) == text
+
+
 @pytest.mark.parametrize("start", [
     "<html><head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title><style>x</style>",
     "<title>x</title>", "<html><head><noscript><img src=x></noscript><title>x</title></head><body>", "<head>", ""])
