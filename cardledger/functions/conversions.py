@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from cardledger.schemas import KeyedTable
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# "$" would also match before a line break at the end.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Stored in place of a missing card update time, so that any dated version wins.
 EPOCH_TEXT = "1970-01-01 00:00:00"

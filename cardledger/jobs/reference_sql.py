@@ -616,9 +616,9 @@ DELTA_BATCH_SUMMARY = "\nUNION ALL ".join(
     f"(SELECT count(*) FROM {feed} WHERE {problem}) AS problem_rows"
     for feed, staged, problem in (
         ("card_delta", f"({_long('c_number')}) IS NOT NULL", "__CARD__"),
-        ("address_delta", "trim(add_id) <> ''", "__ADDRESS__"),
-        ("cc_debit_delta", "trim(tx_id) <> ''", "__DEBIT__"),
-        ("cc_paid_delta", "trim(tx_id) <> ''", "__PAID__")))
+        ("address_delta", "add_id IS NOT NULL", "__ADDRESS__"),
+        ("cc_debit_delta", "tx_id IS NOT NULL", "__DEBIT__"),
+        ("cc_paid_delta", "tx_id IS NOT NULL", "__PAID__")))
 
 
 def _row_problem(key: str, integers: tuple, timestamps: tuple, texts: dict) -> str:

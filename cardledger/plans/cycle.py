@@ -70,8 +70,8 @@ class CardPipeline:
                            slices: dict[str, tuple[str, int]] | None = None) -> None:
         """Copy whole tables of the operational database into the keyed store.
 
-        ``slices`` maps a table name to (numeric column, number of slices) for a
-        parallel read; other tables are read in one query. Columns are matched by
+        ``slices`` maps a table name to (column, number of slices) for a parallel read;
+        the column holds numbers or texts. Other tables are read in one query. Columns are matched by
         name, whatever case the database reports them in.
         """
         slices = slices or {}
@@ -200,6 +200,12 @@ class CardPipeline:
     def publish_credits(self, by_id: bool = False) -> None:
         self._publish_ledger("credit_details", by_id)
 
+    def publish_finals(self) -> None:
+        """Merge what is staged into all three final tables."""
+        self.publish_cards()
+        self.publish_debits()
+        self.publish_credits()
+
     # Report -------------------------------------------------------------------------------
 
     def compute_report(self, missing_as_zero: bool = False) -> None:
@@ -217,9 +223,7 @@ class CardPipeline:
         for table in schemas.LOOKUPS + schemas.HISTORY:
             self.load_keyed(table, source(table.name))
         self.stage_history()
-        self.publish_cards()
-        self.publish_debits()
-        self.publish_credits()
+        self.publish_finals()
         self.compute_report()
         self.export(run_date)
 

@@ -92,11 +92,11 @@ def _staged_key(feed_name: str) -> Column:
     key = F.col(table.key)
     if isinstance(table.schema[table.key].dataType, T.LongType):
         return convert(key, T.LongType()).isNotNull()
-    return F.coalesce(F.trim(key) != F.lit(""), F.lit(False))
+    return key.isNotNull()
 
 
 def batch_summary(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per feed: rows read, distinct rows, rows with a usable key, rows with problems."""
+    """Per feed: rows read, distinct rows, rows that staging takes up, rows with problems."""
     parts = []
     for name, feed in feeds.items():
         table = schemas.FEEDS[name]

@@ -83,6 +83,8 @@ FEEDS = {
     "address_delta": ADDRESS,
     "cc_debit_delta": CC_DEBIT,
     "cc_paid_delta": CC_PAID,
+    "cc_debit_week": CC_DEBIT,
+    "cc_paid_week": CC_PAID,
 }
 
 # Column in which a CSV reader keeps a line that has too few or too many fields.

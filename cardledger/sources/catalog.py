@@ -73,7 +73,8 @@ class Warehouse:
             return self.table(name)
         return self.spark.createDataFrame([], schema)
 
-    def _property(self, name: str, key: str) -> str | None:
+    def property_of(self, name: str, key: str) -> str | None:
+        """A property of the table's view, if it has it."""
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('{key}')").collect()
         value = rows[0]["value"] if rows else None
         return None if value is None or "does not have property" in value else value
@@ -82,35 +83,43 @@ class Warehouse:
         """Version tables whose union the view currently shows, oldest first."""
         if not self.exists(name):
             return []
-        value = self._property(name, PARTS_PROPERTY) or self._property(name, VERSION_PROPERTY)
+        value = self.property_of(name, PARTS_PROPERTY) or self.property_of(name, VERSION_PROPERTY)
         return value.split(",") if value else []
 
     def version(self, name: str) -> str | None:
         """Name of the version table the view currently points to, if any."""
         if not self.exists(name):
             return None
-        value = self._property(name, VERSION_PROPERTY)
+        value = self.property_of(name, VERSION_PROPERTY)
         return value if value and self.exists(value) else None
 
     # Writing ------------------------------------------------------------------------------
 
-    def _write_version(self, name: str, rows: DataFrame) -> str:
+    def write_version(self, name: str, rows: DataFrame, partition_by: str | None = None,
+                      buckets: tuple[int, str] | None = None) -> str:
+        """Write ``rows`` as a version table of ``name`` that no reader sees yet."""
         version = f"{name}__v{uuid.uuid4().hex[:16]}"
-        rows.write.format("parquet").mode("errorifexists").saveAsTable(self.qualified(version))
+        writer = rows.write.format("parquet").mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        if buckets:
+            writer = writer.bucketBy(*buckets)
+        writer.saveAsTable(self.qualified(version))
         self._written.add(version)
         return version
 
-    def _point(self, name: str, parts: list[str]) -> None:
-        union = " UNION ALL ".join(f"SELECT * FROM {self.qualified(p)}" for p in parts)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
-            f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{parts[-1]}', "
-            f"'{PARTS_PROPERTY}' = '{','.join(parts)}') AS {union}")
+    def point(self, name: str, parts: list[str], selects: list[str] | None = None,
+              properties: dict[str, str] | None = None) -> None:
+        """Switch readers of ``name`` to these version tables, or to what ``selects`` takes of each."""
+        union = " UNION ALL ".join(selects or [f"SELECT * FROM {self.qualified(p)}" for p in parts])
+        kept = {VERSION_PROPERTY: parts[-1], PARTS_PROPERTY: ",".join(parts), **(properties or {})}
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ("
+                       + ", ".join(f"'{k}' = '{v}'" for k, v in kept.items()) + f") AS {union}")
 
     def publish(self, name: str, rows: DataFrame) -> str:
         """Write ``rows`` as a new version of ``name`` and switch readers to it at once."""
-        version = self._write_version(name, rows)
-        self._point(name, [version])
+        version = self.write_version(name, rows)
+        self.point(name, [version])
         return version
 
     def publish_newest(self, name: str, versions: str, key: str, order: list[str],
@@ -139,8 +148,8 @@ class Warehouse:
         if not parts or len(parts) >= compact_after:
             return self.publish(name, compact(self.table_or_empty(name, new_rows.schema)
                                               .unionByName(new_rows)))
-        version = self._write_version(name, new_rows.select(*self.table(name).columns))
-        self._point(name, parts + [version])
+        version = self.write_version(name, new_rows.select(*self.table(name).columns))
+        self.point(name, parts + [version])
         return version
 
     def append(self, name: str, rows: DataFrame) -> None:
