@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import schemas
+from cardledger.functions.conversions import parse_timestamp
 from cardledger.jobs.warehouse import new_pipeline
 from cardledger.plans import parted_cycle
+from cardledger.plans.withdrawal import RecordedPipeline
 from cardledger.sources import slices
 from cardledger.sources.tables import SourceTables
 
@@ -71,3 +73,24 @@ def final_tables_by_card(spark: SparkSession, root: str, parts: int = 64) -> Dat
                 F.lit(p.written.get(name, 0)).alias("parts_written"))
         for name, amount in (("card_details", "card_limit"), ("debit_details", "amount"),
                              ("credit_details", "amount"))])
+
+
+def dated_batches(t: SourceTables, border: str = "2025-02-15 00:00:00") -> list[dict[str, DataFrame]]:
+    """The feeds in two batches: rows without a date or dated before ``border``, and the later ones."""
+    dates = {"card_delta": "update_date", "cc_debit_delta": "tx_date", "cc_paid_delta": "tx_date"}
+    early = {name: F.coalesce(parse_timestamp(column) < F.lit(border).cast("timestamp_ntz"), F.lit(True))
+             for name, column in dates.items()}
+    return [{"address_delta": t.address_delta} | {name: t.feed(name).where(is_early if first else ~is_early)
+                                                  for name, is_early in early.items()} for first in (True, False)]
+
+
+def withdraw_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Two batches merged in turn, of which the first is then taken back."""
+    t, today = SourceTables(spark, root), dt.date.today().isoformat()
+    base = new_pipeline(spark)
+    p = RecordedPipeline(base.wh, base.export_root)
+    p.history_run(t.read, today)
+    for name, feeds in zip(("early", "late"), dated_batches(t)):
+        p.delta_run(feeds, name, today)
+    p.withdraw("early", today)
+    return p.summary()
