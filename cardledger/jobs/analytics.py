@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardledger.jobs.core import delta_batch, history_warehouse
 from cardledger.operators.components import components_with_size, connected_components
+from cardledger.operators.latest import upsert_by_key
 from cardledger.plans import (debt, history, merge, models, payment_risk, quality, sketches, spending,
                               staging)
 from cardledger.sources.tables import SourceTables
@@ -90,6 +91,14 @@ def daily_spend(spark: SparkSession, root: str) -> DataFrame:
     return spending.daily_spend(SourceTables(spark, root).cc_debit)
 
 
+def spend_by_details_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    addresses = upsert_by_key(t.address, staging.cut_address_feed(t.address_delta), "add_id")
+    return spending.spend_by_details_at_purchase(
+        merge.merge_transactions(history_warehouse(t).debits, delta_batch(t).debits),
+        history.card_versions(t.card, staging.convert_card_feed(t.card_delta)), addresses, t.city, t.country)
+
+
 def spend_by_category(spark: SparkSession, root: str) -> DataFrame:
     return spending.spend_by_category(SourceTables(spark, root).cc_debit)
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cardledger import schemas
 from cardledger.functions.conversions import parse_timestamp
-from cardledger.jobs.warehouse import new_pipeline
+from cardledger.jobs.warehouse import new_pipeline, raw_feeds
 from cardledger.plans import parted_cycle
+from cardledger.plans.report_upkeep import KEPT_REPORT, KeptReportPipeline
 from cardledger.plans.withdrawal import RecordedPipeline
 from cardledger.sources import slices
 from cardledger.sources.tables import SourceTables
@@ -94,3 +95,14 @@ def withdraw_batch(spark: SparkSession, root: str) -> DataFrame:
         p.delta_run(feeds, name, today)
     p.withdraw("early", today)
     return p.summary()
+
+
+def bill_report_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """The stored balance report after two batches, with the batch that last changed each row."""
+    t, base, today = SourceTables(spark, root), new_pipeline(spark), dt.date.today().isoformat()
+    p = KeptReportPipeline(base.wh, base.export_root)
+    p.history_run(t.read, today)
+    nothing = {"card_delta": t.card_delta.limit(0), "address_delta": t.address_delta.limit(0)}
+    p.delta_run(raw_feeds(t), "first", today)
+    p.delta_run(week_feeds(t) | nothing, "week", today)
+    return p.wh.table(KEPT_REPORT)

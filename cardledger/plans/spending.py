@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.functions.predicates import is_active, is_success, normalised_category
+from cardledger.operators.asof import latest_before
 from cardledger.operators.running import running_sum
 from cardledger.plans.staging import resolve_addresses
 
@@ -190,3 +191,22 @@ def repeated_charges(cc_debit: DataFrame, hours: int = 24) -> DataFrame:
             .where(F.col("tx_date") <= F.col("__previous") + F.make_dt_interval(hours=F.lit(hours)))
             .select("tx_id", "c_number", "tx_date", F.col("amt_spend").alias("amount"),
                     "previous_tx_id"))
+
+
+def spend_by_details_at_purchase(debits: DataFrame, versions: DataFrame, address: DataFrame, city: DataFrame,
+                                 country: DataFrame) -> DataFrame:
+    """Successful purchases by the cardholder's country and card status when they were made.
+
+    ``debits`` is a final ledger and ``versions`` the dated card history. ``version_found`` is false,
+    and country and status NULL, for purchases before the first version of their card.
+    """
+    purchases = debits.where(is_success("status") & F.col("card_number").isNotNull() & F.col("tx_time").isNotNull())
+    located = resolve_addresses(versions, address, city, country).select(
+        F.col("c_number").alias("card_number"), "valid_from", "version", "act_flag", F.col("cn_name").alias("country"))
+    dated = latest_before(purchases.select("card_number", "tx_time", "amount"), located, "card_number", "tx_time",
+                          "valid_from", ["valid_from", "version"], ["country", "act_flag"], "version_found")
+    # Summed per card first, so that distinct cards need no list of their own.
+    groups = ["version_found", "country", "act_flag"]
+    per_card = dated.groupBy(*groups, "card_number").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    return per_card.groupBy(*groups).agg(F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("cards"),
+                                         F.sum("total").alias("total_amount"))

@@ -41,7 +41,7 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed_name: str,
+def read_feed_csv(spark: SparkSession, path: str | list[str], feed_name: str,
                   reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
     """Read every CSV file matching ``path`` as the raw text feed ``feed_name``.
 
@@ -66,9 +66,9 @@ def read_feed_csv(spark: SparkSession, path: str, feed_name: str,
     return feed.withColumn(schemas.BROKEN_LINE, F.concat(schemas.BROKEN_LINE, nothing))
 
 
-def write_feed_csv(feed: DataFrame, path: str) -> None:
+def write_feed_csv(feed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a raw text feed as CSV files with a header (used to hand feeds on)."""
-    feed.write.mode("errorifexists").option("header", "true").options(**EXACT_TEXT).csv(path)
+    feed.write.mode(mode).option("header", "true").options(**EXACT_TEXT).csv(path)
 
 
 def report_folder(root: str, run_date: str | None = None) -> str:

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 SOURCE_TABLES = ["country", "city", "card_type", "tx_type", "address", "card", "cc_debit",
-                 "cc_paid", "card_delta", "address_delta", "cc_debit_delta", "cc_paid_delta"]
+                 "cc_paid", "card_delta", "address_delta", "cc_debit_delta", "cc_paid_delta",
+                 "cc_debit_week", "cc_paid_week"]
 
 
 class DuckTables:

@@ -25,6 +25,7 @@ CASES = {
                                   ref.DUPLICATE_TRANSACTION_IDS),
     "status_transitions": (analytics.status_transitions, ref.STATUS_TRANSITIONS),
     "daily_spend": (analytics.daily_spend, ref.DAILY_SPEND),
+    "spend_by_details_at_purchase": (analytics.spend_by_details_at_purchase, ref.SPEND_BY_DETAILS_AT_PURCHASE),
     "spend_by_category": (analytics.spend_by_category, ref.SPEND_BY_CATEGORY),
     "country_category_spend": (analytics.country_category_spend, ref.COUNTRY_CATEGORY_SPEND),
     "monthly_card_statement": (analytics.monthly_card_statement, ref.MONTHLY_CARD_STATEMENT),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardledger.jobs import feeds, streams, warehouse
+from cardledger.jobs import csv_feeds, feeds, parted, streams, warehouse
 from cardledger.jobs import reference_sql as ref
 from tests.compare import assert_same_rows
 
@@ -17,6 +17,9 @@ CASES = {
     "delta_write_back": (warehouse.delta_write_back, ref.DELTA_WRITE_BACK),
     "history_cycle": (warehouse.history_cycle, ref.HISTORY_CYCLE),
     "delta_cycle": (warehouse.delta_cycle, ref.DELTA_CYCLE),
+    "delta_cycle_csv": (csv_feeds.delta_cycle_csv, ref.DELTA_CYCLE),
+    "delta_cycle_incremental": (parted.delta_cycle_incremental, ref.DELTA_CYCLE_INCREMENTAL),
+    "withdraw_batch": (parted.withdraw_batch, ref.WITHDRAW_BATCH),
     "cycle_restart": (warehouse.cycle_restart, ref.CYCLE_RESTART),
     "bill_report_change": (warehouse.bill_report_change, ref.BILL_REPORT_CHANGE),
     "export_bill_report": (warehouse.export_bill_report, ref.EXPORT_BILL_REPORT),
