@@ -209,6 +209,11 @@ def spend_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.spend_forecast(t.card, t.cc_debit)
 
 
+def forecast_backtest(spark: SparkSession, root: str, last_month: str = "2024-12-01") -> DataFrame:
+    t = SourceTables(spark, root)
+    return models.forecast_backtest(t.card, t.cc_debit, last_month)
+
+
 def card_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return models.spend_segments(t.card, t.cc_debit)

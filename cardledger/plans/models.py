@@ -1,4 +1,4 @@
-"""Per-card spending models: linear trend, next-month forecast and spending segments."""
+"""Per-card spending models: linear trend, next-month forecast with its test, and segments."""
 
 from __future__ import annotations
 
@@ -53,38 +53,67 @@ def spend_trend(cc_debit: DataFrame, min_months: int = 3) -> DataFrame:
         "c_number", F.col("__n").cast("bigint").alias("months"), "slope", "intercept")
 
 
-def spend_forecast(card: DataFrame, cc_debit: DataFrame, min_months: int = 3) -> DataFrame:
-    """Next month's successful spending per card.
+def _counted_spend(cc_debit: DataFrame) -> DataFrame:
+    return monthly_spend(cc_debit.where(F.col("amt_spend").isNotNull()))
 
-    The month forecast is the one after the latest month in the ledger. A card's series
-    runs from its first spending month to that latest month, silent months counting as 0,
-    so a card that stopped spending falls towards 0. Cards with at least ``min_months``
-    months of history extend their linear trend, shorter histories use their average
-    month (both never below 0, since refunds can make a month negative); cards without
-    successful spending forecast 0.
+
+def _usual_month(target: F.Column) -> F.Column:
+    """A card's usual month before ``target``, from all its monthly rows before it.
+
+    The mean of the last twelve months, or of those since its first, in which the largest
+    counts like the second largest: one exceptional purchase is no sign of the next month.
+    """
+    recent = F.sort_array(F.collect_list(F.when(F.col("m") >= target - 12, F.col("y"))), asc=False)
+    months = F.least(F.lit(12), F.max(target) - F.min("m"))
+    total = F.aggregate(recent, F.lit(0.0), lambda a, y: a + y)
+    excess = F.when(months > 1, F.coalesce(F.get(recent, F.lit(0)) - F.coalesce(F.get(recent, F.lit(1)), F.lit(0.0)),
+                                           F.lit(0.0))).otherwise(0.0)
+    return F.greatest(F.lit(0.0), (total - excess) / months)
+
+
+def _month_start(m: F.Column) -> F.Column:
+    return F.make_date(F.lit(ORIGIN_YEAR) + F.floor(m / 12).cast("int"), (m % 12 + 1).cast("int"), F.lit(1))
+
+
+def spend_forecast(card: DataFrame, cc_debit: DataFrame) -> DataFrame:
+    """Next month's successful spending per card: its usual month (see ``_usual_month``).
+
+    The month forecast is the one after the latest month in the ledger. Months without
+    spending count as 0, so a card that stopped spending falls towards 0; refunds never take
+    a forecast below it. Cards without successful spending forecast 0.
     """
-    monthly = monthly_spend(cc_debit)
+    monthly = _counted_spend(cc_debit)
     target = monthly.agg(F.max("m") + 1).scalar()
-    per_card = monthly.groupBy("c_number").agg(
-        F.min("m").alias("m0"), F.sum("y").alias("sy"),
-        F.sum(F.col("m") * F.col("y")).alias("smy")).withColumn("m1", target - 1)
-    n = (F.col("m1") - F.col("m0") + 1).cast("double")
-    sm = n * (F.col("m0") + F.col("m1")) / 2
-    smm = _sum_squares(F.col("m1")) - _sum_squares(F.col("m0") - 1)
-    slope = (n * F.col("smy") - sm * F.col("sy")) / (n * smm - sm * sm)
-    intercept = (F.col("sy") - slope * sm) / n
-    trend = F.greatest(F.lit(0.0), intercept + slope * target)
-    average = F.greatest(F.lit(0.0), F.col("sy") / n)
-    model = per_card.select("c_number", F.when(n >= min_months, trend)
-                            .otherwise(average).alias("forecast"),
-                            F.when(n >= min_months, F.lit("trend"))
-                            .otherwise(F.lit("average")).alias("method"))
-    month = F.make_date(F.lit(ORIGIN_YEAR) + F.floor(target / 12).cast("int"),
-                        (target % 12 + 1).cast("int"), F.lit(1))
+    model = monthly.withColumn("target", target).groupBy("c_number").agg(_usual_month(F.col("target")).alias("forecast"))
     return (card.select("c_number").join(model, "c_number", "left")
-            .select("c_number", month.alias("forecast_month"),
+            .select("c_number", _month_start(target).alias("forecast_month"),
                     F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
-                    F.coalesce("method", F.lit("no history")).alias("method")))
+                    F.when(F.col("forecast").isNull(), "no history").otherwise("usual month").alias("method")))
+
+
+def forecast_backtest(card: DataFrame, cc_debit: DataFrame, last_month: str = "2024-12-01", months: int = 12) -> DataFrame:
+    """How the forecasts of past months compare with what cards then spent.
+
+    For each of the ``months`` months up to ``last_month``, every card with earlier spending is
+    forecast from the rows before that month alone; its baseline is a twelfth of its last
+    twelve months. Errors are mean absolute differences per card.
+    """
+    monthly = _counted_spend(cc_debit).join(card.select("c_number"), "c_number", "left_semi")
+    last = _month_index(F.lit(last_month).cast("date"))
+    # Each month's total serves all later months under test: the ledger is summed once.
+    later = F.filter(F.sequence(last - (months - 1), last), lambda t: t > F.col("m"))
+    known = monthly.withColumn("target", F.explode(later)).groupBy("c_number", "target").agg(
+        _usual_month(F.col("target")).alias("forecast"),
+        (F.sum(F.when(F.col("m") >= F.col("target") - 12, F.col("y")).otherwise(0.0)) / 12).alias("baseline"))
+    spent = monthly.select("c_number", F.col("m").alias("target"), F.col("y").alias("actual"))
+    compared = known.join(spent, ["c_number", "target"], "left").withColumn("actual", F.coalesce("actual", F.lit(0.0)))
+    return compared.groupBy("target").agg(
+        F.count(F.lit(1)).alias("cards"), F.sum("actual").cast("bigint").alias("actual_total"),
+        F.sum("baseline").alias("baseline_total"), F.sum("forecast").alias("forecast_total"),
+        F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_error"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("forecast_error")).select(
+        _month_start(F.col("target")).alias("month"), "cards", "actual_total", "baseline_total", "forecast_total",
+        "baseline_error", "forecast_error")
 
 
 def spend_segments(card: DataFrame, cc_debit: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
