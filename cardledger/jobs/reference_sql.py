@@ -803,3 +803,25 @@ RECLAIM_STORAGE = f"WITH {ALL_CTES}" + " UNION ALL ".join(
     f"UNION ALL SELECT '{final}_staging', 0, 0"
     for final, merged in (("card_details", "merged_cards"), ("debit_details", "merged_debits"),
                           ("credit_details", "merged_credits")))
+
+LIMIT_CROSSING_ALERTS = f"""WITH {ALL_CTES},
+moves AS (
+  SELECT card_number, tx_time, amount, status FROM merged_debits
+  UNION ALL SELECT card_number, tx_time, -amount, status FROM merged_credits),
+instants AS (
+  SELECT card_number, tx_time, sum(amount) AS net FROM moves
+  WHERE upper(status) = 'SUCCESS' AND card_number IS NOT NULL AND tx_time IS NOT NULL AND amount IS NOT NULL
+  GROUP BY 1, 2),
+balances AS (SELECT *, sum(net) OVER (PARTITION BY card_number ORDER BY tx_time) AS balance FROM instants)
+SELECT c.c_number, tx_time, CAST(balance AS BIGINT) AS balance, c_limit
+FROM balances b JOIN card c ON c.c_number = b.card_number
+WHERE tx_time >= TIMESTAMP '2025-01-01 00:00:00' AND balance > c_limit AND balance - net <= c_limit"""
+
+# Exact numbers, which the estimates must come close to.
+CARD_REACH = """
+SELECT co.cn_name AS country, count(DISTINCT d.c_number) AS cards
+FROM cc_debit d LEFT JOIN card c ON c.c_number = d.c_number LEFT JOIN address a ON a.add_id = c.add_id
+LEFT JOIN city ci ON ci.ct_id = a.ct_id LEFT JOIN country co ON co.cn_id = ci.cn_id
+WHERE upper(d_status) = 'SUCCESS' AND d.c_number IS NOT NULL AND lower(trim(category)) IN ('grocery', 'fuel', 'travel')
+  AND CAST(tx_date AS DATE) BETWEEN DATE '2024-03-10' AND DATE '2024-09-20'
+GROUP BY ALL"""

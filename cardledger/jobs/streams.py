@@ -15,7 +15,7 @@ from cardledger.jobs.warehouse import new_pipeline
 from cardledger.plans import staging
 from cardledger.sources.locations import new_work_dir
 from cardledger.sources.tables import SourceTables
-from cardledger.streaming import merges
+from cardledger.streaming import alerts, merges
 
 
 def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +78,18 @@ def stream_outstanding_balance(spark: SparkSession, root: str) -> DataFrame:
     return (d.join(c, "card_number", "full")
             .select("card_number", "debit_total", "credit_total",
                     (F.col("debit_total") - F.col("credit_total")).alias("outstanding")))
+
+
+def limit_crossing_alerts(spark: SparkSession, root: str, alerts_from: str = "2025-01-01 00:00:00") -> DataFrame:
+    """When each card's balance passed its credit limit, after both feeds have streamed in."""
+    t, p = SourceTables(spark, root), new_pipeline(spark)
+    p.wh.publish("debit_details", staging.stage_debit_details(t.cc_debit))
+    p.wh.publish("credit_details", staging.stage_credit_details(t.cc_paid, t.tx_type))
+    limits = t.card.select(F.col("c_number").alias("card_number"), F.col("c_limit").alias("card_limit"))
+    watch, checkpoints = alerts.LimitAlerts(p.wh, limits, alerts_from), new_work_dir(spark, "streams")
+    watch.refresh()
+    watch.follow(_feed(spark, root, "cc_debit_delta"), "debit_details", staging.delta_debit_details,
+                 checkpoints + "/cc_debit_delta")
+    watch.follow(_feed(spark, root, "cc_paid_delta"), "credit_details",
+                 lambda b: staging.delta_credit_details(b, t.tx_type), checkpoints + "/cc_paid_delta")
+    return p.wh.table(alerts.ALERTS).toDF("c_number", "tx_time", "balance", "c_limit")

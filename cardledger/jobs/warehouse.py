@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardledger import schemas
 from cardledger.jobs.core import delta_warehouse, history_warehouse
-from cardledger.plans import pseudonyms, report, staging
+from cardledger.plans import pseudonyms, report, sketches, staging
 from cardledger.plans.cycle import QUARANTINE, STAGING_OF, CardPipeline, StopAfter
 from cardledger.sources import files
 from cardledger.sources.catalog import Warehouse
@@ -212,3 +212,11 @@ def pseudonymised_copy(spark: SparkSession, root: str, secret: bytes | None = No
                                        "credit_details": final.credits},
                               secrets.token_bytes(32) if secret is None else secret)
     return pseudonyms.cards_with_activity(copies)
+
+
+def card_reach(spark: SparkSession, root: str, first_day: str = "2024-03-10", last_day: str = "2024-09-20",
+               categories: tuple[str, ...] = ("grocery", "fuel", "travel")) -> DataFrame:
+    """Estimated spending cards per country in a period, from summaries stored in the warehouse."""
+    t, p = SourceTables(spark, root), new_pipeline(spark)
+    p.wh.publish("card_reach", sketches.reach_summaries(t.cc_debit, t.card, t.address, t.city, t.country))
+    return sketches.card_reach(p.wh.table("card_reach"), first_day, last_day, list(categories))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.predicates import normalised_category
 from cardledger.plans.spending import successful_debits
+from cardledger.plans.staging import resolve_addresses
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++). A 5%
 # error bound is five standard deviations away.
 DISTINCT_RSD = 0.01
+# Counts from sketches of 2^14 places are off by 0.8 % (one standard deviation), small ones by less.
+REACH_LOG_SIZE = 14
 # Rank accuracy of the quantile sketch: ranks are off by at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -57,3 +60,25 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     uniform = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return df.where(uniform < F.lit(fraction))
+
+
+def reach_summaries(cc_debit: DataFrame, card: DataFrame, address: DataFrame, city: DataFrame,
+                    country: DataFrame) -> DataFrame:
+    """The cards that spent successfully per country, normalised category and day, as sketches.
+
+    Sketches of any days and categories can be united later without counting a card twice.
+    """
+    rows = successful_debits(cc_debit).where(F.col("c_number").isNotNull() & F.col("tx_date").isNotNull())
+    spent = rows.select("c_number", normalised_category("category").alias("category"),
+                        F.to_date("tx_date").alias("day")).distinct()
+    countries = resolve_addresses(card.select("c_number", "add_id"), address, city, country)
+    located = spent.join(countries.select("c_number", F.col("cn_name").alias("country")), "c_number", "left")
+    return located.groupBy("country", "category", "day").agg(
+        F.hll_sketch_agg("c_number", F.lit(REACH_LOG_SIZE)).alias("cards"))
+
+
+def card_reach(summaries: DataFrame, first_day: str, last_day: str, categories: list[str]) -> DataFrame:
+    """Estimated distinct cards per country in a period and some categories, from stored summaries."""
+    wanted = summaries.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+                             & F.col("category").isin(categories))
+    return wanted.groupBy("country").agg(F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("approx_cards"))

@@ -10,12 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardledger import schemas
-from cardledger.jobs import batches, core, warehouse
+from cardledger.jobs import batches, core, streams, warehouse
 from cardledger.plans import merge, report, staging
 from cardledger.plans.cycle import DELTA_STEPS, StopAfter
 from cardledger.sources import files, jdbc
 from cardledger.sources.tables import SourceTables
-from cardledger.streaming import merges
+from cardledger.streaming import alerts, merges
 from tests.compare import rows_of
 
 
@@ -134,6 +134,27 @@ def test_debit_stream_survives_restart_and_replay(spark, odd):
     assert _rows(p.wh.table("debits")) == _rows(batches.merge_debits(spark, odd))
 
 
+def test_limit_alerts_whatever_the_split_order_and_replay(spark, odd):
+    t, p = SourceTables(spark, odd), warehouse.new_pipeline(spark)
+    p.wh.publish("debit_details", staging.stage_debit_details(t.cc_debit))
+    p.wh.publish("credit_details", staging.stage_credit_details(t.cc_paid, t.tx_type))
+    limits = t.card.selectExpr("c_number AS card_number", "c_limit AS card_limit")
+    watch = alerts.LimitAlerts(p.wh, limits)
+    watch.refresh()
+    feeds = {"cc_paid_delta": ("credit_details", lambda b: staging.delta_credit_details(b, t.tx_type)),
+             "cc_debit_delta": ("debit_details", staging.delta_debit_details)}
+    for feed, (ledger, convert) in feeds.items():
+        landing, hold = tempfile.mkdtemp(prefix="cardledger-feed-"), tempfile.mkdtemp(prefix="cardledger-hold-")
+        checkpoint = tempfile.mkdtemp(prefix="cardledger-ck-")
+        paths = _split_feed(f"{odd}/{feed}.parquet", hold, 3, reverse=True)
+        for i, path in enumerate(paths + paths[:1]):
+            shutil.copy(path, os.path.join(landing, f"delivery-{i}.parquet"))
+            if i != 1:
+                watch.follow(merges.feed_stream(spark, landing, feed, max_files_per_trigger=1), ledger, convert, checkpoint)
+    assert _rows(p.wh.table(alerts.ALERTS).toDF("c_number", "tx_time", "balance", "c_limit")) == \
+        _rows(streams.limit_crossing_alerts(spark, odd))
+
+
 def test_csv_stream_reads_like_the_csv_feed(spark, odd):
     landing = tempfile.mkdtemp(prefix="cardledger-csv-") + "/feed"
     feed = SourceTables(spark, odd).cc_debit_delta

@@ -8,7 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cardledger.jobs import analytics
+from cardledger.jobs import analytics, warehouse
+from cardledger.jobs import reference_sql as ref
+from cardledger.jobs.warehouse import new_pipeline
+from cardledger.plans import sketches
+from cardledger.sources.tables import SourceTables
 
 
 @pytest.fixture(scope="module")
@@ -145,3 +149,16 @@ def test_forecast_and_segments_cover_every_card(spark, sf001):
     s = analytics.card_spend_segments(spark, sf001).toPandas()
     assert sorted(s["c_number"]) == sorted(cards)
     assert set(s["segment"]) <= set(range(-1, 5))
+
+
+def test_card_reach_is_close_and_summaries_can_be_added_to(spark, sf001, duck_sf001):
+    expected = {r.country if isinstance(r.country, str) else None: r.cards
+                for r in duck_sf001.query(ref.CARD_REACH).itertuples()}
+    t, wh = SourceTables(spark, sf001), new_pipeline(spark).wh
+    for part in ("tx_date < '2024-06-01'", "tx_date >= '2024-06-01'"):
+        wh.publish_appended("reach", sketches.reach_summaries(t.cc_debit.where(part), t.card, t.address, t.city, t.country))
+    added = sketches.card_reach(wh.table("reach"), "2024-03-10", "2024-09-20", ["grocery", "fuel", "travel"])
+    for got in (warehouse.card_reach(spark, sf001), added):
+        found = {r.country: r.approx_cards for r in got.collect()}
+        assert found.keys() == expected.keys()
+        assert all(abs(found[c] - n) <= max(1, 0.05 * n) for c, n in expected.items())

@@ -30,6 +30,7 @@ CASES = {
     "stream_debit_merge": (streams.stream_debit_merge, ref.STREAM_DEBIT_MERGE),
     "stream_credit_merge": (streams.stream_credit_merge, ref.STREAM_CREDIT_MERGE),
     "stream_daily_spend": (streams.stream_daily_spend, ref.STREAM_DAILY_SPEND),
+    "limit_crossing_alerts": (streams.limit_crossing_alerts, ref.LIMIT_CROSSING_ALERTS),
     "stream_outstanding_balance": (streams.stream_outstanding_balance,
                                    ref.STREAM_OUTSTANDING_BALANCE),
 }
