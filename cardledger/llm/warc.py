@@ -61,8 +61,8 @@ def write_warc(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one with the
     smallest id is a response and the others are revisits that refer to it. A NULL html is
     an empty payload. Rows without an id are not written: nothing could name them. Rows
-    that repeat an id with the same payload are written once; an id must not name two
-    payloads.
+    that repeat an id are written, and come back, as often as they are given; an id must
+    not name two payloads.
 
     Only ids and digests are compared; each task writes the pages that it reads to one
     archive in a new folder under the shared root. A repeated task writes a new archive, and
