@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 WINDOW = 13
 BYTES_AT_ONCE = 3_000_000
 BLOCK_CHARS = 12_000_000
+HASH_BYTES = 7
 NO_ID = np.iinfo(np.int64).max
 NO_ID_MARK = np.iinfo(np.uint32).max
 
@@ -71,6 +72,32 @@ def _ranks(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return np.where(marks == NO_ID_MARK, NO_ID, ids)
 
 
+def _pack_hashes(hashes: np.ndarray) -> bytes:
+    """The lower seven bytes of each hash: enough within a block."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpack_hashes(data: bytes) -> np.ndarray:
+    packed = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(packed, ((0, 0), (0, 8 - HASH_BYTES))).view("<u8").reshape(-1)
+
+
+def _pack_steps(steps: np.ndarray) -> bytes:
+    """Numbers in one byte each where few are larger, else in two or four; the first byte tells."""
+    large = steps >= 255
+    if 4 * large.sum() < len(steps):
+        return b"\1" + np.minimum(steps, 255).astype(np.uint8).tobytes() + steps[large].astype("<u4").tobytes()
+    size = 2 if steps.max() < 1 << 16 else 4
+    return bytes([size]) + steps.astype(f"<u{size}").tobytes()
+
+
+def _unpack_steps(data: bytes, count: int) -> np.ndarray:
+    steps = np.frombuffer(data, f"<u{data[0]}", count, 1).astype(np.int64)
+    if data[0] == 1:
+        steps[steps == 255] = np.frombuffer(data, "<u4", -1, 1 + count) if len(data) > 1 + count else []
+    return steps
+
+
 def _by_text(ids: np.ndarray, marks: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
     """Places in runs of equal id and mark, which are stored once; each place as the step from the last.
 
@@ -80,17 +107,16 @@ def _by_text(ids: np.ndarray, marks: np.ndarray, places: np.ndarray) -> tuple[by
                                   | (places[1:] < places[:-1])])
     steps = np.diff(places, prepend=0)
     steps[begins] = places[begins]
-    small = steps.max() < 1 << 16
     return (ids[begins].astype(np.int64).tobytes(), marks[begins].astype(np.uint32).tobytes(),
             np.diff(np.r_[begins, len(ids)]).astype(np.int32).tobytes(),
-            steps.astype(np.uint16 if small else np.uint32).tobytes())
+            _pack_steps(steps))
 
 
 def _all_places(ids: bytes, marks: bytes, counts: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids, marks and places that ``_by_text`` stored, one for each place."""
     counts = np.frombuffer(counts, np.int32)
     n = int(counts.sum())
-    total = np.cumsum(np.frombuffer(places, np.uint16 if len(places) == 2 * n else np.uint32), dtype=np.int64)
+    total = np.cumsum(_unpack_steps(places, n))
     before = np.r_[0, total][np.cumsum(counts) - counts]
     return (np.repeat(np.frombuffer(ids, np.int64), counts), np.repeat(np.frombuffer(marks, np.uint32), counts),
             (total - np.repeat(before, counts)).astype(np.int32))
@@ -121,7 +147,7 @@ def _windows_by_block(blocks: int, window: int):
         for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
             if len(part):
                 own = owner[part]
-                out.append((int(block[part[0]]), hashes[part].tobytes(), *_by_text(ids[own], marks[own], places[part])))
+                out.append((int(block[part[0]]), _pack_hashes(hashes[part]), *_by_text(ids[own], marks[own], places[part])))
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +181,7 @@ def _repeated_in_block(parts: int):
             places = _all_places(r["ids"], r["marks"], r["counts"], r["places"])
             (indexed if r["hashes"] else known).append(places)
             if r["hashes"]:
-                hashes.append(np.frombuffer(r["hashes"], np.uint64))
+                hashes.append(_unpack_hashes(r["hashes"]))
         if hashes:
             h, columns = np.concatenate(hashes), [np.concatenate(c) for c in zip(*indexed)]
             order = np.argsort(h)
@@ -228,7 +254,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     factors, so the spans do not depend on how factors are chosen. Blocks and text groups
     are sized by the corpus's length; texts travel once, phrases as hashes. One hash chooses
     the block and another tells the phrases there apart. A block holds about two million
-    phrases however large the corpus, so two of them are taken for one about once in 10^13.
+    phrases however large the corpus, so a phrase is taken for another about once in 10^10.
     """
     # The mark tells apart rows that repeat an id with another text. A row without an id has a mark
     # of its own, and a hash of its text for an id.

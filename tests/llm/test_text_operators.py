@@ -122,6 +122,15 @@ def test_repeated_rows_lose_the_same_passages(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("steps", [[], [0], [3, 254, 255, 70_000, 1] + [1] * 30, [255] * 9, [300, 5], [70_000, 2**31]])
+def test_steps_and_hashes_survive_packing(steps):
+    steps = np.array(steps, np.int64)
+    if len(steps):
+        assert (substring_dedup._unpack_steps(substring_dedup._pack_steps(steps), len(steps)) == steps).all()
+    hashes = np.arange(9, dtype=np.uint64) * np.uint64(2**60 + 12345)
+    assert (substring_dedup._unpack_hashes(substring_dedup._pack_hashes(hashes)) == hashes % np.uint64(2**56)).all()
+
+
 def test_words_of_patterned_letters_are_told_apart(spark):
     # The patterns that polynomial hashes take for one another.
     pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
