@@ -825,3 +825,14 @@ LEFT JOIN city ci ON ci.ct_id = a.ct_id LEFT JOIN country co ON co.cn_id = ci.cn
 WHERE upper(d_status) = 'SUCCESS' AND d.c_number IS NOT NULL AND lower(trim(category)) IN ('grocery', 'fuel', 'travel')
   AND CAST(tx_date AS DATE) BETWEEN DATE '2024-03-10' AND DATE '2024-09-20'
 GROUP BY ALL"""
+
+ADDRESS_CHANGE_REFRESH = f"""
+WITH addresses AS ({KEYED_UPSERT})
+SELECT c.c_number AS card_number, a.street AS address, ci.ct_name AS city, co.cn_name AS country
+FROM card c
+LEFT JOIN address old ON old.add_id = c.add_id LEFT JOIN city oci ON oci.ct_id = old.ct_id
+LEFT JOIN country oco ON oco.cn_id = oci.cn_id
+LEFT JOIN addresses a ON a.add_id = c.add_id LEFT JOIN city ci ON ci.ct_id = a.ct_id
+LEFT JOIN country co ON co.cn_id = ci.cn_id
+WHERE a.street IS DISTINCT FROM old.street OR ci.ct_name IS DISTINCT FROM oci.ct_name
+   OR co.cn_name IS DISTINCT FROM oco.cn_name"""

@@ -79,6 +79,29 @@ def delta_write_back(spark: SparkSession, root: str) -> DataFrame:
     return p.keyed("card")
 
 
+def sync_keyed_store(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed store brought in line with a database that took in the feeds, and was then restored."""
+    t, p, database = SourceTables(spark, root), new_pipeline(spark), new_pipeline(spark)
+    for table in schemas.HISTORY:
+        p.load_keyed(table, t.read(table.name))
+        database.load_keyed(table, t.read(table.name))
+    database.write_back(raw_feeds(t))
+    runs = [p.sync_keyed(table, source(table.name)).select(F.lit(run).alias("run"), "*")
+            for run, source in enumerate((database.keyed, t.read), 1) for table in schemas.HISTORY]
+    return reduce(DataFrame.unionByName, runs)
+
+
+def address_change_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose final address changed because the address feed names it."""
+    t, p = SourceTables(spark, root), new_pipeline(spark)
+    for table in schemas.LOOKUPS + schemas.HISTORY:
+        if table not in (schemas.CC_DEBIT, schemas.CC_PAID):
+            p.load_keyed(table, t.read(table.name))
+    p.stage_cards()
+    p.publish_cards()
+    return p.refresh_addresses(t.address_delta)
+
+
 # Whole cycles -------------------------------------------------------------------------------
 
 

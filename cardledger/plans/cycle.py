@@ -91,6 +91,49 @@ class CardPipeline:
         self.load_keyed(schemas.CC_DEBIT, staging.convert_debit_feed(raw["cc_debit_delta"]))
         self.load_keyed(schemas.CC_PAID, staging.convert_paid_feed(raw["cc_paid_delta"]))
 
+    def sync_keyed(self, table: schemas.KeyedTable, rows: DataFrame) -> DataFrame:
+        """Make the keyed table equal to ``rows``, deletions included; returns the numbers of keys.
+
+        Unlike an upsert, this needs all rows of the source. They are written whole before
+        readers are switched, so a source that breaks off deletes nothing.
+        """
+        columns, stored = table.columns, self.wh.table_or_empty(table.name, table.schema)
+        version = self.wh.write_version(table.name, latest_per_key(rows.select(*columns), table.key, drop_null_keys=True))
+        old = stored.select(F.struct(*columns).alias("old"))
+        new = self.wh.table(version).select(F.struct(*columns).alias("new"))
+        pairs = old.join(new, F.col(f"old.{table.key}") == F.col(f"new.{table.key}"), "full")
+        states = {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull(),
+                  "unchanged": F.col("old").eqNullSafe(F.col("new"))}
+        counts = pairs.agg(*[F.count_if(when).alias(name) for name, when in states.items()],
+                           F.count(F.lit(1)).alias("keys")).first()
+        self.wh.point(table.name, [version])
+        updated = counts["keys"] - counts.inserted - counts.deleted - counts.unchanged
+        return self.wh.spark.createDataFrame(
+            [(table.name, counts.inserted, updated, counts.deleted, counts.unchanged)],
+            "table_name string, inserted bigint, updated bigint, deleted bigint, unchanged bigint")
+
+    def refresh_addresses(self, address_delta: DataFrame) -> DataFrame:
+        """Carry changed addresses into the final cards, also of cards that no feed names.
+
+        The stored addresses are updated, and every stored card is looked up again. Returns the
+        cards whose address, city or country changed, with the new ones.
+        """
+        self.load_keyed(schemas.ADDRESS, staging.convert_address_feed(address_delta))
+        k, cards = self.keyed, self.wh.table("card_details")
+        found = staging.resolve_addresses(k("card").select("c_number", "add_id"), k("address"), k("city"), k("country"))
+        new = found.select(F.col("c_number").alias("card_number"),
+                           F.struct(F.col("street").alias("address"), F.col("ct_name").alias("city"),
+                                    F.col("cn_name").alias("country")).alias("new"))
+        place = ["address", "city", "country"]
+        moved = cards.select("card_number", F.struct(*place).alias("old")).join(new, "card_number").where(
+            ~F.col("old").eqNullSafe(F.col("new")))
+        self.wh.publish("moved_cards", moved.select("card_number", "new.*"))
+        changes = self.wh.table("moved_cards").select("card_number", F.struct(*place).alias("new"))
+        self.wh.publish("card_details", cards.join(changes, "card_number", "left").select(*[
+            F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) if c in place else c
+            for c in cards.columns]))
+        return self.wh.table("moved_cards")
+
     def keyed_summary(self, tables: tuple[schemas.KeyedTable, ...]) -> DataFrame:
         """Per keyed table: stored rows and distinct key values."""
         parts = [self.keyed(t.name).agg(F.count(F.lit(1)).alias("rows"),

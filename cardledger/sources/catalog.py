@@ -9,7 +9,7 @@ place, which also lets a job read a table while it writes its next version.
 
 A table that only grows (a ledger) can instead be published as its current
 parts plus one part holding the new rows, so a merge writes only what it adds;
-the view is then a union of parts, compacted into one version every few
+the view is then a union of parts, of which small ones are put together every few
 publishes. Staging tables are appended to (an insert into the current version)
 and are cleared by publishing an empty version. Old versions are kept until
 ``reclaim`` drops those that the same run wrote; the retention of others is left
@@ -140,18 +140,31 @@ class Warehouse:
         """Publish ``name`` as its current rows plus ``new_rows``, writing only the new rows.
 
         The new rows become one more part of the view, switched in at once like any
-        publish. When the view already has ``compact_after`` parts, everything is
-        rewritten as a single version instead, which bounds the number of parts;
-        ``compact`` may then leave out rows that are no longer needed.
+        publish. When the view already has ``compact_after`` parts, the new rows are written
+        together with the newest parts, back to one that is over twice as large as all
+        after it. So a large history is not rewritten for small batches, a row is written
+        again only a few times, and the parts stay few. ``compact`` may leave out rows that
+        are no longer needed among those put together.
         """
-        parts = self.parts(name)
-        if not parts or len(parts) >= compact_after:
-            return self.publish(name, compact(self.table_or_empty(name, new_rows.schema)
-                                              .unionByName(new_rows)))
-        version = self.write_version(name, new_rows.select(*self.table(name).columns))
+        parts, rows = self.parts(name), new_rows
+        if not parts:
+            return self.publish(name, compact(new_rows))
+        columns = self.table(name).columns
+        if len(parts) >= compact_after:
+            together = self._stored_bytes(parts[-1])
+            rows = rows.select(*columns).unionByName(self.table(parts.pop()))
+            while parts and self._stored_bytes(parts[-1]) <= 2 * together:
+                together += self._stored_bytes(parts[-1])
+                rows = rows.unionByName(self.table(parts.pop()))
+            rows = compact(rows)
+        version = self.write_version(name, rows.select(*columns))
         self.point(name, parts + [version])
         return version
 
+    def _stored_bytes(self, version: str) -> int:
+        """The size of a version table's files, as Spark plans with it."""
+        return int(self.table(version)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a staging table (creating it on first use)."""
         current = self.version(name)

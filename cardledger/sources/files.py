@@ -32,7 +32,7 @@ EXACT_TEXT = {
 
 
 # What an empty text reads as, to tell it from an empty field (NULL), until it is mapped back.
-_EMPTY = "\u0001"
+_EMPTY = "\u0001empty\u0001"
 _READ_EXACT = EXACT_TEXT | {"emptyValue": _EMPTY, "multiLine": "true"}
 
 
@@ -113,11 +113,11 @@ def read_extract(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 def create_text_table(spark: SparkSession, qualified_name: str, schema: T.StructType) -> None:
     """Create a catalog table stored as comma-delimited text with the given columns.
 
-    NULL is stored as ``\\N`` and an empty text as nothing, since a table's options serve
-    both writing and reading. A text that is itself ``\\N`` would therefore come back NULL.
+    NULL is stored as a mark of control characters and an empty text as nothing, since a
+    table's options serve both writing and reading.
     """
     options = {k: v for k, v in EXACT_TEXT.items() if k != "emptyValue"}
-    options |= {"nullValue": "\\\\N", "multiLine": "true", "sep": ","}
+    options |= {"nullValue": "\u0001null\u0001", "multiLine": "true", "sep": ","}
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     opts = ", ".join(f"'{k}' '{v}'" if "'" not in v else f"'{k}' \"{v}\""
                      for k, v in options.items())

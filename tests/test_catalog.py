@@ -31,6 +31,15 @@ def test_appended_parts_are_compacted(spark):
     assert sorted(r.x for r in wh.table("ledger").collect()) == list(range(7))
 
 
+def test_small_batches_do_not_rewrite_a_large_history(spark):
+    wh = _warehouse(spark)
+    history = wh.publish("ledger", spark.range(0, 100_000).selectExpr("id AS x"))
+    for i in range(40):
+        wh.publish_appended("ledger", spark.range(100_000 + i, 100_001 + i).toDF("x"), compact_after=5)
+        assert wh.parts("ledger")[0] == history and len(wh.parts("ledger")) <= 5
+    assert sorted(r.x for r in wh.table("ledger").collect()) == list(range(100_040))
+
+
 def test_append_and_clear_staging(spark):
     wh = _warehouse(spark)
     wh.append("stage", spark.range(2).toDF("x"))

@@ -12,7 +12,8 @@ from cardledger.plans.feeds import feed_problems
 from cardledger.plans.history import field_changes
 from cardledger.sources import files
 
-TEXTS = [("a", "b"), ("", None), (None, ""), ('say "hi"', "x,y"), (" padded ", "two\nlines"), ('""', "|")]
+TEXTS = [("a", "b"), ("", None), (None, ""), ('say "hi"', "x,y"), (" padded ", "two\nlines"), ('""', "|"),
+         ("\\N", "\u0001")]
 DEBIT = "c_number bigint, tx_id string, tx_date timestamp_ntz, amt_spend bigint, category string, d_status string"
 
 

@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from cardledger.jobs import csv_feeds, parted
+from cardledger import schemas
+from cardledger.jobs import csv_feeds, parted, warehouse
 from cardledger.jobs.warehouse import new_pipeline, raw_feeds
 from cardledger.operators.asof import latest_before
 from cardledger.plans import report
@@ -81,6 +82,33 @@ def test_kept_report_equals_a_new_one_after_every_batch(spark, odd):
         before = now
 
 
+def test_keyed_store_follows_its_database(spark, odd):
+    got = {r[:2]: r[2:] for r in _rows(warehouse.sync_keyed_store(spark, odd))}
+    t, p = SourceTables(spark, odd), new_pipeline(spark)
+    for table in schemas.HISTORY:
+        p.load_keyed(table, t.read(table.name))
+    p.write_back(raw_feeds(t))
+    for table in schemas.HISTORY:
+        before, after = ({r[table.key]: r for r in source(table.name).collect()} for source in (t.read, p.keyed))
+        shared = before.keys() & after.keys()
+        same = sum(before[k] == after[k] for k in shared)
+        assert got[1, table.name] == (len(after.keys() - before.keys()), len(shared) - same, 0, same)
+        assert got[2, table.name] == (0, len(shared) - same, len(after.keys() - before.keys()), same)
+        counts = p.sync_keyed(table, t.read(table.name)).first()
+        assert counts.deleted == got[2, table.name][2] and _rows(p.keyed(table.name)) == _rows(t.read(table.name))
+
+
+def test_refreshed_addresses_change_nothing_else(spark, odd):
+    t, p = SourceTables(spark, odd), new_pipeline(spark)
+    p.history_run(t.read, DAY)
+    before = {r.card_number: r for r in p.wh.table("card_details").collect()}
+    moved = {r.card_number: r for r in p.refresh_addresses(t.address_delta).collect()}
+    after = {r.card_number: r for r in p.wh.table("card_details").collect()}
+    assert moved and before.keys() == after.keys()
+    assert all(after[c].asDict() == before[c].asDict() | (moved[c].asDict() if c in moved else {}) for c in before)
+    assert p.refresh_addresses(t.address_delta).isEmpty()
+
+
 def test_versions_as_of_a_time(spark):
     rng = random.Random(4)
     stamp = lambda: f"2024-01-0{rng.randint(1, 4)} {rng.randint(0, 3):02d}:00:00"

@@ -15,6 +15,7 @@ CASES = {
     "load_history": (warehouse.load_history, ref.LOAD_HISTORY),
     "keyed_upsert": (warehouse.keyed_upsert_addresses, ref.KEYED_UPSERT),
     "delta_write_back": (warehouse.delta_write_back, ref.DELTA_WRITE_BACK),
+    "address_change_refresh": (warehouse.address_change_refresh, ref.ADDRESS_CHANGE_REFRESH),
     "history_cycle": (warehouse.history_cycle, ref.HISTORY_CYCLE),
     "delta_cycle": (warehouse.delta_cycle, ref.DELTA_CYCLE),
     "delta_cycle_csv": (csv_feeds.delta_cycle_csv, ref.DELTA_CYCLE),
