@@ -81,11 +81,16 @@ def _unite_large(root: np.ndarray, first: int, prints: np.ndarray, max_bits: int
             _unite(root, first + hit, first + order[at[hit]])
 
 
+def common_bytes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """At how many of the 8 byte positions each pair of fingerprints agrees."""
+    return np.count_nonzero((a ^ b).view(np.uint8).reshape(-1, 8) == 0, axis=1)
+
+
 def group_links(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the close fingerprints of each group: one for each member at most.
 
-    ``groups`` numbers the groups and is sorted. Fingerprints of a group are close if
-    they differ in at most ``max_bits`` bits.
+    ``groups`` numbers the groups and is sorted. Pairs of a group are kept if they share
+    ``8 - max_bits`` bytes, and are close if they then differ in at most ``max_bits`` bits.
     """
     starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
     sizes = np.diff(np.r_[starts, len(groups)])
@@ -96,7 +101,8 @@ def group_links(groups: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[
         left[first:first + size] = 0
     at, step = np.flatnonzero(left > 1), 1
     while len(at):
-        close = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+        kept = at[common_bytes(prints[at], prints[at + step]) >= 8 - max_bits]
+        close = kept[np.bitwise_count(prints[kept] ^ prints[kept + step]) <= max_bits]
         _unite(root, close, close + step)
         step += 1
         at = at[left[at] > step]
@@ -108,37 +114,36 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints at most ``max_bits`` bits apart.
 
     Fingerprints this close agree in at least ``8 - max_bits`` of their 8 bytes. The
-    inverted index therefore lists fingerprints under every choice of that many byte
-    positions and their values: whoever meets in a list has reached the guaranteed count
-    of common bytes, and the bit distance is then checked. Lists of single bytes would
-    hold a 256th of all fingerprints each and pair them by the square.
+    inverted index lists fingerprints under every choice of one position less and the bytes
+    there. For the pairs that meet in a list, the common bytes at all positions are counted,
+    those that reach the guaranteed number are kept, and their bit distance is checked.
+    Lists of single bytes would hold a 256th of all fingerprints each and pair them by the
+    square.
 
     A list yields a link for each member at most, so that a large group of near copies
-    is connected without naming all its pairs. A list's members differ in ``max_bits``
-    bytes only, which bounds its length at any corpus size.
+    is connected without naming all its pairs. A list's members differ in
+    ``max_bits + 1`` bytes only, which bounds its length at any corpus size.
     """
-    if not 0 < max_bits < 8:
-        raise ValueError("max_bits must be from 1 to 7")
-    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 8 - max_bits)]
+    if not 0 < max_bits < 7:
+        raise ValueError("max_bits must be from 1 to 6")
+    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 7 - max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     lists = prints.select("fingerprint").distinct().select(
         "fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("bigint"))
                                               for m in signed])).alias("place", "common"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((3, 0), np.int64)
+        waiting: list[np.ndarray] = []
         for batch in batches:
-            held = np.concatenate([held, np.array([batch.column(i).to_numpy(zero_copy_only=False)
-                                                   for i in range(3)], dtype=np.int64)], axis=1)
-            if held.shape[1] < ROWS_AT_ONCE:
-                continue
-            last = np.flatnonzero((held[:2] != held[:2, -1:]).any(axis=0))
-            cut = last[-1] + 1 if len(last) else 0  # the last list may go on in the next batch
-            if cut:
-                yield links_of(held[:, :cut])
-                held = held[:, cut:]
-        if held.shape[1]:
-            yield links_of(held)
+            rows = np.array([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)], dtype=np.int64)
+            waiting.append(rows)
+            # The last list may go on in the next batch; it waits until another begins.
+            ended = np.flatnonzero((rows[:2] != rows[:2, -1:]).any(axis=0))
+            if sum(r.shape[1] for r in waiting) >= ROWS_AT_ONCE and len(ended):
+                yield links_of(np.concatenate([*waiting[:-1], rows[:, :ended[-1] + 1]], axis=1))
+                waiting = [rows[:, ended[-1] + 1:]]
+        if waiting:
+            yield links_of(np.concatenate(waiting, axis=1))
 
     def links_of(rows: np.ndarray) -> pa.RecordBatch:
         new = np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)]
