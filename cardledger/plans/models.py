@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.predicates import normalised_category
 from cardledger.plans.spending import successful_debits
+from cardledger.sources.locations import write_and_reread
 
 # Month index origin: months are counted from January 2021.
 ORIGIN_YEAR = 2021
@@ -139,6 +140,8 @@ def spend_segments(card: DataFrame, cc_debit: DataFrame, k: int = 5, seed: int =
                   for i in range(CATEGORY_PLACES)]).alias("spends"))
     shares = F.transform("spends", lambda x: x / F.col("total_spend"))
     features = per_card.withColumn("features", array_to_vector(shares))
+    # Stored once: the fit reads them several times, and the ledger is large.
+    features = write_and_reread(features, "card-features")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(features)
     segmented = model.transform(features).select(
         "c_number", F.col("segment").cast("int").alias("segment"), "total_spend",
