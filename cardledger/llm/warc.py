@@ -72,11 +72,14 @@ def write_warc(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     picked = pages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), payload.alias("html"),
         F.sha2(payload, 256).alias("digest"))
-    copies = (picked.where(F.octet_length("html") >= least_revisit_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
-              .where("original < last").select("digest", "original"))
-    # Stored first: Spark then knows its size, and moves the payloads only if it is large.
-    copies = write_and_reread(copies, "repeated-payloads")
+    digests = write_and_reread(picked.where(F.octet_length("html") >= least_revisit_bytes)
+                               .select("page_id", F.unhex("digest").alias("digest")), "payload-digests")
+    originals = (digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
+                 .where("original < last").select("digest", "original"))
+    # Two numbers for each revisit, stored first: Spark then knows their size, and moves the
+    # payloads only if they are too many to send to every task.
+    revisits = write_and_reread(digests.join(originals, "digest").where("page_id <> original")
+                                .select("page_id", "original").distinct(), "revisits")
     folder = new_work_dir(pages.sparkSession, "warc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,13 +92,13 @@ def write_warc(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                     system.create_dir(inside.rsplit("/", 1)[0], recursive=True)
                     out = system.open_output_stream(inside)
                 out.write(b"".join(_transaction(page_id, url, html.encode(), digest,
-                                                None if original == page_id else original)))
+                                                original)))
                 written += 1
         if out:
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([written])], ["path", "captures"])
 
-    rows = picked.join(copies, "digest", "left").select("page_id", "url", "html", "digest", "original")
+    rows = picked.join(revisits, "page_id", "left").select("page_id", "url", "html", "digest", "original")
     return write_and_reread(rows.mapInArrow(run, "path string, captures bigint"), "warc-table")
 
 
