@@ -91,8 +91,7 @@ def write_warc(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                     system, inside = fs.FileSystem.from_uri(path)
                     system.create_dir(inside.rsplit("/", 1)[0], recursive=True)
                     out = system.open_output_stream(inside)
-                out.write(b"".join(_transaction(page_id, url, html.encode(), digest,
-                                                original)))
+                out.write(b"".join(_transaction(page_id, url, html.encode(), digest, original)))
                 written += 1
         if out:
             out.close()
@@ -160,9 +159,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     fields = F.struct("record_id", "url", "date", "refers_to", "payload_digest", "type", "block")
 
+    # Spark takes the records for as few as the archives that they are read from, and would send
+    # all of them to every task; the hint has them sorted and merged instead.
     def of(kind: str) -> DataFrame:
         return (records.where(F.col("type") == kind).groupBy(F.col("concurrent_to").alias("capture"))
-                .agg(F.min(F.struct("record_id", "block")).alias(kind)))
+                .agg(F.min(F.struct("record_id", "block")).alias(kind)).hint("merge"))
 
     answers = (records.where(F.col("type").isin("response", "revisit"))
                .select(F.col("record_id").alias("capture"), fields.alias("response")))
