@@ -45,7 +45,8 @@ def index_terms(docs: DataFrame, terms: list[str]) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                texts = pc.ascii_lower(pc.fill_null(part.column(1).cast(pa.large_string()), ""))
+                # Lower-cased before the cast: ascii_lower misreads the texts of a slice that was cast.
+                texts = pc.ascii_lower(pc.fill_null(part.column(1), "")).cast(pa.large_string())
                 split = pc.split_pattern_regex(texts, NOT_IN_TERMS)
                 words = split.flatten().dictionary_encode()
                 number = pc.fill_null(pc.index_in(words.dictionary, wanted), -1).to_numpy()[words.indices.to_numpy()]

@@ -53,6 +53,15 @@ def test_ranks_equal_those_of_scoring_every_document(spark, monkeypatch, entries
     assert set(got) == expected and len(got) == len(expected)
 
 
+def test_tasks_with_more_documents_than_are_split_at_once(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "ROWS_AT_ONCE", 3)
+    docs = [(i, f"Number{i} word{i % 3} and Number{i % 4}") for i in range(11)]
+    items = [(1, "number2 word1"), (2, "number10 and")]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1)
+    asked = spark.createDataFrame(items, "item_id int, text string")
+    assert {tuple(r) for r in ranked_search.search_documents(table, asked).collect()} == expected_ranks(docs, items, 50)
+
+
 def test_empty_tables_and_blocks_of_queries(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "c c a")], "doc_id bigint, text string")
     items = [(i, t) for i, t in enumerate(["a", "b", "c", "a c"])]
