@@ -1,7 +1,8 @@
 """General DataFrame operators the card jobs are built from.
 
 Each takes and returns DataFrames and adds no action of its own, except the
-component search, which checks after each round whether the labels settled.
+component search, which checks after each round whether the labels settled, and the
+reduction of repeated keys, which looks for them first.
 """
 
 from cardledger.operators.dedup import distinct_union

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.operators.repeats import row_digest
+
 
 def distinct_union(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct rows of ``current`` and ``batch``, matched by column name.
@@ -24,15 +26,16 @@ def new_distinct_rows(current: DataFrame, batch: DataFrame, key: str) -> DataFra
     they are picked out by a semi join on the batch's distinct keys, which
     adaptive execution broadcasts when the batch is small, so the stored ledger
     is scanned and filtered but not shuffled. Whole rows, NULL equal to NULL, are
-    then compared with those candidates only.
+    then compared with those candidates only, by key and a digest of all columns, so
+    that a large batch moves no whole row of the stored ledger either.
     """
     cols = current.columns
     rows = batch.select(*cols).dropDuplicates()
     keys = rows.select(F.col(key).alias("__key")).distinct()
-    candidates = current.join(keys, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
-    other = candidates.select(*[F.col(c).alias(f"__old_{c}") for c in cols])
-    same = [F.col(c).eqNullSafe(F.col(f"__old_{c}")) for c in cols]
-    return rows.join(other, same, "left_anti")
+    stored = current.select(F.col(key).alias("__old_key"), row_digest(cols).alias("__old_digest"))
+    candidates = stored.join(keys, F.col("__old_key").eqNullSafe(F.col("__key")), "left_semi")
+    same = [F.col(key).eqNullSafe(F.col("__old_key")), F.col("__digest") == F.col("__old_digest")]
+    return rows.withColumn("__digest", row_digest(cols)).join(candidates, same, "left_anti").select(*cols)
 
 
 def merge_distinct(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:

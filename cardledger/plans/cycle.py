@@ -11,13 +11,14 @@ quarantine holds one copy of each batch, and the export replaces the day's folde
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import schemas
 from cardledger.operators.latest import keyed_upsert, latest_per_key
+from cardledger.operators.repeats import reduce_repeated, row_digest
 from cardledger.plans import feeds, merge, report, staging
 from cardledger.sources.catalog import Warehouse
 from cardledger.sources.files import export_report
@@ -60,11 +61,20 @@ class CardPipeline:
         order = [F.col("update_date")] if table is schemas.CARD else []
         rows = rows.select(*table.columns)
         if self.wh.exists(table.name):
-            upserted = keyed_upsert(self.wh.table(table.name), rows, table.key, order)
+            self.wh.publish(table.name, keyed_upsert(self.wh.table(table.name), rows, table.key, order))
         else:
             # A first load has nothing to replace: the rows cut to one per key.
-            upserted = latest_per_key(rows, table.key, order, drop_null_keys=True)
-        self.wh.publish(table.name, upserted)
+            self.wh.point(table.name, [self._write_keyed(table, rows, order)])
+
+    def _write_keyed(self, table: schemas.KeyedTable, rows: DataFrame, order: Sequence[Column] = ()) -> str:
+        """Write source rows, cut to one per key, as a version that no reader sees yet.
+
+        The source is read once. Its rows are written as they come, and again only if keys repeat.
+        """
+        version = self.wh.write_version(table.name, rows.where(F.col(table.key).isNotNull()))
+        stored = self.wh.table(version)
+        cut = reduce_repeated(stored, table.key, lambda shared: latest_per_key(shared, table.key, order))
+        return version if cut is stored else self.wh.write_version(table.name, cut)
 
     def load_from_database(self, source: JdbcSource, tables: tuple[schemas.KeyedTable, ...],
                            slices: dict[str, tuple[str, int]] | None = None) -> None:
@@ -98,12 +108,13 @@ class CardPipeline:
         readers are switched, so a source that breaks off deletes nothing.
         """
         columns, stored = table.columns, self.wh.table_or_empty(table.name, table.schema)
-        version = self.wh.write_version(table.name, latest_per_key(rows.select(*columns), table.key, drop_null_keys=True))
-        old = stored.select(F.struct(*columns).alias("old"))
-        new = self.wh.table(version).select(F.struct(*columns).alias("new"))
-        pairs = old.join(new, F.col(f"old.{table.key}") == F.col(f"new.{table.key}"), "full")
+        version = self._write_keyed(table, rows.select(*columns))
+        # Rows of one key are compared by their digests, so that only these and the keys are shuffled.
+        old = stored.select(table.key, row_digest(columns).alias("old"))
+        new = self.wh.table(version).select(table.key, row_digest(columns).alias("new"))
+        pairs = old.join(new, table.key, "full")
         states = {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull(),
-                  "unchanged": F.col("old").eqNullSafe(F.col("new"))}
+                  "unchanged": F.col("old") == F.col("new")}
         counts = pairs.agg(*[F.count_if(when).alias(name) for name, when in states.items()],
                            F.count(F.lit(1)).alias("keys")).first()
         self.wh.point(table.name, [version])
@@ -210,12 +221,17 @@ class CardPipeline:
 
     # Merge and publish --------------------------------------------------------------------
 
+    def _merged(self, final: str, merge_fn: Callable[[DataFrame, DataFrame], DataFrame], batch: DataFrame) -> DataFrame:
+        """The whole final table with the staged batch merged into it."""
+        if self.wh.exists(final) or merge_fn is merge.merge_transactions_by_id:
+            return merge_fn(self.wh.table_or_empty(final, schemas.WAREHOUSE_TABLES[final]), batch)
+        return merge.first_load(final, batch)
+
     def _publish(self, final: str, merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         schema = schemas.WAREHOUSE_TABLES[final]
         stage = STAGING_OF[final]
-        current = self.wh.table_or_empty(final, schema)
         batch = self.wh.table_or_empty(stage, schema)
-        self.wh.publish(final, merge_fn(current, batch))
+        self.wh.publish(final, self._merged(final, merge_fn, batch))
         self.wh.clear(stage, schema)
 
     def publish_cards(self) -> None:
@@ -233,8 +249,8 @@ class CardPipeline:
         schema = schemas.WAREHOUSE_TABLES[final]
         stage = STAGING_OF[final]
         batch = self.wh.table_or_empty(stage, schema)
-        current = self.wh.table_or_empty(final, schema)
-        self.wh.publish_appended(final, merge.new_transactions(current, batch))
+        self.wh.publish_appended(final, merge.new_transactions(self.wh.table(final), batch) if self.wh.exists(final)
+                                 else merge.first_load(final, batch))
         self.wh.clear(stage, schema)
 
     def publish_debits(self, by_id: bool = False) -> None:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.conversions import epoch
 from cardledger.operators.dedup import distinct_union, merge_distinct, new_distinct_rows
 from cardledger.operators.latest import latest_per_key, upsert_by_key
+from cardledger.operators.repeats import reduce_repeated
 
 _BATCH = "__batch"
 
@@ -58,6 +59,16 @@ def latest_cards(batch: DataFrame) -> DataFrame:
     return latest_per_key(fill_update_date(batch), "card_number", [F.col("update_date")])
 
 
+def first_load(final: str, staged: DataFrame) -> DataFrame:
+    """What merging a stored staging table into the empty table ``final`` gives.
+
+    Rows with a card number or transaction id of their own are not shuffled.
+    """
+    if final == "card_details":
+        return reduce_repeated(fill_update_date(staged), "card_number", latest_cards)
+    return reduce_repeated(staged, "tx_id", DataFrame.dropDuplicates)
+
+
 def newest_versions(versions: DataFrame, origin: str) -> DataFrame:
     """One version per card of a table that remembers which rows came from a feed.
 

@@ -45,7 +45,7 @@ class PartedPipeline(CardPipeline):
         schema, stage, division = schemas.WAREHOUSE_TABLES[final], STAGING_OF[final], self.divisions[final]
         batch = self.wh.table_or_empty(stage, schema)
         if whole or not self.wh.exists(final):
-            parts.publish_parts(self.wh, final, merge_fn(self.wh.table_or_empty(final, schema), batch), division)
+            parts.publish_parts(self.wh, final, self._merged(final, merge_fn, batch), division)
         elif touched := parts.parts_of(batch, division):
             stored = parts.read_parts(self.wh, final, touched)
             parts.publish_parts(self.wh, final, merge_fn(stored, batch), division, touched)
