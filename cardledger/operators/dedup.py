@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardledger.operators.repeats import row_digest
+from cardledger.operators.repeats import MARKS, held_marks, marked_distinct
 
 
 def distinct_union(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -21,21 +20,13 @@ def distinct_union(current: DataFrame, batch: DataFrame) -> DataFrame:
 def new_distinct_rows(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Distinct rows of ``batch`` that ``current`` does not already hold.
 
-    ``current`` must itself hold no exact copies (a merged ledger). Exact copies
-    share their ``key``, so only stored rows whose key the batch names can match:
-    they are picked out by a semi join on the batch's distinct keys, which
-    adaptive execution broadcasts when the batch is small, so the stored ledger
-    is scanned and filtered but not shuffled. Whole rows, NULL equal to NULL, are
-    then compared with those candidates only, by key and a digest of all columns, so
-    that a large batch moves no whole row of the stored ledger either.
+    Whole rows, NULL equal to NULL, are compared by a digest of all columns and a hash of
+    ``key``, so a large batch moves only these of the stored rows. Those of a small batch are
+    sent to every task by adaptive execution, and the stored ledger is scanned but not shuffled.
     """
-    cols = current.columns
-    rows = batch.select(*cols).dropDuplicates()
-    keys = rows.select(F.col(key).alias("__key")).distinct()
-    stored = current.select(F.col(key).alias("__old_key"), row_digest(cols).alias("__old_digest"))
-    candidates = stored.join(keys, F.col("__old_key").eqNullSafe(F.col("__key")), "left_semi")
-    same = [F.col(key).eqNullSafe(F.col("__old_key")), F.col("__digest") == F.col("__old_digest")]
-    return rows.withColumn("__digest", row_digest(cols)).join(candidates, same, "left_anti").select(*cols)
+    rows = batch.select(*current.columns)
+    known = held_marks(current, rows, key)
+    return marked_distinct(rows, key).join(known, MARKS, "left_anti").select(*current.columns)
 
 
 def merge_distinct(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -19,6 +19,30 @@ def row_digest(columns: list[str]) -> Column:
     return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
 
+# By these two columns rows are compared in place of all their own.
+MARKS = ["__digest", "__key"]
+
+
+def row_marks(columns: list[str], key: str) -> list[Column]:
+    """What tells a whole row from others in a few bytes: its digest, and a hash of its ``key``."""
+    return [row_digest(columns).alias(MARKS[0]), F.hash(key).alias(MARKS[1])]
+
+
+def marked_distinct(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows with their ``MARKS``, already where a join on these needs them."""
+    return rows.select("*", *row_marks(rows.columns, key)).repartition(*MARKS).dropDuplicates()
+
+
+def held_marks(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The marks of those rows that ``stored`` holds too.
+
+    Nothing else of a stored row is moved, and not even that if ``rows`` are few enough for Spark to
+    send their marks to every task.
+    """
+    marks = row_marks(rows.columns, key)
+    return stored.select(*marks).join(rows.select(*marks), MARKS, "left_semi")
+
+
 def reduce_repeated(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``reduce`` applied to the rows that share their ``key``; all others pass through as they are.
 

@@ -158,16 +158,20 @@ class CardPipeline:
 
     # Staging ------------------------------------------------------------------------------
 
+    def _stage_keyed(self, stage: str, rows: DataFrame) -> None:
+        """Stage rows of keyed tables. Those that ``load_keyed`` wrote hold each key once."""
+        self.wh.append(stage, rows, one_per_key=self.keyed == self.wh.table)
+
     def stage_cards(self) -> None:
         k = self.keyed
-        self.wh.append("stage_card_details", staging.stage_card_details(
+        self._stage_keyed("stage_card_details", staging.stage_card_details(
             k("card"), k("address"), k("city"), k("country")))
 
     def stage_debits(self) -> None:
-        self.wh.append("stage_debit_details", staging.stage_debit_details(self.keyed("cc_debit")))
+        self._stage_keyed("stage_debit_details", staging.stage_debit_details(self.keyed("cc_debit")))
 
     def stage_credits(self) -> None:
-        self.wh.append("stage_credit_details", staging.stage_credit_details(
+        self._stage_keyed("stage_credit_details", staging.stage_credit_details(
             self.keyed("cc_paid"), self.keyed("tx_type")))
 
     def stage_history(self) -> None:
@@ -225,7 +229,13 @@ class CardPipeline:
         """The whole final table with the staged batch merged into it."""
         if self.wh.exists(final) or merge_fn is merge.merge_transactions_by_id:
             return merge_fn(self.wh.table_or_empty(final, schemas.WAREHOUSE_TABLES[final]), batch)
-        return merge.first_load(final, batch)
+        return merge.first_load(final, batch, self.wh.one_per_key(STAGING_OF[final]))
+
+    def _new_transactions(self, final: str, batch: DataFrame) -> DataFrame:
+        """The rows that merging the staged batch adds to a ledger."""
+        if self.wh.exists(final):
+            return merge.new_transactions(self.wh.table(final), batch)
+        return merge.first_load(final, batch, self.wh.one_per_key(STAGING_OF[final]))
 
     def _publish(self, final: str, merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         schema = schemas.WAREHOUSE_TABLES[final]
@@ -249,8 +259,7 @@ class CardPipeline:
         schema = schemas.WAREHOUSE_TABLES[final]
         stage = STAGING_OF[final]
         batch = self.wh.table_or_empty(stage, schema)
-        self.wh.publish_appended(final, merge.new_transactions(self.wh.table(final), batch) if self.wh.exists(final)
-                                 else merge.first_load(final, batch))
+        self.wh.publish_appended(final, self._new_transactions(final, batch))
         self.wh.clear(stage, schema)
 
     def publish_debits(self, by_id: bool = False) -> None:

@@ -59,11 +59,14 @@ def latest_cards(batch: DataFrame) -> DataFrame:
     return latest_per_key(fill_update_date(batch), "card_number", [F.col("update_date")])
 
 
-def first_load(final: str, staged: DataFrame) -> DataFrame:
+def first_load(final: str, staged: DataFrame, one_per_key: bool = False) -> DataFrame:
     """What merging a stored staging table into the empty table ``final`` gives.
 
-    Rows with a card number or transaction id of their own are not shuffled.
+    Rows with a card number or transaction id of their own are not shuffled. With
+    ``one_per_key`` all are known to have one, and no repeated keys are looked for.
     """
+    if one_per_key:
+        return fill_update_date(staged) if final == "card_details" else staged
     if final == "card_details":
         return reduce_repeated(fill_update_date(staged), "card_number", latest_cards)
     return reduce_repeated(staged, "tx_id", DataFrame.dropDuplicates)

@@ -3,22 +3,25 @@
 Beside each final table stands a record of what every batch brought. A ledger row goes with
 its batch unless the history or another batch holds it too. For a card, the record keeps
 the version of each batch and the one stored before the first of them, so the newest of
-the rest can return. Feeds are not needed again, and only what the batch names is touched.
+the rest can return. Feeds are not needed again. The record also names the parts of a ledger
+that are older than the batch: they hold none of its rows and are left as they are.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardledger import schemas
 from cardledger.operators.latest import latest_per_key
+from cardledger.operators.repeats import MARKS, held_marks, marked_distinct, row_marks
 from cardledger.plans import merge
-from cardledger.plans.cycle import STAGING_OF
-from cardledger.plans.parted_cycle import PartedPipeline
-from cardledger.sources import parts
+from cardledger.plans.cycle import STAGING_OF, CardPipeline
 
 HISTORY = ""  # the batch name of card versions that no recorded batch brought
 
@@ -27,11 +30,7 @@ def record_of(final: str) -> str:
     return f"{final}_record"
 
 
-def _flagged(rows: DataFrame, columns: list[str], flag: str, flags: list[str]) -> DataFrame:
-    return rows.select(*columns, *[F.lit(f == flag).alias(f) for f in flags])
-
-
-class RecordedPipeline(PartedPipeline):
+class RecordedPipeline(CardPipeline):
     """A pipeline that remembers its batches by name, so that ``withdraw`` can undo one."""
 
     batch: str | None = None
@@ -45,30 +44,41 @@ class RecordedPipeline(PartedPipeline):
         finally:
             self.batch = None
 
-    def _publish(self, final: str, merge_fn: Callable[[DataFrame, DataFrame], DataFrame], whole: bool = False) -> None:
+    def _publish(self, final: str, merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         if self.batch is not None:
             staged = self.wh.table_or_empty(STAGING_OF[final], schemas.WAREHOUSE_TABLES[final])
-            record = self._card_record(staged) if final == "card_details" else self._ledger_record(final, staged)
-            self.wh.publish_appended(record_of(final), record.withColumn("batch", F.coalesce("batch", F.lit(self.batch))))
-        super()._publish(final, merge_fn, whole)
+            if final == "card_details":
+                record = self._card_record(staged).withColumn("batch", F.coalesce("batch", F.lit(self.batch)))
+                self.wh.publish_appended(record_of(final), record)
+            else:
+                self._record_ledger(final, staged)
+        super()._publish(final, merge_fn)
+
+    def _new_transactions(self, final: str, batch: DataFrame) -> DataFrame:
+        return super()._new_transactions(final, batch) if self.batch is None else self._record_ledger(final, batch)
 
     def _recorded(self, final: str) -> DataFrame:
-        """The record, with ``known`` for ledger rows or ``sequence`` for card versions."""
-        extra = "sequence int" if final == "card_details" else "known boolean"
-        empty = self.wh.spark.createDataFrame([], schemas.WAREHOUSE_TABLES[final]).selectExpr(
-            "*", f"CAST(NULL AS {extra.split()[1]}) AS {extra.split()[0]}", "CAST(NULL AS string) AS batch")
-        return self.wh.table_or_empty(record_of(final), empty.schema)
-
-    def _ledger_record(self, final: str, staged: DataFrame) -> DataFrame:
-        """The staged rows, each with whether the ledger held it before any recorded batch."""
-        columns, flags = staged.columns, ["staged", "stored", "brought"]
-        ids = staged.select(F.col("tx_id").alias("__id")).distinct()
-        stored = self.wh.table(final).join(ids, F.col("tx_id").eqNullSafe(F.col("__id")), "left_semi")
-        brought = self._recorded(final).where("NOT known")
-        rows = (_flagged(staged, columns, "staged", flags).unionByName(_flagged(stored, columns, "stored", flags))
-                .unionByName(_flagged(brought, columns, "brought", flags)))
-        held = rows.groupBy(*columns).agg(*[F.max(f).alias(f) for f in flags]).where("staged")
-        return held.select(*columns, F.expr("stored AND NOT brought").alias("known"), F.lit(None).cast("string").alias("batch"))
+        """The record: card versions with their ``sequence``, or ledger rows.
+
+        Of these it tells whether they were ``known`` before any recorded batch, which ``merge`` brought
+        them, whether that one ``added`` them, and which parts of the ledger are ``older``.
+        """
+        extra = "sequence int" if final == "card_details" else "known boolean, added boolean, merge string, older string"
+        empty = self.wh.spark.createDataFrame([], f"{extra}, batch string").schema
+        return self.wh.table_or_empty(record_of(final), T.StructType(schemas.WAREHOUSE_TABLES[final].fields + empty.fields))
+
+    def _record_ledger(self, final: str, staged: DataFrame) -> DataFrame:
+        """Put the staged rows on record; returns those that the ledger lacks."""
+        run, columns, ledger = uuid.uuid4().hex, staged.columns, self.wh.table(final).select(*staged.columns)
+        brought = self._recorded(final).where("NOT known").select(*columns)
+        stored, brought = (held_marks(rows, staged, "tx_id").distinct().withColumn(flag, F.lit(True))
+                           for rows, flag in ((ledger, "__stored"), (brought, "__brought")))
+        held = marked_distinct(staged, "tx_id").join(stored, MARKS, "left").join(brought, MARKS, "left")
+        self.wh.publish_appended(record_of(final), held.select(
+            *columns, F.expr("__stored IS NOT NULL AND __brought IS NULL").alias("known"),
+            F.col("__stored").isNull().alias("added"), F.lit(run).alias("merge"),
+            F.lit(",".join(self.wh.parts(final))).alias("older"), F.lit(self.batch).alias("batch")))
+        return self.wh.table(record_of(final)).where((F.col("merge") == run) & F.col("added")).select(*columns)
 
     def _card_record(self, staged: DataFrame) -> DataFrame:
         """The batch's version of each card, and the stored one of cards recorded for the first time."""
@@ -100,15 +110,18 @@ class RecordedPipeline(PartedPipeline):
         self.export(run_date)
 
     def _withdraw_rows(self, final: str, record: DataFrame, batch: str) -> None:
-        columns, division = self.wh.table(final).columns, self.divisions[final]
-        gone = (record.groupBy(*columns).agg(F.max(F.col("known") | (F.col("batch") != batch)).alias("stays"))
-                .where("NOT stays").select(*columns))
-        touched = parts.parts_of(gone, division)
-        if touched:
-            gone = gone.select(*[F.col(c).alias(f"__{c}") for c in columns])
-            kept = parts.read_parts(self.wh, final, touched).join(
-                gone, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns], "left_anti")
-            parts.publish_parts(self.wh, final, kept, division, touched)
+        columns, own = self.wh.table(final).columns, F.col("batch") == batch
+        marks = row_marks(columns, "tx_id")
+        gone = (record.select(*marks, (F.col("known") | ~own).alias("stays")).groupBy(*MARKS)
+                .agg(F.max("stays").alias("stays")).where("NOT stays").select(*MARKS))
+        merges = [set(r.older.split(",")) for r in record.where(own).select("older").distinct().collect()]
+        older = set.intersection(*merges)
+        parts = self.wh.parts(final)
+        newer = [self.wh.table(p).select(*columns) for p in parts if p not in older]
+        if newer:
+            kept = (reduce(DataFrame.unionByName, newer).select("*", *marks)
+                    .join(gone, MARKS, "left_anti").select(*columns))
+            self.wh.point(final, [p for p in parts if p in older] + [self.wh.write_version(final, kept)])
 
     def _withdraw_cards(self, record: DataFrame, batch: str) -> None:
         cards = self.wh.table("card_details")

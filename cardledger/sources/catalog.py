@@ -31,6 +31,10 @@ from pyspark.sql import types as T
 
 VERSION_PROPERTY = "cardledger.version"
 PARTS_PROPERTY = "cardledger.parts"
+# Set while a staging table is known to hold one row for each key.
+ONE_PER_KEY_PROPERTY = "cardledger.one_per_key"
+# Rows are written once and often kept for long, so their files are packed well.
+COMPRESSION = "zstd"
 
 
 def _q(name: str) -> str:
@@ -99,7 +103,7 @@ class Warehouse:
                       buckets: tuple[int, str] | None = None) -> str:
         """Write ``rows`` as a version table of ``name`` that no reader sees yet."""
         version = f"{name}__v{uuid.uuid4().hex[:16]}"
-        writer = rows.write.format("parquet").mode("errorifexists")
+        writer = rows.write.format("parquet").mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         if buckets:
@@ -165,16 +169,26 @@ class Warehouse:
         """The size of a version table's files, as Spark plans with it."""
         return int(self.table(version)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a staging table (creating it on first use)."""
+    def append(self, name: str, rows: DataFrame, one_per_key: bool = False) -> None:
+        """Add rows to a staging table (creating it on first use).
+
+        ``one_per_key`` says that no two of the rows share their key. The table remembers it until
+        more rows are added or it is cleared (see ``one_per_key``).
+        """
         current = self.version(name)
         if current is None:
-            self.publish(name, rows)
+            self.point(name, [self.write_version(name, rows)], properties={ONE_PER_KEY_PROPERTY: str(one_per_key)})
             return
+        if self.one_per_key(name):
+            self.point(name, [current])
         target = self.table(name).columns
         rows.select(*target).write.insertInto(self.qualified(current))
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def one_per_key(self, name: str) -> bool:
+        """Whether a staging table is known to hold one row for each key."""
+        return self.exists(name) and self.property_of(name, ONE_PER_KEY_PROPERTY) == str(True)
+
     def clear(self, name: str, schema: T.StructType) -> None:
         """Empty a table by publishing an empty version."""
         self.publish(name, self.spark.createDataFrame([], schema))

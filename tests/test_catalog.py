@@ -47,3 +47,11 @@ def test_append_and_clear_staging(spark):
     assert wh.table("stage").count() == 4
     wh.clear("stage", wh.table("stage").schema)
     assert wh.table("stage").count() == 0
+
+
+def test_files_are_packed_well(spark):
+    wh = _warehouse(spark)
+    for _ in range(2):
+        wh.append("stage", spark.range(2).toDF("x"))
+    files = wh.table("stage").inputFiles()
+    assert len(files) > 1 and all(".zstd." in f for f in files)

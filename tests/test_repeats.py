@@ -51,3 +51,17 @@ def test_first_load_writes_unique_rows_once_and_sync_compares_exactly(spark):
     changed = rows.where("add_id <> '7'").replace("c", None, subset=["ct_id"])
     assert tuple(p.sync_keyed(schemas.ADDRESS, changed).first()) == ("address", 0, 49, 1, 0)
     assert tuple(p.sync_keyed(schemas.ADDRESS, changed).first()) == ("address", 0, 0, 0, 49)
+
+
+def test_staged_history_is_known_to_hold_each_key_once(spark):
+    rows = spark.createDataFrame([("1", "t1", 5), ("2", "t2", 6)], "c string, t string, amt long").selectExpr(
+        "CAST(c AS bigint) AS c_number", "t AS tx_id", "CAST(NULL AS timestamp_ntz) AS tx_date", "amt AS amt_spend",
+        "'fuel' AS category", "'SUCCESS' AS d_status")
+    p = new_pipeline(spark)
+    p.load_keyed(schemas.CC_DEBIT, rows)
+    p.stage_debits()
+    assert p.wh.one_per_key("stage_debit_details")
+    p.stage_debits()
+    assert not p.wh.one_per_key("stage_debit_details")
+    p.publish_debits()
+    assert p.wh.table("debit_details").count() == 2

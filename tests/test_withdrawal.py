@@ -57,3 +57,17 @@ def test_all_batches_withdrawn_and_one_delivered_again(spark, sf0001):
     assert _tables(p) == history
     p.delta_run(late, "late", DAY)
     assert _tables(p) == _tables(_run(spark, t, [("late", late)]))
+
+
+def test_a_batch_and_its_withdrawal_leave_older_parts_of_the_ledger(spark, sf0001):
+    t = SourceTables(spark, sf0001)
+    p = _run(spark, t, [])
+    history = {name: p.wh.parts(name) for name in ("debit_details", "credit_details")}
+    early, late = parted.dated_batches(t)
+    p.delta_run(early, "early", DAY)
+    before_late = {name: p.wh.parts(name) for name in history}
+    p.delta_run(late, "late", DAY)
+    p.withdraw("late", DAY)
+    assert all(p.wh.parts(name)[:-1] == older for name, older in before_late.items())
+    p.withdraw("early", DAY)
+    assert all(p.wh.parts(name)[:1] == older for name, older in history.items())
