@@ -81,13 +81,17 @@ def delta_write_back(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_keyed_store(spark: SparkSession, root: str) -> DataFrame:
     """The keyed store brought in line with a database that took in the feeds, and was then restored."""
-    t, p, database = SourceTables(spark, root), new_pipeline(spark), new_pipeline(spark)
+    t, p = SourceTables(spark, root), new_pipeline(spark)
     for table in schemas.HISTORY:
         p.load_keyed(table, t.read(table.name))
-        database.load_keyed(table, t.read(table.name))
-    database.write_back(raw_feeds(t))
+    loaded = {table.name: p.wh.version(table.name) for table in schemas.HISTORY}
+    # The database's changed tables are the versions that a write-back leaves; the store returns to its own.
+    p.write_back(raw_feeds(t))
+    changed = {name: p.wh.table(p.wh.version(name)) for name in loaded}
+    for name, version in loaded.items():
+        p.wh.point(name, [version])
     runs = [p.sync_keyed(table, source(table.name)).select(F.lit(run).alias("run"), "*")
-            for run, source in enumerate((database.keyed, t.read), 1) for table in schemas.HISTORY]
+            for run, source in enumerate((changed.get, t.read), 1) for table in schemas.HISTORY]
     return reduce(DataFrame.unionByName, runs)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardledger import schemas
@@ -71,7 +71,10 @@ class CardPipeline:
 
         The source is read once. Its rows are written as they come, and again only if keys repeat.
         """
-        version = self.wh.write_version(table.name, rows.where(F.col(table.key).isNotNull()))
+        return self._cut_keyed(table, self.wh.write_version(table.name, rows.where(F.col(table.key).isNotNull())), order)
+
+    def _cut_keyed(self, table: schemas.KeyedTable, version: str, order: Sequence[Column] = ()) -> str:
+        """The version itself if it holds each key once, or else one with its rows cut to one per key."""
         stored = self.wh.table(version)
         cut = reduce_repeated(stored, table.key, lambda shared: latest_per_key(shared, table.key, order))
         return version if cut is stored else self.wh.write_version(table.name, cut)
@@ -107,22 +110,32 @@ class CardPipeline:
         Unlike an upsert, this needs all rows of the source. They are written whole before
         readers are switched, so a source that breaks off deletes nothing.
         """
-        columns, stored = table.columns, self.wh.table_or_empty(table.name, table.schema)
-        version = self._write_keyed(table, rows.select(*columns))
-        # Rows of one key are compared by their digests, so that only these and the keys are shuffled.
-        old = stored.select(table.key, row_digest(columns).alias("old"))
-        new = self.wh.table(version).select(table.key, row_digest(columns).alias("new"))
-        pairs = old.join(new, table.key, "full")
-        states = {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull(),
-                  "unchanged": F.col("old") == F.col("new")}
-        counts = pairs.agg(*[F.count_if(when).alias(name) for name, when in states.items()],
-                           F.count(F.lit(1)).alias("keys")).first()
+        present = rows.select(*table.columns).where(F.col(table.key).isNotNull())
+        version = self.wh.write_version(table.name, present)
+        counts = self._compare_keyed(table, version)
+        if counts.repeated:
+            version = self._cut_keyed(table, version)
+            counts = self._compare_keyed(table, version)
         self.wh.point(table.name, [version])
         updated = counts["keys"] - counts.inserted - counts.deleted - counts.unchanged
         return self.wh.spark.createDataFrame(
             [(table.name, counts.inserted, updated, counts.deleted, counts.unchanged)],
             "table_name string, inserted bigint, updated bigint, deleted bigint, unchanged bigint")
 
+    def _compare_keyed(self, table: schemas.KeyedTable, version: str) -> Row:
+        """How many keys of a keyed table a new version adds, drops, keeps as they are, or ``repeated``.
+
+        Only a hash of each key and a digest of its row are shuffled, once for each side.
+        """
+        key, digest = F.xxhash64(table.key).alias("key"), row_digest(table.columns)
+        old = self.wh.table_or_empty(table.name, table.schema).select(key, digest.alias("old"))
+        new = (self.wh.table(version).select(key, digest.alias("new")).groupBy("key")
+               .agg(F.count(F.lit(1)).alias("rows"), F.min("new").alias("new")))
+        states = {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull(),
+                  "unchanged": F.col("old") == F.col("new"), "repeated": F.col("rows") > 1}
+        return old.join(new, "key", "full").agg(*[F.count_if(when).alias(name) for name, when in states.items()],
+                                                F.count(F.lit(1)).alias("keys")).first()
+
     def refresh_addresses(self, address_delta: DataFrame) -> DataFrame:
         """Carry changed addresses into the final cards, also of cards that no feed names.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cardledger import schemas
-from cardledger.jobs.warehouse import new_pipeline
+from cardledger.jobs.warehouse import new_pipeline, sync_keyed_store
 from cardledger.operators import repeats
 from cardledger.operators.dedup import new_distinct_rows
 from cardledger.operators.latest import latest_per_key
@@ -53,6 +53,23 @@ def test_first_load_writes_unique_rows_once_and_sync_compares_exactly(spark):
     assert tuple(p.sync_keyed(schemas.ADDRESS, changed).first()) == ("address", 0, 0, 0, 49)
 
 
+def test_sync_cuts_repeated_keys_of_its_source(spark):
+    rows = spark.createDataFrame([("1", "a", "x"), ("1", "b", "x"), ("2", "c", None), (None, "d", "y")],
+                                 schemas.ADDRESS.schema)
+    p = new_pipeline(spark)
+    p.load_keyed(schemas.ADDRESS, rows.where("street <> 'b'"))
+    assert tuple(p.sync_keyed(schemas.ADDRESS, rows).first()) == ("address", 0, 1, 0, 1)
+    assert sorted(map(tuple, p.keyed("address").collect())) == [("1", "b", "x"), ("2", "c", None)]
+
+
+def test_sync_store_keeps_one_copy_of_the_first_load(spark, sf0001):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    sync_keyed_store(spark, sf0001)
+    (database,) = {d.name for d in spark.catalog.listDatabases()} - before
+    # The first load, the database's changes, and what either run brought.
+    assert sum(t.name.startswith("cc_debit__v") for t in spark.catalog.listTables(database)) <= 6
+
+
 def test_staged_history_is_known_to_hold_each_key_once(spark):
     rows = spark.createDataFrame([("1", "t1", 5), ("2", "t2", 6)], "c string, t string, amt long").selectExpr(
         "CAST(c AS bigint) AS c_number", "t AS tx_id", "CAST(NULL AS timestamp_ntz) AS tx_date", "amt AS amt_spend",
