@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cardledger.operators.repeats import MARKS, held_marks, marked_distinct
+from cardledger.operators.repeats import MARKS, marked_distinct, row_marks
 
 
 def distinct_union(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -24,9 +24,10 @@ def new_distinct_rows(current: DataFrame, batch: DataFrame, key: str) -> DataFra
     ``key``, so a large batch moves only these of the stored rows. Those of a small batch are
     sent to every task by adaptive execution, and the stored ledger is scanned but not shuffled.
     """
-    rows = batch.select(*current.columns)
-    known = held_marks(current, rows, key)
-    return marked_distinct(rows, key).join(known, MARKS, "left_anti").select(*current.columns)
+    rows = marked_distinct(batch.select(*current.columns), key)
+    # Both joins take the batch from the same shuffle.
+    known = current.select(*row_marks(current.columns, key)).join(rows.select(*MARKS), MARKS, "left_semi")
+    return rows.join(known, MARKS, "left_anti").select(*current.columns)
 
 
 def merge_distinct(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -153,7 +153,7 @@ class CardPipeline:
             ~F.col("old").eqNullSafe(F.col("new")))
         self.wh.publish("moved_cards", moved.select("card_number", "new.*"))
         changes = self.wh.table("moved_cards").select("card_number", F.struct(*place).alias("new"))
-        self.wh.publish("card_details", cards.join(changes, "card_number", "left").select(*[
+        self._replace_cards(cards.join(changes, "card_number", "left").select(*[
             F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) if c in place else c
             for c in cards.columns]))
         return self.wh.table("moved_cards")
@@ -250,11 +250,19 @@ class CardPipeline:
             return merge.new_transactions(self.wh.table(final), batch)
         return merge.first_load(final, batch, self.wh.one_per_key(STAGING_OF[final]))
 
+    def _replace_cards(self, cards: DataFrame) -> None:
+        """Publish the final cards in buckets of card numbers: merges and reports join them where they lie."""
+        self.wh.publish_bucketed("card_details", cards, "card_number")
+
     def _publish(self, final: str, merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         schema = schemas.WAREHOUSE_TABLES[final]
         stage = STAGING_OF[final]
         batch = self.wh.table_or_empty(stage, schema)
-        self.wh.publish(final, self._merged(final, merge_fn, batch))
+        merged = self._merged(final, merge_fn, batch)
+        if final == "card_details":
+            self._replace_cards(merged)
+        else:
+            self.wh.publish(final, merged)
         self.wh.clear(stage, schema)
 
     def publish_cards(self) -> None:
@@ -295,7 +303,7 @@ class CardPipeline:
             self.wh.table("credit_details"), missing_as_zero=missing_as_zero))
 
     def export(self, run_date: str | None = None) -> str:
-        return export_report(self.wh.table("bill_report"), self.export_root, run_date)
+        return export_report(self.wh.table("bill_report"), self.export_root, run_date, stored=True)
 
     # Whole runs ---------------------------------------------------------------------------
 

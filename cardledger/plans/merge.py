@@ -47,8 +47,9 @@ def merge_cards(current: DataFrame, batch: DataFrame,
     side = newest.select(F.col("card_number").alias("__key"), F.struct(*cols).alias(_BATCH))
     joined = fill_update_date(current).join(side, F.col("card_number") == F.col("__key"), "left")
     replaced = F.coalesce(F.col(f"{_BATCH}.update_date") >= F.col("update_date"), F.lit(False))
+    # The card number is the same on both sides. Taken as stored, it tells Spark that no row changes its bucket.
     kept = joined.select(*[F.when(replaced, F.col(f"{_BATCH}.{c}")).otherwise(F.col(c)).alias(c)
-                           for c in cols])
+                           if c != "card_number" else c for c in cols])
     numbers = (current if stored_numbers is None else stored_numbers).select("card_number")
     known = numbers.join(newest.select("card_number"), "card_number", "left_semi")
     return kept.unionByName(newest.join(known, "card_number", "left_anti").select(*cols))

@@ -128,5 +128,4 @@ class RecordedPipeline(CardPipeline):
         named = record.where(F.col("batch") == batch).select("card_number").distinct()
         rest = record.where(F.col("batch") != batch).join(named, "card_number", "left_semi").drop("batch")
         newest = latest_per_key(rest, "card_number", [F.col("update_date"), F.col("sequence")]).select(*cards.columns)
-        self.wh.publish("card_details", cards.join(named, "card_number", "left_anti").select(*cards.columns)
-                        .unionByName(newest))
+        self._replace_cards(cards.join(named, "card_number", "left_anti").select(*cards.columns).unionByName(newest))

@@ -33,6 +33,8 @@ VERSION_PROPERTY = "cardledger.version"
 PARTS_PROPERTY = "cardledger.parts"
 # Set while a staging table is known to hold one row for each key.
 ONE_PER_KEY_PROPERTY = "cardledger.one_per_key"
+# The number of buckets of a table published by ``publish_bucketed``.
+BUCKETS_PROPERTY = "cardledger.buckets"
 # Rows are written once and often kept for long, so their files are packed well.
 COMPRESSION = "zstd"
 
@@ -126,6 +128,21 @@ class Warehouse:
         self.point(name, [version])
         return version
 
+    def publish_bucketed(self, name: str, rows: DataFrame, column: str) -> str:
+        """Publish ``rows`` in buckets of ``column``, so that later joins and totals by it move no stored row.
+
+        A table keeps the number of buckets it started with, which is that of the session's shuffle
+        partitions. Rows taken from its current version lie in their buckets already and are written
+        where they are read; all rows are shuffled only if that version has no buckets.
+        """
+        count = int((self.exists(name) and self.property_of(name, BUCKETS_PROPERTY)) or 0)
+        if not count:
+            count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(count, column)
+        version = self.write_version(name, rows, buckets=(count, column))
+        self.point(name, [version], properties={BUCKETS_PROPERTY: str(count)})
+        return version
+
     def publish_newest(self, name: str, versions: str, key: str, order: list[str],
                        columns: list[str]) -> None:
         """Define ``name`` as the newest row per ``key`` of the table ``versions``.

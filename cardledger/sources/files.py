@@ -79,16 +79,18 @@ def report_folder(root: str, run_date: str | None = None) -> str:
 
 
 def export_report(report: DataFrame, root: str, run_date: str | None = None,
-                  files: int = 1, mode: str = "overwrite") -> str:
+                  files: int = 1, mode: str = "overwrite", stored: bool = False) -> str:
     """Write the report as pipe-delimited text with a header into its dated folder.
 
     ``files`` output files are written (one by default); the rows are shuffled into
-    that many partitions, so everything before the write stays parallel. The
+    that many partitions, so everything before the write stays parallel. A ``stored``
+    report has nothing left to compute: the tasks that write it read it themselves. The
     default mode replaces the day's folder, so a rerun on the same day leaves one
     report with one header; ``mode="append"`` adds a second file instead.
     """
     folder = report_folder(root, run_date)
-    (report.repartition(files).write.mode(mode)
+    rows = report.coalesce(files) if stored else report.repartition(files)
+    (rows.write.mode(mode)
      .option("sep", "|").option("header", "true").options(**EXACT_TEXT).csv(folder))
     return folder
 

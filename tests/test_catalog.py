@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from cardledger.sources.catalog import Warehouse
+from cardledger.sources.files import export_report
 from cardledger.sources.locations import new_work_dir
 
 
@@ -55,3 +56,28 @@ def test_files_are_packed_well(spark):
         wh.append("stage", spark.range(2).toDF("x"))
     files = wh.table("stage").inputFiles()
     assert len(files) > 1 and all(".zstd." in f for f in files)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bucketed_rows_stay_where_they_are(spark):
+    wh = _warehouse(spark)
+    wh.publish_bucketed("t", spark.range(1000).selectExpr("id AS k", "0 AS v"), "k")
+    changed = wh.table("t").selectExpr("k", "IF(k = 7, 1, v) AS v").unionByName(spark.range(1000, 1003).selectExpr("id AS k", "2 AS v"))
+    wh.publish_bucketed("t", changed, "k")
+    assert "Exchange" not in _plan(wh.table("t").groupBy("k").count())
+    assert {(r.v, r["count"]) for r in wh.table("t").groupBy("v").count().collect()} == {(0, 999), (1, 1), (2, 3)}
+    # A version published in another way has no buckets: its rows are dealt out anew.
+    wh.publish("t", spark.range(10).selectExpr("id AS k", "3 AS v"))
+    wh.publish_bucketed("t", wh.table("t"), "k")
+    assert "Exchange" not in _plan(wh.table("t").groupBy("k").count()) and wh.table("t").count() == 10
+
+
+def test_stored_report_is_exported_as_one_file(spark):
+    wh = _warehouse(spark)
+    wh.publish("report", spark.range(0, 100, 1, 4).selectExpr("id AS card_number"))
+    folder = export_report(wh.table("report"), f"{wh.location}/exports", "2025-01-31", stored=True)
+    written = spark.read.option("header", "true").csv(folder)
+    assert written.count() == 100 and len(written.inputFiles()) == 1

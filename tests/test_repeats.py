@@ -38,6 +38,20 @@ def test_ledger_rows_with_null_in_another_column_are_new(spark):
     assert got == {("1", None, "x"), (None, "y", None)}
 
 
+def test_large_batch_is_shuffled_once(spark):
+    stored = spark.range(0, 100, 1, 4).selectExpr("CAST(id AS string) AS id", "id % 7 AS v")
+    batch = spark.range(50, 150, 1, 4).selectExpr("CAST(id AS string) AS id", "id % 7 AS v")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = new_distinct_rows(stored, batch, "id")
+        assert {int(r.id) for r in new.collect()} == set(range(100, 150))
+        plan = new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert "ReusedExchange" in plan
+
+
 def test_first_load_writes_unique_rows_once_and_sync_compares_exactly(spark):
     street = "s" * 20
     rows = spark.createDataFrame([(str(i), f"{street}{i}", "c") for i in range(50)], schemas.ADDRESS.schema)
