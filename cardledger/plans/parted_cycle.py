@@ -48,7 +48,10 @@ class PartedPipeline(CardPipeline):
             parts.publish_parts(self.wh, final, self._merged(final, merge_fn, batch), division)
         elif touched := parts.parts_of(batch, division):
             stored = parts.read_parts(self.wh, final, touched)
-            parts.publish_parts(self.wh, final, merge_fn(stored, batch), division, touched)
+            if merge_fn is merge.merge_transactions:
+                parts.publish_parts(self.wh, final, merge.new_transactions(stored, batch), division, touched, stored)
+            else:
+                parts.publish_parts(self.wh, final, merge_fn(stored, batch), division, touched)
             self.written[final] = len(touched)
         self.wh.clear(stage, schema)
 

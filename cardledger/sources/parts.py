@@ -68,11 +68,16 @@ def read_parts(wh: Warehouse, name: str, parts: list[str]) -> DataFrame:
 
 
 def publish_parts(wh: Warehouse, name: str, rows: DataFrame, division: Division,
-                  parts: list[str] | None = None) -> None:
-    """Replace the given parts by ``rows``, which must lie in them; without ``parts``, the whole table."""
+                  parts: list[str] | None = None, staying: DataFrame | None = None) -> None:
+    """Replace the given parts by ``rows``, which must lie in them; without ``parts``, the whole table.
+
+    ``staying`` are rows read from the parts that remain beside ``rows``. They are not shuffled.
+    """
     before = {} if parts is None else layout(wh, name)
     # Parts are evened out by size, so that a card or month with many rows is written by many tasks.
     divided = rows.withColumn(PART, division.part).hint("rebalance", F.col(PART))
+    if staying is not None:
+        divided = staying.withColumn(PART, division.part).unionByName(divided)
     version = wh.write_version(name, divided, PART, division.buckets)
     if parts is None:
         parts = sorted(r[0] for r in wh.table(version).select(PART).distinct().collect()) or [NO_MONTH]

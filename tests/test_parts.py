@@ -121,3 +121,22 @@ def test_tables_by_card_join_without_moving_stored_rows(spark, odd):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_stored_ledger_rows_are_not_shuffled_when_a_batch_joins_their_part(spark, monkeypatch):
+    p, plans = parted.parted_pipeline(spark), []
+    row = ["id % 5 AS card_number", "CAST(id AS string) AS tx_id", "TIMESTAMP_NTZ'2025-01-01 00:00:00' AS tx_time",
+           "id AS amount", "'fuel' AS category", "'SUCCESS' AS status"]
+    write = p.wh.write_version
+
+    def seen(name, rows, *options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(name, rows, *options)
+
+    for first in (0, 90):
+        p.wh.append("stage_debit_details", spark.range(first, first + 100).selectExpr(*row))
+        monkeypatch.setattr(p.wh, "write_version", seen)
+        p.publish_debits()
+        monkeypatch.undo()
+    merge = next(plan for plan in reversed(plans) if "stored_part" in plan)
+    assert merge.lstrip().startswith("Union") and p.wh.table("debit_details").count() == 190
