@@ -21,7 +21,7 @@ FINAL_OF = {"card_delta": "card_details", "cc_debit_delta": "debit_details", "cc
 def deliver(t: SourceTables, landing: str, names: dict[str, str]) -> None:
     """Write feed tables as new CSV files into the folders of the given feeds."""
     for name, feed in names.items():
-        write_feed_csv(t.feed(name).repartition(4), f"{landing}/{feed}", mode="append")
+        write_feed_csv(t.feed(name), f"{landing}/{feed}", mode="append")
 
 
 def delta_cycle_csv(spark: SparkSession, root: str) -> DataFrame:
