@@ -18,12 +18,13 @@ _WINNER = "__winner"
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column] = (),
-                   drop_null_keys: bool = False) -> DataFrame:
+                   drop_null_keys: bool = False, one_shuffle: bool = False) -> DataFrame:
     """One row per key: the row greatest by ``order``, then by its other columns.
 
     ``order`` expressions are compared first, greater wins; remaining ties are
     broken by the non-key columns in table order, greater first, NULL last.
-    Output columns are those of ``df``, in the same order.
+    Output columns are those of ``df``, in the same order. With ``one_shuffle`` a plan that
+    uses the result several times shuffles ``df`` once, also where it needs only the keys.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
@@ -33,6 +34,9 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     ranked = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                       *[F.col(c) for c in others])
     best = df.groupBy(*keys).agg(F.max(ranked).alias(_WINNER))
+    if one_shuffle:
+        # True for every row. As it needs the whole row, all uses read the same columns and can share them.
+        best = best.where(F.col(_WINNER).isNotNull())
     return best.select(*[F.col(c) if c in keys else F.col(f"{_WINNER}.{c}").alias(c)
                          for c in df.columns])
 
@@ -60,5 +64,5 @@ def keyed_upsert(stored: DataFrame, incoming: DataFrame, key: str,
     Applying the same incoming rows twice gives the same table.
     """
     incoming = incoming.select(*stored.columns)
-    cut = latest_per_key(incoming, key, order, drop_null_keys=True)
+    cut = latest_per_key(incoming, key, order, drop_null_keys=True, one_shuffle=True)
     return upsert_by_key(stored.where(F.col(key).isNotNull()), cut, key)

@@ -114,5 +114,5 @@ def merge_transactions_by_id(current: DataFrame, batch: DataFrame,
     order wins (NULL last). Stored rows whose id the batch does not touch pass
     through an anti join unchanged.
     """
-    cut = latest_per_key(batch.select(*current.columns), key, drop_null_keys=True)
+    cut = latest_per_key(batch.select(*current.columns), key, drop_null_keys=True, one_shuffle=True)
     return upsert_by_key(current.where(F.col(key).isNotNull()), cut, key)

@@ -7,7 +7,8 @@ import pytest
 
 from cardledger.jobs import analytics, core
 from cardledger.jobs.warehouse import raw_feeds
-from cardledger.plans import feeds
+from cardledger.operators.latest import keyed_upsert
+from cardledger.plans import feeds, merge
 from cardledger.sources.tables import SourceTables
 
 
@@ -60,3 +61,20 @@ def test_jobs_without_addresses_join_only_the_ledgers(spark, sf0001):
     for job in (core.card_balances, core.over_limit_cards):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Join ") == 2
+
+
+@pytest.mark.parametrize("upsert", [merge.merge_transactions_by_id, keyed_upsert], ids=lambda f: f.__name__)
+def test_upsert_shuffles_a_large_batch_once(spark, upsert):
+    columns = "tx_id string, amount bigint, status string"
+    stored = spark.createDataFrame([("a", 1, "SUCCESS"), ("b", 2, None)], columns)
+    batch = spark.createDataFrame([("b", 3, None), ("b", 2, "FAILED"), ("c", None, None), (None, 5, "SUCCESS")], columns)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = upsert(stored, batch, "tx_id")
+        rows = {tuple(r) for r in merged.collect()}
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == {("a", 1, "SUCCESS"), ("b", 3, None), ("c", None, None)}
+    assert "ReusedExchange" in plan
